@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before any broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bounds under which a side is shipped whole to every executor.  Above
+# them the join is left to a shuffle join, where adaptive execution splits
+# skewed partitions (one hot subscriber may hold a large share of usage).
+SMALL_DIMENSION_ROWS = 100_000
+MEDIUM_DIMENSION_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+
+    The count is taken on ``df`` as given, so callers pass the projected,
+    filtered side they are about to join.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
