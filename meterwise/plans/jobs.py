@@ -293,8 +293,6 @@ def refresh_late_days(
     however late they arrived; each is recomputed whole from all facts of
     batches loaded before ``loaded_to``, so ids stay consistent within the day.
     """
-    spark = wh.spark
-    began = clock()
     arrivals = _batch_arrivals(wh)
     new_batches = arrivals.where(
         (F.col("loaded_at") >= F.lit(loaded_from).cast("timestamp_ntz"))
@@ -304,27 +302,41 @@ def refresh_late_days(
         "batch_id"
     )
     facts = wh.facts()
-    touched = ScratchSpace(spark, "late-days")(
-        facts.join(F.broadcast(new_batches), "batch_id", "left_semi")
-        .select("transaction_date", "mo_key")
-        .distinct(),
-        "touched",
+    touched = facts.join(bounded_broadcast(new_batches), "batch_id", "left_semi")
+    return refresh_days(
+        wh, touched, facts.join(bounded_broadcast(eligible), "batch_id", "left_semi"), clock
     )
-    months = sorted({r["mo_key"] for r in touched.select("mo_key").distinct().toLocalIterator()})
-    scope = bounded_broadcast(touched.select("transaction_date"), 1_000_000)
-    recompute = (
-        facts.where(F.col("mo_key").isin(months))
-        .join(F.broadcast(eligible), "batch_id", "left_semi")
-        .join(scope, "transaction_date", "left_semi")
+
+
+def refresh_days(
+    wh: Warehouse,
+    touched: DataFrame,
+    facts: DataFrame | None = None,
+    clock: Clock = system_clock,
+) -> DataFrame:
+    """Recompute whole summary days: those of the transaction dates in ``touched``.
+
+    Each day is rebuilt from every fact of that day in ``facts`` (default: all
+    stored facts), replaced in the summary, and the rows of the touched days
+    are returned.  Only the months holding those days are rewritten.
+    """
+    spark = wh.spark
+    began = clock()
+    facts = wh.facts() if facts is None else facts
+    days = ScratchSpace(spark, "touched-days")(
+        touched.select("transaction_date", "mo_key").distinct(), "touched"
     )
-    fresh = ScratchSpace(spark, "late-fresh")(
+    pairs = [(r["transaction_date"], r["mo_key"]) for r in days.toLocalIterator()]
+    months = sorted({mo for _, mo in pairs})
+    day_keys = sorted({d.strftime("%Y%m%d") for d, _ in pairs})
+    scope = bounded_broadcast(days.select("transaction_date"), 1_000_000)
+    recompute = facts.where(F.col("mo_key").isin(months)).join(scope, "transaction_date", "left_semi")
+    fresh = ScratchSpace(spark, "days-fresh")(
         assign_report_ids(summarize(recompute, wh.dimensions()), GRAIN).select(*SUMMARY_COLUMNS)
     )
-    days = bounded_broadcast(touched.select(day_text("transaction_date").alias("day_key")), 1_000_000)
-    day_list = [r["day_key"] for r in days.toLocalIterator()]
-    replace_days(wh, fresh, F.col("day_key").isin(day_list), months)
+    replace_days(wh, fresh, F.col("day_key").isin(day_keys), months)
     _single_run(wh, audit.SUMMARY_JOB, began, clock(), COMPLETED, fresh.count(), None)
-    return wh.summary().where(F.col("mo_key").isin(months)).join(days, "day_key", "left_semi")
+    return wh.summary().where(F.col("mo_key").isin(months) & F.col("day_key").isin(day_keys))
 
 
 def _batch_arrivals(wh: Warehouse) -> DataFrame:

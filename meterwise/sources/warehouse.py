@@ -15,7 +15,8 @@
 
 Facts and rejects carry ``batch_id`` as a partition level so a retried batch
 overwrites exactly its own folders (dynamic partition overwrite) and never
-another batch's rows.
+another batch's rows.  A batch's rows become visible only once the ledger
+records its load as Completed, which makes the ledger append the commit.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ from pyspark.sql.types import StructType
 
 from meterwise import schemas
 from meterwise.config import configure, path_exists
+from meterwise.operators.joins import bounded_broadcast
 from meterwise.sources.tables import Dimensions
 
+# Delivery batches arrive about once a day; their id list is broadcast below this.
+MAX_BATCHES = 1_000_000
+
 REFRESH_RANGES = StructType.fromJson(
     {
         "type": "struct",
@@ -97,11 +102,28 @@ class Warehouse:
     def staging(self) -> DataFrame:
         return self._read(schemas.USAGE_STAGED, "staging")
 
+    def committed_batches(self) -> DataFrame:
+        """Batches whose load is recorded as Completed: the commit marker of facts and rejects."""
+        return (
+            self.batch_runs()
+            .where(F.col("status") == "Completed")
+            .select("batch_id")
+            .distinct()
+        )
+
     def facts(self) -> DataFrame:
-        return self._read(schemas.FACTS, "facts")
+        """Stored facts of committed batches.
+
+        Folders of an attempt that never reached the ledger (a crash between
+        the write and the ledger append) stay invisible, and a retry of that
+        batch overwrites them.
+        """
+        raw = self._read(schemas.FACTS, "facts")
+        return raw.join(bounded_broadcast(self.committed_batches(), MAX_BATCHES), "batch_id", "left_semi")
 
     def rejects(self) -> DataFrame:
-        return self._read(schemas.REJECTS, "rejects")
+        raw = self._read(schemas.REJECTS, "rejects")
+        return raw.join(bounded_broadcast(self.committed_batches(), MAX_BATCHES), "batch_id", "left_semi")
 
     def summary(self) -> DataFrame:
         return self._read(schemas.SUMMARY, "summary")
@@ -120,6 +142,6 @@ class Warehouse:
 
     def fact_keys_for_months(self, months: DataFrame) -> DataFrame:
         """Stored fact keys of the months listed in ``months`` (column mo_key)."""
-        return self.facts().join(F.broadcast(months), "mo_key", "left_semi").select(
+        return self.facts().join(bounded_broadcast(months), "mo_key", "left_semi").select(
             "transaction_id", "mo_key"
         )
