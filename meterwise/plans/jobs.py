@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
-from meterwise.config import ScratchSpace, delete_path, list_dir
+from meterwise.config import ScratchSpace, delete_path
 from meterwise.functions.columns import day_text, month_key, rtrim_blanks
 from meterwise.operators import audit
 from meterwise.operators.batches import COMPLETED, FAILED
@@ -118,10 +118,10 @@ def write_calendar(wh: Warehouse, start: dt.date | None = None, end: dt.date | N
 
 
 def stage(wh: Warehouse, raw: DataFrame) -> DataFrame:
-    """Write a delivered feed into the staging table (one folder per batch)."""
-    stage_transactions(raw).write.mode("overwrite").partitionBy("batch_id").parquet(
-        wh.path("staging")
-    )
+    """Write a delivered feed into the staging table as one new delivery folder."""
+    delivery = uuid.uuid4().hex[:16]
+    stage_transactions(raw).write.parquet(wh.path("staging", f"delivery={delivery}"))
+    wh.staged_deliveries.append(delivery)
     return wh.staging()
 
 
@@ -143,39 +143,37 @@ def load_batch(
     """Load every staged batch not yet completed, in order of arrival.
 
     Rows failing a lookup go to rejects, the rest are priced into facts
-    partitioned by mo_key and batch_id; a batch with an undated fact, an
-    overflowing amount or a repeated fact key writes nothing.  Each batch
-    appends one run and one log message.  Batches recorded as Completed are
-    skipped, so rerunning adds no rows.  Loaded batches are drained from the
-    staging table afterwards when ``drain`` is set and ``staged`` is the
-    warehouse's own staging table.
+    partitioned by mo_key; a batch with an undated fact, an overflowing
+    amount or a repeated fact key writes nothing.  Each batch appends one run
+    and one log message; the run record commits the batch's rows.  Batches
+    already committed are skipped, so rerunning adds no rows.  With ``drain``,
+    delivery folders staged by this process whose batches all completed are
+    removed afterwards.
     """
     spark = wh.spark
     start = clock()
     own_staging = staged is None
     staged = wh.staging() if own_staging else staged
-    if wh.exists("ledger", "batch_runs"):
-        loaded = wh.batch_runs().where(F.col("status") == COMPLETED).select("batch_id")
-        staged = staged.join(F.broadcast(loaded.distinct()), "batch_id", "left_anti")
+    if not own_staging and wh.exists("ledger", "batch_runs"):
+        done = bounded_broadcast(wh.committed_batches().select("batch_id").distinct(), 1_000_000)
+        staged = staged.join(done, "batch_id", "left_anti")
     months = staged.select(month_key("transaction_datetime").alias("mo_key")).where(
         "mo_key is not null"
     ).distinct()
     prior = wh.fact_keys_for_months(months) if wh.exists("facts") else None
     ev = evaluate_load(staged, wh.dimensions(), prior)
 
-    facts = ev.facts
-    rejects = ev.rejects
-    # Dynamic partition overwrite: only the folders of these batches change.
-    facts.repartition("mo_key", "batch_id").write.mode("overwrite").partitionBy(
-        "mo_key", "batch_id"
-    ).parquet(wh.path("facts"))
-    rejects.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(
-        wh.path("rejects")
-    )
-    end = clock()
     token = uuid.uuid4().hex
+    load_id = _job_id(audit.LOAD_JOB, token, F.col("batch_id"))
+    # Range partitioning keeps each task on a few months (few files per
+    # month) while a large month still spreads over many tasks.
+    for name, rows in [("facts", ev.facts), ("rejects", ev.rejects)]:
+        rows.withColumn("load_id", load_id).repartitionByRange("mo_key", "user_id").write.mode(
+            "append"
+        ).partitionBy("mo_key").parquet(wh.path(name))
+    end = clock()
     runs = ev.outcome.select(
-        _job_id(audit.LOAD_JOB, token, F.col("batch_id")).alias("job_id"),
+        load_id.alias("job_id"),
         F.lit(audit.LOAD_JOB).alias("job_name"),
         F.lit(start).cast("timestamp_ntz").alias("start_time"),
         F.lit(end).cast("timestamp_ntz").alias("end_time"),
@@ -186,22 +184,24 @@ def load_batch(
         "loaded_at",
     )
     runs = ScratchSpace(spark, "load-runs")(runs)
-    runs.select(*BATCH_RUNS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "batch_runs"))
     append_runs(wh, runs)
+    # The batch_runs append commits the rows written above.
+    runs.select(*BATCH_RUNS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "batch_runs"))
     if drain and own_staging:
-        drain_staging(wh, ev.outcome)
+        drain_staging(wh)
     return LoadResult(outcome=ev.outcome, evaluation=ev)
 
 
-def drain_staging(wh: Warehouse, outcome: DataFrame) -> None:
-    """Remove the staging folders of completed batches (the job wrote them itself)."""
-    done = {
-        str(r["batch_id"])
-        for r in outcome.where(F.col("status") == COMPLETED).select("batch_id").toLocalIterator()
-    }
-    for name in list_dir(wh.spark, wh.path("staging")):
-        if name.startswith("batch_id=") and name.split("=", 1)[1] in done:
-            delete_path(wh.spark, wh.path("staging", name))
+def drain_staging(wh: Warehouse) -> None:
+    """Remove delivery folders this process staged once all their batches are committed."""
+    spark = wh.spark
+    for delivery in list(wh.staged_deliveries):
+        path = wh.path("staging", f"delivery={delivery}")
+        batches = spark.read.parquet(path).select("batch_id").distinct()
+        pending = batches.join(wh.committed_batches().select("batch_id"), "batch_id", "left_anti")
+        if pending.isEmpty():
+            delete_path(spark, path)
+            wh.staged_deliveries.remove(delivery)
 
 
 # ---------------------------------------------------------------- summary

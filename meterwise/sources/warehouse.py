@@ -4,26 +4,29 @@
 
     <root>/dimensions/<cities|plans|services|subscribers>
     <root>/calendar
-    <root>/staging        partitioned by batch_id
-    <root>/facts          partitioned by mo_key, then batch_id
-    <root>/rejects        partitioned by batch_id
+    <root>/staging        one folder per delivered feed (delivery=<id>)
+    <root>/facts          partitioned by mo_key; rows carry batch_id and load_id
+    <root>/rejects        partitioned by mo_key; rows carry batch_id and load_id
     <root>/summary        partitioned by mo_key
     <root>/ledger/runs    append-only run records
     <root>/ledger/run_logs
     <root>/ledger/batch_runs       which run loaded which batch
     <root>/ledger/refresh_ranges   which run refreshed which date range
 
-Facts and rejects carry ``batch_id`` as a partition level so a retried batch
-overwrites exactly its own folders (dynamic partition overwrite) and never
-another batch's rows.  A batch's rows become visible only once the ledger
-records its load as Completed, which makes the ledger append the commit.
+Facts and rejects are append-only.  Every row carries the ``load_id`` of the
+run that wrote it, and a row is visible only when the ledger records that run
+as the Completed load of its batch: the ledger append is the commit.  An
+attempt that crashed before its ledger append stays invisible, and its retry
+writes under a new load_id, so a retry never doubles rows and never has to
+overwrite or delete another attempt's files.  Staged rows of committed
+batches count as drained.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from meterwise import schemas
 from meterwise.config import configure, path_exists
@@ -64,12 +67,22 @@ BATCH_RUNS = StructType.fromJson(
 )
 
 
+def _with_load_id(schema: StructType) -> StructType:
+    return StructType(schema.fields + [StructField("load_id", LongType(), True)])
+
+
+STORED_FACTS = _with_load_id(schemas.FACTS)
+STORED_REJECTS = _with_load_id(schemas.REJECTS)
+
+
 class Warehouse:
     """Paths and readers of one warehouse folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        # Delivery folders staged through this object, removable once loaded.
+        self.staged_deliveries: list[str] = []
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -100,17 +113,24 @@ class Warehouse:
         return self._read(schemas.CALENDAR, "calendar")
 
     def staging(self) -> DataFrame:
-        return self._read(schemas.USAGE_STAGED, "staging")
+        """Staged rows not yet drained: those of batches without a committed load."""
+        staged = self._read(schemas.USAGE_STAGED, "staging")
+        done = bounded_broadcast(self.committed_batches().select("batch_id").distinct(), MAX_BATCHES)
+        return staged.join(done, "batch_id", "left_anti")
 
     def committed_batches(self) -> DataFrame:
-        """Batches whose load is recorded as Completed: the commit marker of facts and rejects."""
+        """(batch_id, load_id) of every load recorded as Completed: the commit marker."""
         return (
             self.batch_runs()
             .where(F.col("status") == "Completed")
-            .select("batch_id")
+            .select("batch_id", F.col("job_id").alias("load_id"))
             .distinct()
         )
 
+    def _committed(self, raw: DataFrame, schema: StructType) -> DataFrame:
+        marker = bounded_broadcast(self.committed_batches(), MAX_BATCHES)
+        return raw.join(marker, ["batch_id", "load_id"], "left_semi").select(*schema.fieldNames())
+
     def facts(self) -> DataFrame:
         """Stored facts of committed batches.
 
@@ -118,12 +138,10 @@ class Warehouse:
         the write and the ledger append) stay invisible, and a retry of that
         batch overwrites them.
         """
-        raw = self._read(schemas.FACTS, "facts")
-        return raw.join(bounded_broadcast(self.committed_batches(), MAX_BATCHES), "batch_id", "left_semi")
+        return self._committed(self._read(STORED_FACTS, "facts"), schemas.FACTS)
 
     def rejects(self) -> DataFrame:
-        raw = self._read(schemas.REJECTS, "rejects")
-        return raw.join(bounded_broadcast(self.committed_batches(), MAX_BATCHES), "batch_id", "left_semi")
+        return self._committed(self._read(STORED_REJECTS, "rejects"), schemas.REJECTS)
 
     def summary(self) -> DataFrame:
         return self._read(schemas.SUMMARY, "summary")
