@@ -64,17 +64,20 @@ def subscriber_running_spend(facts: DataFrame) -> DataFrame:
 def approx_distinct_subscribers(facts: DataFrame, dims: Dimensions, rsd: float = 0.01) -> DataFrame:
     """Facts and estimated distinct subscribers per month and current plan.
 
-    Distinct counts use HyperLogLog++ sketches merged across tasks, so the
-    shuffle carries one sketch per group and task instead of every subscriber.
+    Facts are first counted per (month, subscriber), so the join to the
+    subscriber dimension moves one row per active subscriber and month rather
+    than every fact; distinct counts then use HyperLogLog++ sketches merged
+    across tasks, so the final shuffle carries one sketch per group and task.
     """
     plans = bounded_broadcast(
         dims.subscribers.select(F.col("id").alias("sub_id"), "account_type"), MEDIUM_DIMENSION_ROWS
     )
+    active = facts.groupBy("mo_key", "user_id").agg(F.count("*").alias("n"))
     return (
-        facts.join(plans, F.col("user_id") == F.col("sub_id"), "left")
+        active.join(plans, F.col("user_id") == F.col("sub_id"), "left")
         .groupBy("mo_key", "account_type")
         .agg(
-            F.count("*").alias("facts"),
+            F.sum("n").cast("long").alias("facts"),
             F.approx_count_distinct("user_id", rsd).cast("long").alias("subscribers"),
         )
     )

@@ -21,6 +21,9 @@ from meterwise.operators.keys import assign_report_ids
 from meterwise.sources.tables import Dimensions
 
 GRAIN = ["account_type", "service_name", "service_category", "city_code"]
+# A summary range is shipped to every task when it has at most this many rows;
+# a longer one is joined by shuffle on day_key.
+SUMMARY_BROADCAST_ROWS = 2_000_000
 SUMMARY_COLUMNS = schemas.SUMMARY.fieldNames()
 
 
@@ -127,10 +130,13 @@ def link_facts_to_summary(facts: DataFrame, summary: DataFrame, dims: Dimensions
     shuffles (or broadcasts) like any other.
     """
     graded = fact_grain(facts, dims)
-    s = summary.select(
-        F.col("day_key").alias("s_day"),
-        *[F.col(c).alias(f"s_{c}") for c in GRAIN],
-        "report_id",
+    s = bounded_broadcast(
+        summary.select(
+            F.col("day_key").alias("s_day"),
+            *[F.col(c).alias(f"s_{c}") for c in GRAIN],
+            "report_id",
+        ),
+        SUMMARY_BROADCAST_ROWS,
     )
     cond = graded.day_key == s.s_day
     for c in GRAIN:
@@ -149,11 +155,14 @@ def link_candidates(facts: DataFrame, summary: DataFrame, dims: Dimensions) -> D
     graded = fact_grain(facts, dims).where(
         F.col("account_type").isNotNull() & F.col("service_name").isNotNull()
     )
-    s = summary.select(
-        F.col("day_key").alias("s_day"),
-        F.col("account_type").alias("s_plan"),
-        F.col("service_name").alias("s_service"),
-        "report_id",
+    s = bounded_broadcast(
+        summary.select(
+            F.col("day_key").alias("s_day"),
+            F.col("account_type").alias("s_plan"),
+            F.col("service_name").alias("s_service"),
+            "report_id",
+        ),
+        SUMMARY_BROADCAST_ROWS,
     )
     return graded.join(
         s,

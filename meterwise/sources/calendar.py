@@ -37,3 +37,22 @@ def calendar_dimension(
         (F.dayofweek(d) - 1).cast("int").alias("iso_dayofweek"),
         F.date_format(d, "EEEE").alias("dayofweek_name"),
     )
+
+
+def month_ranges(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
+    """One row per month from the month of ``first`` to that of ``last``.
+
+    ``range_from`` is the month's first day (included) and ``range_to`` the
+    next month's first day (excluded); ``mo_key`` is year * 100 + month.
+    """
+    start = dt.date(first.year, first.month, 1)
+    end = dt.date(last.year, last.month, 1)
+    months = spark.range(1).select(
+        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 month"))).alias("m")
+    )
+    m = F.col("m")
+    return months.select(
+        (F.year(m) * 100 + F.month(m)).cast("int").alias("mo_key"),
+        m.alias("range_from"),
+        F.add_months(m, 1).alias("range_to"),
+    )
