@@ -43,7 +43,7 @@ def batch_outcomes(
     :func:`meterwise.operators.lookup.classify`.  ``prior_keys`` optionally
     holds fact keys ``(transaction_id, mo_key)`` already stored by earlier
     completed loads; batches repeating one of them fail.  The result is small
-    (one row per batch) and is written to the shared folder.
+    (one row per batch), read from small tables written to the shared folder.
     """
     keep = scratch or ScratchSpace(classified.sparkSession, "batch-outcome")
     is_fact = F.col("reason").isNull()
@@ -118,7 +118,7 @@ def batch_outcomes(
         F.when(done, F.col("n_facts")).otherwise(F.lit(0)).cast("long").alias("records_processed"),
         F.when(done, F.col("n_rejects")).otherwise(F.lit(0)).cast("long").alias("errors_logged"),
     )
-    return keep(outcome)
+    return outcome
 
 
 def _resolve_chains(edges: DataFrame, keep) -> DataFrame:
@@ -168,3 +168,46 @@ def _resolve_chains(edges: DataFrame, keep) -> DataFrame:
 
 def completed_batches(outcome: DataFrame) -> DataFrame:
     return outcome.where(F.col("status") == COMPLETED).select("batch_id")
+
+
+def failed_batch_report(classified: DataFrame, outcome: DataFrame) -> DataFrame:
+    """Each failed batch with the counts behind its failure and the first rule it broke.
+
+    rule is the first of 'undated_fact', 'overflow', 'repeated_key' (a fact
+    key twice among the batch's own facts) and 'earlier_batch' (a fact key
+    already written by an earlier completed batch).
+    """
+    is_fact = F.col("reason").isNull()
+    dated = is_fact & F.col("transaction_datetime").isNotNull()
+    per_batch = classified.groupBy("batch_id").agg(
+        F.count_if(is_fact & F.col("transaction_datetime").isNull()).alias("undated_facts"),
+        F.count_if(is_fact & (F.col("amount_fits") == F.lit(False))).alias("overflow_facts"),
+    )
+    repeated = (
+        classified.where(dated)
+        .groupBy("batch_id", "transaction_id", "mo_key")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("repeated_keys"))
+    )
+    rule = (
+        F.when(F.col("undated_facts") > 0, "undated_fact")
+        .when(F.col("overflow_facts") > 0, "overflow")
+        .when(F.col("repeated_keys") > 0, "repeated_key")
+        .otherwise("earlier_batch")
+    )
+    return (
+        outcome.where(F.col("status") == FAILED)
+        .select("batch_id", "loaded_at")
+        .join(per_batch, "batch_id", "left")
+        .join(repeated, "batch_id", "left")
+        .select(
+            "batch_id",
+            "loaded_at",
+            F.coalesce("undated_facts", F.lit(0)).cast("long").alias("undated_facts"),
+            F.coalesce("overflow_facts", F.lit(0)).cast("long").alias("overflow_facts"),
+            F.coalesce("repeated_keys", F.lit(0)).cast("long").alias("repeated_keys"),
+        )
+        .withColumn("rule", rule)
+    )

@@ -88,6 +88,25 @@ def _single_run(wh: Warehouse, name: str, start: dt.datetime, end: dt.datetime,
     return int(row.first()["job_id"])
 
 
+def import_ledger(wh: Warehouse, runs: DataFrame, logs: DataFrame) -> None:
+    """Append an existing run ledger (job_control and job_logs rows) to the warehouse's."""
+    runs.select(*schemas.JOB_CONTROL.fieldNames()).write.mode("append").parquet(wh.path("ledger", "runs"))
+    logs.select(*schemas.JOB_LOGS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "run_logs"))
+
+
+def apply_retention(wh: Warehouse, now: dt.datetime) -> None:
+    """Rewrite the ledger keeping runs and messages not older than 30 days at ``now``.
+
+    The kept rows are written to a scratch table first, since they are read
+    from the folders about to be overwritten.
+    """
+    runs, logs = audit.retained(wh.runs(), wh.run_logs(), now)
+    scratch = ScratchSpace(wh.spark, "retention")
+    runs, logs = scratch(runs, "runs"), scratch(logs, "logs")
+    runs.write.mode("overwrite").parquet(wh.path("ledger", "runs"))
+    logs.write.mode("overwrite").parquet(wh.path("ledger", "run_logs"))
+
+
 # ---------------------------------------------------------------- dimensions
 
 
@@ -153,7 +172,8 @@ def load_batch(
     spark = wh.spark
     start = clock()
     own_staging = staged is None
-    staged = wh.staging() if own_staging else staged
+    # A row staged twice (two deliveries of one feed) still counts once.
+    staged = (wh.staging() if own_staging else staged).distinct()
     if not own_staging and wh.exists("ledger", "batch_runs"):
         done = bounded_broadcast(wh.committed_batches().select("batch_id").distinct(), 1_000_000)
         staged = staged.join(done, "batch_id", "left_anti")

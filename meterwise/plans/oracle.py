@@ -199,6 +199,18 @@ LOAD_BATCH_SQL = _with(
 from outcome""",
 )
 
+FAILED_BATCH_REPORT_SQL = _with(
+    LOAD,
+    """select *, case when undated_facts > 0 then 'undated_fact' when overflow_facts > 0 then 'overflow'
+                  when repeated_keys > 0 then 'repeated_key' else 'earlier_batch' end as rule
+from (select o.batch_id, o.loaded_at,
+       (select count(*) from f where f.batch_id = o.batch_id and f.transaction_datetime is null) as undated_facts,
+       (select count(*) from f where f.batch_id = o.batch_id and abs(f.amt) >= 100000000) as overflow_facts,
+       (select count(*) from (select 1 from f where f.batch_id = o.batch_id and f.transaction_datetime is not null
+          group by transaction_id, mo_key having count(*) > 1)) as repeated_keys
+      from outcome o where o.status = 'Failed')""",
+)
+
 RUN_METRICS_SQL = _with(
     LOAD,
     """select batch_id, cast(n_facts as bigint) as records_processed, cast(n_rejects as bigint) as errors_logged
@@ -579,6 +591,7 @@ def oracle_statements() -> dict[str, str]:
         "load_batch": LOAD_BATCH_SQL,
         "stream_load": LOAD_BATCH_SQL,
         "run_metrics": RUN_METRICS_SQL,
+        "failed_batch_report": FAILED_BATCH_REPORT_SQL,
         "filter_date_range": FILTER_DATE_RANGE_SQL,
         "write_by_month": WRITE_BY_MONTH_SQL,
         "write_clustered": WRITE_CLUSTERED_SQL,

@@ -74,11 +74,13 @@ def stage_transactions(spark, folder):
 
 
 def lookup_dimensions(spark, folder):
+    """Each distinct staged row with subscriber, plan, city and service attributes and its first failing lookup."""
     dims, staged = _setup(spark, folder)
     return lookup.lookup_dimensions(staged, dims)
 
 
 def valid_transactions(spark, folder):
+    """Distinct staged rows whose four lookups all succeed, with their attributes."""
     dims, staged = _setup(spark, folder)
     return lookup.valid_transactions(lookup.lookup_dimensions(staged, dims))
 
@@ -90,16 +92,19 @@ def reject_transactions(spark, folder):
 
 
 def reference_rejects(spark, folder):
+    """Rejects the original design logged: every reject except those lost for a missing plan."""
     dims, staged = _setup(spark, folder)
     return lookup.reference_rejects(lookup.reject_transactions(staged, dims))
 
 
 def price_transactions(spark, folder):
+    """Valid staged rows priced into facts; amounts that overflow the fact column are left out."""
     dims, staged = _setup(spark, folder)
     return lookup.price_transactions(staged, dims)
 
 
 def derive_time_keys(spark, folder):
+    """Date, time-of-day text and month key of every distinct staged row."""
     _, staged = _setup(spark, folder)
     return lookup.derive_time_keys(staged)
 
@@ -116,6 +121,7 @@ def reject_reason_summary(spark, folder):
 
 
 def assign_surrogate_keys(spark, folder):
+    """The repeatable error_id of every reject written by a completed batch."""
     dims, staged = _setup(spark, folder)
     return evaluate_load(staged, dims).rejects.select(
         "batch_id", "transaction_id", "transaction_datetime", "error_id"
@@ -126,6 +132,7 @@ def assign_surrogate_keys(spark, folder):
 
 
 def load_dimensions(spark, folder):
+    """Write the four dimensions with declared schemas and report their constraint violations."""
     configure(spark)
     wh = Warehouse(spark, new_run_folder(spark, "dimensions"))
     return jobs.load_dimensions(wh, read_dimensions(spark, folder))
@@ -139,6 +146,15 @@ def load_batch(spark, folder):
     )
 
 
+def failed_batch_report(spark, folder):
+    """Failed delivery batches with the counts behind the failure and the first rule broken."""
+    from meterwise.operators.batches import failed_batch_report as report
+
+    dims, staged = _setup(spark, folder)
+    ev = evaluate_load(staged, dims)
+    return report(ev.classified, ev.outcome)
+
+
 def run_metrics(spark, folder):
     """Facts and rejects each completed batch wrote, counted on the stored rows."""
     wh = _loaded_warehouse(spark, folder)
@@ -165,6 +181,7 @@ def filter_date_range(spark, folder):
 
 
 def write_by_month(spark, folder):
+    """Write facts one folder per month and count the rows read back from each."""
     configure(spark)
     path = new_run_folder(spark, "facts-by-month")
     sinks.write_by_month(_facts(spark, folder), path)
@@ -172,6 +189,7 @@ def write_by_month(spark, folder):
 
 
 def write_clustered(spark, folder):
+    """Write facts ordered by user_id, date and id within each month, and read them back."""
     configure(spark)
     path = new_run_folder(spark, "facts-clustered")
     sinks.write_clustered(_facts(spark, folder), path)
@@ -184,16 +202,19 @@ def write_clustered(spark, folder):
 
 
 def daily_summary(spark, folder):
+    """Daily summary of the facts dated 2024-01-01 to 2025-01-01."""
     return _summary(spark, folder)
 
 
 def daily_summary_by_currency(spark, folder):
+    """Daily summary with the currency label in the grain, 2024-01-01 to 2025-01-01."""
     dims, staged = _setup(spark, folder)
     facts = evaluate_load(staged, dims).facts
     return summary.daily_summary_by_currency(facts, dims, SUMMARY_START, SUMMARY_END)
 
 
 def refresh_summary(spark, folder):
+    """Refresh the stored summary for 2024-01-01 to 2025-01-01 and return the range's rows."""
     wh = _loaded_warehouse(spark, folder)
     return jobs.refresh_summary(wh, SUMMARY_START, SUMMARY_END)
 
@@ -204,6 +225,7 @@ LATE_TO = dt.datetime(2025, 7, 2)
 
 
 def refresh_late_days(spark, folder):
+    """Recompute the summary days touched by batches that arrived in the first half of 2025."""
     wh = _loaded_warehouse(spark, folder)
     return jobs.refresh_late_days(wh, LATE_FROM, LATE_TO)
 
@@ -213,11 +235,13 @@ BACKFILL_END = dt.date(2025, 6, 30)
 
 
 def backfill_summary(spark, folder):
+    """Backfill the summary month by month from 2024-01-01 to 2025-06-30."""
     wh = _loaded_warehouse(spark, folder)
     return jobs.backfill_summary(wh, BACKFILL_START, BACKFILL_END)
 
 
 def build_warehouse(spark, folder):
+    """Build the warehouse end to end and return its control totals."""
     configure(spark)
     wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
     return jobs.build_warehouse(
@@ -233,6 +257,7 @@ REPLACE_END = dt.date(2024, 6, 20)
 
 
 def replace_date_range(spark, folder):
+    """Replace 2024-06-10 to 2024-06-20 in a summary built from batches loaded before July 2024."""
     dims, staged = _setup(spark, folder)
     ev = evaluate_load(staged, dims)
     early = ev.outcome.where(
@@ -249,6 +274,7 @@ def replace_date_range(spark, folder):
 
 
 def link_facts_to_summary(spark, folder):
+    """Each fact with the id of the summary row it is counted in."""
     dims, staged = _setup(spark, folder)
     facts = evaluate_load(staged, dims).facts
     s = summary.daily_summary(facts, dims, SUMMARY_START, SUMMARY_END)
@@ -256,6 +282,7 @@ def link_facts_to_summary(spark, folder):
 
 
 def link_candidates(spark, folder):
+    """Every summary row matching a fact on day, plan and service name only."""
     dims, staged = _setup(spark, folder)
     facts = evaluate_load(staged, dims).facts
     s = summary.daily_summary(facts, dims, SUMMARY_START, SUMMARY_END)
@@ -263,6 +290,7 @@ def link_candidates(spark, folder):
 
 
 def summary_link_check(spark, folder):
+    """Per summary row, its transaction count against the facts linked to it."""
     dims, staged = _setup(spark, folder)
     facts = evaluate_load(staged, dims).facts
     s = summary.daily_summary(facts, dims, SUMMARY_START, SUMMARY_END)
@@ -270,6 +298,7 @@ def summary_link_check(spark, folder):
 
 
 def summary_reconciliation(spark, folder):
+    """Fact totals against summary totals per month for the summary range."""
     dims, staged = _setup(spark, folder)
     facts = evaluate_load(staged, dims).facts
     s = summary.daily_summary(facts, dims, SUMMARY_START, SUMMARY_END)
@@ -282,18 +311,22 @@ def summary_reconciliation(spark, folder):
 
 
 def report_summary_calendar(spark, folder):
+    """Every summary row with the calendar columns of its day."""
     return reports.report_summary_calendar(_summary(spark, folder), calendar_dimension(spark))
 
 
 def report_month_by_plan(spark, folder):
+    """Monthly spend and transactions by plan, from the summary days in the calendar."""
     return reports.report_month_by_plan(_summary(spark, folder), calendar_dimension(spark))
 
 
 def report_month_by_service(spark, folder):
+    """Monthly spend and transactions by service name, from the summary days in the calendar."""
     return reports.report_month_by_service(_summary(spark, folder), calendar_dimension(spark))
 
 
 def report_day_by_city_service(spark, folder):
+    """Daily spend and transactions by city name and service name."""
     dims, _ = _setup(spark, folder)
     return reports.report_day_by_city_service(
         _summary(spark, folder), calendar_dimension(spark), dims.cities
@@ -301,42 +334,51 @@ def report_day_by_city_service(spark, folder):
 
 
 def monthly_spend_by_city(spark, folder):
+    """Monthly spend, transactions and average spend by city code."""
     return reports.monthly_spend_by_city(_summary(spark, folder))
 
 
 def monthly_spend_by_category(spark, folder):
+    """Monthly spend and transactions by service category."""
     return reports.monthly_spend_by_category(_summary(spark, folder))
 
 
 def service_share_by_plan(spark, folder):
+    """Each service name's share of its plan's monthly spend."""
     return reports.service_share_by_plan(_summary(spark, folder))
 
 
 def subscriber_monthly_spend(spark, folder):
+    """Each subscriber's monthly bill: spend, transactions and distinct services."""
     return analytics.subscriber_monthly_spend(_facts(spark, folder))
 
 
 def top_subscribers_by_month(spark, folder):
+    """The ten highest-spending subscribers of each month."""
     return analytics.top_subscribers_by_month(
         analytics.subscriber_monthly_spend(_facts(spark, folder))
     )
 
 
 def subscriber_running_spend(spark, folder):
+    """Each subscriber's daily spend and cumulative spend."""
     return analytics.subscriber_running_spend(_facts(spark, folder))
 
 
 def approx_distinct_subscribers(spark, folder):
+    """Facts and estimated active subscribers per month and plan."""
     dims, staged = _setup(spark, folder)
     return analytics.approx_distinct_subscribers(evaluate_load(staged, dims).facts, dims)
 
 
 def amount_quantiles(spark, folder):
+    """Approximate median and 95th percentile of amounts per month and service name."""
     dims, staged = _setup(spark, folder)
     return analytics.amount_quantiles(evaluate_load(staged, dims).facts, dims)
 
 
 def usage_anomaly_flags(spark, folder):
+    """Subscriber-days whose usage departs strongly from the subscriber's recent days."""
     dims, staged = _setup(spark, folder)
     return analytics.usage_anomaly_flags(
         lookup.valid_transactions(lookup.lookup_dimensions(staged, dims))
@@ -357,57 +399,68 @@ CHECK_TABLES = ["usage_staged", "subscribers", "cities", "plans", "services"]
 
 
 def check_not_null(spark, folder):
+    """NULL counts of the columns each table requires."""
     return quality.check_not_null(_raw_tables(spark, folder, CHECK_TABLES))
 
 
 def check_primary_key(spark, folder):
+    """Staged key values held by more than one distinct row, under the staging and fact keys."""
     _, staged = _setup(spark, folder)
     return quality.check_primary_key(staged)
 
 
 def check_foreign_keys(spark, folder):
+    """References that point to no parent row, with the rows holding each."""
     return quality.check_foreign_keys(
         _raw_tables(spark, folder, CHECK_TABLES + ["job_control", "job_logs"])
     )
 
 
 def check_type_bounds(spark, folder):
+    """Text values over their declared width and priced amounts overflowing the fact column."""
     dims, staged = _setup(spark, folder)
     tables = _raw_tables(spark, folder, CHECK_TABLES)
     return quality.check_type_bounds(tables, lookup.classify(staged, dims))
 
 
 def check_date_window(spark, folder):
+    """Distinct staged rows dated outside 2024-01 to 2025-12."""
     _, staged = _setup(spark, folder)
     return quality.check_date_window(staged)
 
 
 def duplicate_transactions(spark, folder):
+    """Transaction ids delivered more than once, classified by kind of repeat."""
     raw = _raw_tables(spark, folder, ["usage_staged"])["usage_staged"]
     return profiles.duplicate_transactions(raw)
 
 
 def late_arrival_profile(spark, folder):
+    """Per delivery batch: rows, dated rows, late rows, worst lateness and earliest day."""
     _, staged = _setup(spark, folder)
     return profiles.late_arrival_profile(staged)
 
 
 def near_miss_keys(spark, folder):
+    """Plan and city values that match a key only when case and blanks are ignored."""
     dims, _ = _setup(spark, folder)
     return profiles.near_miss_keys(dims.subscribers, dims.plans, dims.cities)
 
 
 def currency_label_profile(spark, folder):
+    """Rows, valid rows, usage and share of each currency label as sent."""
     dims, staged = _setup(spark, folder)
     return profiles.currency_label_profile(lookup.lookup_dimensions(staged, dims))
 
 
 def heavy_subscribers(spark, folder):
+    """Subscribers holding at least 1% of the distinct staged rows."""
     _, staged = _setup(spark, folder)
     return profiles.heavy_subscribers(staged)
 
 
 def usage_outside_subscription(spark, folder):
+    """Valid usage dated outside its subscriber's subscription period."""
     dims, staged = _setup(spark, folder)
     valid = lookup.valid_transactions(lookup.lookup_dimensions(staged, dims))
     return profiles.usage_outside_subscription(valid, dims.subscribers)
@@ -417,11 +470,13 @@ def usage_outside_subscription(spark, folder):
 
 
 def run_history(spark, folder):
+    """Each ledger run with duration, message count and latest message time."""
     t = _raw_tables(spark, folder, ["job_control", "job_logs"])
     return audit.run_history(t["job_control"], t["job_logs"])
 
 
 def open_runs(spark, folder):
+    """Runs still marked Running on 2025-07-02, with their age in hours."""
     t = _raw_tables(spark, folder, ["job_control"])
     return audit.open_runs(t["job_control"], LEDGER_NOW)
 
@@ -435,22 +490,22 @@ def run_log_messages(spark, folder):
 
 
 def apply_retention(spark, folder):
-    """Retained ledger records, after rewriting both ledger tables."""
+    """Ledger records kept after rewriting the ledger with a 30-day retention at 2025-07-01."""
     t = _raw_tables(spark, folder, ["job_control", "job_logs"])
-    runs, logs = audit.retained(t["job_control"], t["job_logs"], RETENTION_NOW)
-    root = new_run_folder(spark, "ledger")
-    runs.write.mode("overwrite").parquet(f"{root}/runs")
-    logs.write.mode("overwrite").parquet(f"{root}/run_logs")
-    kept_runs = spark.read.parquet(f"{root}/runs").select(
+    wh = Warehouse(spark, new_run_folder(spark, "ledger"))
+    jobs.import_ledger(wh, t["job_control"], t["job_logs"])
+    jobs.apply_retention(wh, RETENTION_NOW)
+    kept_runs = wh.runs().select(
         F.lit("job_control").alias("table_name"), F.col("job_id").alias("record_id")
     )
-    kept_logs = spark.read.parquet(f"{root}/run_logs").select(
+    kept_logs = wh.run_logs().select(
         F.lit("job_logs").alias("table_name"), F.col("log_id").alias("record_id")
     )
     return kept_runs.unionByName(kept_logs)
 
 
 def job_daily_stats(spark, folder):
+    """Runs, outcomes, rows and mean duration per job name and day."""
     t = _raw_tables(spark, folder, ["job_control"])
     return audit.job_daily_stats(t["job_control"])
 
@@ -472,5 +527,6 @@ def generate_transactions(spark, folder):
 
 
 def sample_dimension_keys(spark, folder):
+    """100,000 rows each with a uniformly drawn subscriber (seed 0)."""
     dims, _ = _setup(spark, folder)
     return generator.sample_dimension_keys(spark, dims.subscribers, SAMPLED_ROWS, seed=0)

@@ -90,3 +90,31 @@ def test_retention_keeps_the_cutoff(spark):
     logs = spark.createDataFrame([], "log_id bigint, job_id bigint, log_timestamp timestamp_ntz, message string")
     kept, _ = audit.retained(runs, logs, now)
     assert [r["job_id"] for r in kept.collect()] == [1]
+
+
+def test_failed_refresh_stays_in_the_ledger(spark, loaded, monkeypatch):
+    def broken(*args, **kwargs):
+        raise RuntimeError("made-up failure for the test")
+
+    monkeypatch.setattr(jobs, "daily_summary", broken)
+    with pytest.raises(RuntimeError):
+        jobs.refresh_summary(loaded, "2024-08-01", "2024-08-31")
+    failed = loaded.runs().where((F.col("job_name") == audit.SUMMARY_JOB) & (F.col("status") == "Failed"))
+    assert failed.count() == 1
+    assert loaded.run_logs().join(failed, "job_id", "left_semi").count() == 1
+
+
+def test_staging_the_same_feed_twice_loads_it_once(spark):
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, new_run_folder(spark, "twice-test"))
+    jobs.load_dimensions(wh, read_dimensions(spark, folder))
+    raw = read_table(spark, folder, "usage_staged")
+    jobs.stage(wh, raw)
+    jobs.stage(wh, raw)
+    jobs.load_batch(wh)
+    single = Warehouse(spark, new_run_folder(spark, "once-test"))
+    jobs.load_dimensions(single, read_dimensions(spark, folder))
+    jobs.stage(single, raw)
+    jobs.load_batch(single)
+    assert wh.facts().count() == single.facts().count()
+    assert wh.rejects().count() == single.rejects().count()
