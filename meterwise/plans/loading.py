@@ -8,6 +8,7 @@ reports that only need "the facts a load writes" use it directly.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -24,10 +25,20 @@ MAX_BROADCAST_BATCHES = 1_000_000
 
 @dataclass
 class LoadEvaluation:
+    """What a load writes: classified rows, per-batch outcome, facts and rejects.
+
+    ``rejects`` is built on first use, since numbering them runs a job of its
+    own that queries about facts do not need.
+    """
+
     classified: DataFrame
     outcome: DataFrame
     facts: DataFrame
-    rejects: DataFrame
+    kept: DataFrame
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return rejects_from_classified(self.kept)
 
 
 def evaluate_load(
@@ -51,7 +62,7 @@ def evaluate_load(
         classified=classified,
         outcome=outcome,
         facts=facts_from_classified(kept),
-        rejects=rejects_from_classified(kept),
+        kept=kept,
     )
 
 
