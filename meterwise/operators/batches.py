@@ -140,7 +140,7 @@ def _resolve_chains(edges: DataFrame, keep) -> DataFrame:
             F.min("ord").alias("first_live"),
             F.min(F.when(F.col("state") == "C", F.col("ord"))).alias("first_done"),
         )
-        verdict = (
+        decision = (
             e.where(F.col("state") == "U")
             .join(per_key, ["transaction_id", "mo_key"])
             .groupBy("batch_id")
@@ -150,7 +150,7 @@ def _resolve_chains(edges: DataFrame, keep) -> DataFrame:
             )
         )
         new_state = (
-            state.join(verdict, "batch_id", "left")
+            state.join(decision, "batch_id", "left")
             .select(
                 "batch_id",
                 F.when(F.col("state") != "U", F.col("state"))

@@ -229,8 +229,12 @@ def reject_transactions(staged: DataFrame, dims: Dimensions) -> DataFrame:
     return rejects_from_classified(classify(staged, dims))
 
 
-def reference_rejects(rejects: DataFrame) -> DataFrame:
-    """The rejects the original design logged: those lost for a missing plan are left out."""
+def rejects_excluding_plan(rejects: DataFrame) -> DataFrame:
+    """Rejects for a missing user, service or city; rows rejected only for their plan are left out.
+
+    This is the reject log of a load that checks plans only when pricing, so
+    rows with an unknown plan never reach the reject table.
+    """
     return rejects.where(F.col("reason").isin("user", "service", "city")).select(
         "transaction_id",
         "batch_id",
@@ -251,7 +255,7 @@ __all__ = [
     "facts_from_classified",
     "lookup_dimensions",
     "price_transactions",
-    "reference_rejects",
+    "rejects_excluding_plan",
     "reject_transactions",
     "rejects_from_classified",
     "subscriber_profile",

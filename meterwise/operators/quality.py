@@ -1,7 +1,7 @@
 """Set-based data-quality checks: NULLs, keys, references, widths, date window.
 
 Parquet does not enforce declared constraints, so each one is a query.  Every
-check reads the table once and aggregates before any join: a reference check
+check reads the table once and aggregates before any join: a reference-integrity check
 first reduces the child table to its distinct values with counts, so a hot
 key costs one partial-aggregate row, not a skewed shuffle.
 """

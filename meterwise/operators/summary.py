@@ -149,7 +149,8 @@ def link_facts_to_summary(facts: DataFrame, summary: DataFrame, dims: Dimensions
 def link_candidates(facts: DataFrame, summary: DataFrame, dims: Dimensions) -> DataFrame:
     """Every summary row matching a fact on day, plan and service name only.
 
-    This is the looser match of the original back-link; NULLs never match, and
+    This is the looser match a back-link on day, plan and service name makes,
+    ignoring city and category; NULLs never match, and
     a fact may pair with several summary rows or none.
     """
     graded = fact_grain(facts, dims).where(

@@ -166,7 +166,7 @@ DERIVE_TIME_KEYS_SQL = """select transaction_id, batch_id, transaction_datetime,
   cast(year(transaction_datetime) * 100 + month(transaction_datetime) as integer) as mo_key
 from (select distinct * from usage_staged)"""
 
-REFERENCE_REJECTS_SQL = _with(
+REJECTS_EXCLUDING_PLAN_SQL = _with(
     LOOKUP,
     """select transaction_id, batch_id, reason, user_id, service_id, transaction_datetime,
        usage_amount as amount, currency
@@ -579,13 +579,13 @@ from lk where reason is null and transaction_datetime is not null group by 1, 2"
 
 
 def oracle_statements() -> dict[str, str]:
-    """Query name -> DuckDB statement."""
+    """Name of the query function in :mod:`meterwise.plans` -> DuckDB statement."""
     return {
         "lookup_dimensions": LOOKUP_DIMENSIONS_SQL,
         "valid_transactions": VALID_TRANSACTIONS_SQL,
         "price_transactions": PRICE_TRANSACTIONS_SQL,
         "derive_time_keys": DERIVE_TIME_KEYS_SQL,
-        "reference_rejects": REFERENCE_REJECTS_SQL,
+        "rejects_excluding_plan": REJECTS_EXCLUDING_PLAN_SQL,
         "reject_reason_summary": REJECT_REASON_SUMMARY_SQL,
         "assign_surrogate_keys": ASSIGN_SURROGATE_KEYS_SQL,
         "load_batch": LOAD_BATCH_SQL,

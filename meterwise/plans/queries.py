@@ -91,10 +91,10 @@ def reject_transactions(spark, folder):
     return lookup.reject_transactions(staged, dims)
 
 
-def reference_rejects(spark, folder):
-    """Rejects the original design logged: every reject except those lost for a missing plan."""
+def rejects_excluding_plan(spark, folder):
+    """Every reject except those rejected only for a missing plan."""
     dims, staged = _setup(spark, folder)
-    return lookup.reference_rejects(lookup.reject_transactions(staged, dims))
+    return lookup.rejects_excluding_plan(lookup.reject_transactions(staged, dims))
 
 
 def price_transactions(spark, folder):

@@ -12,7 +12,7 @@ COLUMNS = "batch_id bigint, loaded_at timestamp_ntz, reason string, transaction_
 
 
 def one_by_one(rows):
-    """Reference: walk batches in arrival order, keeping the keys of completed ones."""
+    """Sequential model: walk batches in arrival order, keeping the keys of completed ones."""
     batches = {}
     for r in rows:
         batches.setdefault(r[0], []).append(r)

@@ -64,8 +64,8 @@ def test_prices_and_reasons(spark, folder):
             assert facts[tid] == expected and tid not in rejects
 
 
-def test_reference_rejects_leave_out_missing_plan(spark, folder):
-    ids = {r["transaction_id"] for r in queries.reference_rejects(spark, folder).collect()}
+def test_rejects_excluding_plan_leave_out_missing_plan(spark, folder):
+    ids = {r["transaction_id"] for r in queries.rejects_excluding_plan(spark, folder).collect()}
     assert ids == {9, 10, 11, 12}
 
 
