@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
@@ -187,10 +187,24 @@ def load_batch(
     load_id = _job_id(audit.LOAD_JOB, token, F.col("batch_id"))
     # Range partitioning keeps each task on a few months (few files per
     # month) while a large month still spreads over many tasks.
+    written = {}
     for name, rows in [("facts", ev.facts), ("rejects", ev.rejects)]:
-        rows.withColumn("load_id", load_id).repartitionByRange("mo_key", "user_id").write.mode(
-            "append"
-        ).partitionBy("mo_key").parquet(wh.path(name))
+        # The row count is observed on the write itself, not by a second pass.
+        seen = Observation(f"{name}_written")
+        # (Observed above the range exchange, whose sampling pass would count twice.)
+        rows.withColumn("load_id", load_id).repartitionByRange("mo_key", "user_id").observe(
+            seen, F.count(F.lit(1)).alias("rows")
+        ).write.mode("append").partitionBy("mo_key").parquet(wh.path(name))
+        written[name] = seen.get["rows"]
+    expected = ev.outcome.agg(
+        F.coalesce(F.sum("records_processed"), F.lit(0)).alias("facts"),
+        F.coalesce(F.sum("errors_logged"), F.lit(0)).alias("rejects"),
+    ).first()
+    if (written["facts"], written["rejects"]) != (expected["facts"], expected["rejects"]):
+        raise RuntimeError(
+            f"load wrote {written} rows but the batch outcome counts {expected.asDict()}; "
+            "nothing is committed"
+        )
     end = clock()
     runs = ev.outcome.select(
         load_id.alias("job_id"),
