@@ -54,14 +54,20 @@ def _job_id(name: str, token: str, extra: F.Column | None = None) -> F.Column:
     return F.abs(F.xxhash64(*parts) % F.lit(2**62))
 
 
-def append_runs(wh: Warehouse, runs: DataFrame) -> None:
-    """Append run records and their closing messages to the ledger.
+class JobAlreadyRunning(RuntimeError):
+    """A run of the same job is still open in the ledger."""
 
-    ``runs`` has the job_control columns; every run not marked Running also
-    gets one log message, whose log_id reuses the job_id.
+
+def append_runs(wh: Warehouse, runs: DataFrame, event: str = "finish") -> None:
+    """Append run events to the ledger, and closing messages for finished runs.
+
+    ``runs`` has the job_control columns.  A finish event of a run not
+    marked Running gets one log message, whose log_id reuses the job_id.
     """
     runs = runs.select(*schemas.JOB_CONTROL.fieldNames())
-    runs.write.mode("append").parquet(wh.path("ledger", "runs"))
+    runs.withColumn("event", F.lit(event)).write.mode("append").parquet(wh.path("ledger", "runs"))
+    if event != "finish":
+        return
     logs = audit.run_log_messages(runs).join(runs.select("job_id", "end_time"), "job_id").select(
         F.col("job_id").alias("log_id"),
         "job_id",
@@ -71,26 +77,77 @@ def append_runs(wh: Warehouse, runs: DataFrame) -> None:
     logs.write.mode("append").parquet(wh.path("ledger", "run_logs"))
 
 
-def _single_run(wh: Warehouse, name: str, start: dt.datetime, end: dt.datetime, status: str,
-                processed: int | None, errors: int | None) -> int:
+def guard(wh: Warehouse, job_name: str) -> None:
+    """Refuse to start ``job_name`` while one of its runs is still open."""
+    if not wh.exists("ledger", "runs"):
+        return
+    open_ids = [
+        r["job_id"]
+        for r in audit.open_runs(wh.runs(), system_clock())
+        .where(F.col("job_name") == job_name)
+        .select("job_id")
+        .limit(20)
+        .collect()
+    ]
+    if open_ids:
+        raise JobAlreadyRunning(
+            f"{job_name} has open runs {open_ids}; finish them with abandon_runs() first"
+        )
+
+
+def abandon_runs(wh: Warehouse, job_ids: list[int], clock: Clock = None) -> None:
+    """Close open runs (left by a process that died) as Failed."""
+    clock = clock or system_clock
+    open_runs = wh.runs().where(F.col("job_id").isin(job_ids) & (F.col("status") == audit.RUNNING))
+    closed = ScratchSpace(wh.spark, "abandon")(
+        open_runs.withColumn("end_time", F.lit(clock()).cast("timestamp_ntz")).withColumn(
+            "status", F.lit(FAILED)
+        )
+    )
+    append_runs(wh, closed)
+
+
+def _run_row(wh: Warehouse, name: str, start: dt.datetime) -> DataFrame:
     token = uuid.uuid4().hex
     row = wh.spark.range(1).select(
         _job_id(name, token).alias("job_id"),
         F.lit(name).alias("job_name"),
         F.lit(start).cast("timestamp_ntz").alias("start_time"),
+        F.lit(None).cast("timestamp_ntz").alias("end_time"),
+        F.lit(audit.RUNNING).alias("status"),
+        F.lit(None).cast("long").alias("records_processed"),
+        F.lit(None).cast("long").alias("errors_logged"),
+    )
+    return ScratchSpace(wh.spark, "run")(row)
+
+
+def _open_run(wh: Warehouse, name: str, start: dt.datetime) -> DataFrame:
+    """Record the start of a run; returns its one-row record."""
+    row = _run_row(wh, name, start)
+    append_runs(wh, row, event="start")
+    return row
+
+
+def _close_run(wh: Warehouse, row: DataFrame, end: dt.datetime, status: str,
+               processed: int | None, errors: int | None) -> int:
+    closed = row.select(
+        "job_id",
+        "job_name",
+        "start_time",
         F.lit(end).cast("timestamp_ntz").alias("end_time"),
         F.lit(status).alias("status"),
         F.lit(processed).cast("long").alias("records_processed"),
         F.lit(errors).cast("long").alias("errors_logged"),
     )
-    row = ScratchSpace(wh.spark, "run")(row)
-    append_runs(wh, row)
+    append_runs(wh, closed)
     return int(row.first()["job_id"])
 
 
 def import_ledger(wh: Warehouse, runs: DataFrame, logs: DataFrame) -> None:
     """Append an existing run ledger (job_control and job_logs rows) to the warehouse's."""
-    runs.select(*schemas.JOB_CONTROL.fieldNames()).write.mode("append").parquet(wh.path("ledger", "runs"))
+    runs.select(*schemas.JOB_CONTROL.fieldNames(), F.lit("finish").alias("event")).write.mode(
+        "append"
+    ).parquet(wh.path("ledger", "runs"))
     logs.select(*schemas.JOB_LOGS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "run_logs"))
 
 
@@ -103,7 +160,8 @@ def apply_retention(wh: Warehouse, now: dt.datetime) -> None:
     runs, logs = audit.retained(wh.runs(), wh.run_logs(), now)
     scratch = ScratchSpace(wh.spark, "retention")
     runs, logs = scratch(runs, "runs"), scratch(logs, "logs")
-    runs.write.mode("overwrite").parquet(wh.path("ledger", "runs"))
+    # Runs are rewritten folded, one finish event each (an open run keeps status Running).
+    runs.withColumn("event", F.lit("finish")).write.mode("overwrite").parquet(wh.path("ledger", "runs"))
     logs.write.mode("overwrite").parquet(wh.path("ledger", "run_logs"))
 
 
@@ -170,6 +228,7 @@ def load_batch(
     removed afterwards.
     """
     spark = wh.spark
+    guard(wh, audit.LOAD_JOB)
     start = clock()
     own_staging = staged is None
     # A row staged twice (two deliveries of one feed) still counts once.
@@ -185,13 +244,60 @@ def load_batch(
 
     token = uuid.uuid4().hex
     load_id = _job_id(audit.LOAD_JOB, token, F.col("batch_id"))
-    # Range partitioning keeps each task on a few months (few files per
-    # month) while a large month still spreads over many tasks.
+    started = ScratchSpace(spark, "load-runs")(
+        ev.outcome.select(
+            load_id.alias("job_id"),
+            F.lit(audit.LOAD_JOB).alias("job_name"),
+            F.lit(start).cast("timestamp_ntz").alias("start_time"),
+            F.lit(None).cast("timestamp_ntz").alias("end_time"),
+            F.lit(audit.RUNNING).alias("status"),
+            F.lit(None).cast("long").alias("records_processed"),
+            F.lit(None).cast("long").alias("errors_logged"),
+            "batch_id",
+            "loaded_at",
+            F.col("status").alias("outcome"),
+            F.col("records_processed").alias("n_facts"),
+            F.col("errors_logged").alias("n_rejects"),
+        )
+    )
+    append_runs(wh, started, event="start")
+    try:
+        _write_load(wh, ev, load_id)
+    except Exception:
+        append_runs(
+            wh,
+            started.withColumn("end_time", F.lit(clock()).cast("timestamp_ntz")).withColumn(
+                "status", F.lit(FAILED)
+            ),
+        )
+        raise
+    end = clock()
+    runs = started.select(
+        "job_id",
+        "job_name",
+        "start_time",
+        F.lit(end).cast("timestamp_ntz").alias("end_time"),
+        F.col("outcome").alias("status"),
+        F.col("n_facts").alias("records_processed"),
+        F.col("n_rejects").alias("errors_logged"),
+        "batch_id",
+        "loaded_at",
+    )
+    append_runs(wh, runs)
+    # The batch_runs append commits the rows written above.
+    runs.select(*BATCH_RUNS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "batch_runs"))
+    if drain and own_staging:
+        drain_staging(wh)
+    return LoadResult(outcome=ev.outcome, evaluation=ev)
+
+
+def _write_load(wh: Warehouse, ev: LoadEvaluation, load_id: F.Column) -> None:
+    """Append facts and rejects tagged with their load id; check the written counts."""
     written = {}
     for name, rows in [("facts", ev.facts), ("rejects", ev.rejects)]:
-        # The row count is observed on the write itself, not by a second pass.
+        # The row count is observed on the write itself, not by a second pass
+        # (above the range exchange, whose sampling pass would count twice).
         seen = Observation(f"{name}_written")
-        # (Observed above the range exchange, whose sampling pass would count twice.)
         rows.withColumn("load_id", load_id).repartitionByRange("mo_key", "user_id").observe(
             seen, F.count(F.lit(1)).alias("rows")
         ).write.mode("append").partitionBy("mo_key").parquet(wh.path(name))
@@ -205,25 +311,6 @@ def load_batch(
             f"load wrote {written} rows but the batch outcome counts {expected.asDict()}; "
             "nothing is committed"
         )
-    end = clock()
-    runs = ev.outcome.select(
-        load_id.alias("job_id"),
-        F.lit(audit.LOAD_JOB).alias("job_name"),
-        F.lit(start).cast("timestamp_ntz").alias("start_time"),
-        F.lit(end).cast("timestamp_ntz").alias("end_time"),
-        "status",
-        "records_processed",
-        "errors_logged",
-        "batch_id",
-        "loaded_at",
-    )
-    runs = ScratchSpace(spark, "load-runs")(runs)
-    append_runs(wh, runs)
-    # The batch_runs append commits the rows written above.
-    runs.select(*BATCH_RUNS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "batch_runs"))
-    if drain and own_staging:
-        drain_staging(wh)
-    return LoadResult(outcome=ev.outcome, evaluation=ev)
 
 
 def drain_staging(wh: Warehouse) -> None:
@@ -291,7 +378,8 @@ def refresh_summary(
     the ledger, and the range in ``ledger/refresh_ranges``.
     """
     start, end = _as_date(start), _as_date(end)
-    began = clock()
+    guard(wh, audit.SUMMARY_JOB)
+    run = _open_run(wh, audit.SUMMARY_JOB, clock())
     lo, hi = start.strftime("%Y%m%d"), end.strftime("%Y%m%d")
     try:
         if start <= end:
@@ -303,9 +391,9 @@ def refresh_summary(
         else:
             written = 0
     except Exception:
-        _single_run(wh, audit.SUMMARY_JOB, began, clock(), FAILED, None, None)
+        _close_run(wh, run, clock(), FAILED, None, None)
         raise
-    job_id = _single_run(wh, audit.SUMMARY_JOB, began, clock(), COMPLETED, written, None)
+    job_id = _close_run(wh, run, clock(), COMPLETED, written, None)
     wh.spark.createDataFrame([(job_id, start, end, COMPLETED)], REFRESH_RANGES).write.mode(
         "append"
     ).parquet(wh.path("ledger", "refresh_ranges"))
@@ -355,7 +443,8 @@ def refresh_days(
     are returned.  Only the months holding those days are rewritten.
     """
     spark = wh.spark
-    began = clock()
+    guard(wh, audit.SUMMARY_JOB)
+    run = _open_run(wh, audit.SUMMARY_JOB, clock())
     facts = wh.facts() if facts is None else facts
     days = ScratchSpace(spark, "touched-days")(
         touched.select("transaction_date", "mo_key").distinct(), "touched"
@@ -368,8 +457,12 @@ def refresh_days(
     fresh = ScratchSpace(spark, "days-fresh")(
         assign_report_ids(summarize(recompute, wh.dimensions()), GRAIN).select(*SUMMARY_COLUMNS)
     )
-    replace_days(wh, fresh, F.col("day_key").isin(day_keys), months)
-    _single_run(wh, audit.SUMMARY_JOB, began, clock(), COMPLETED, fresh.count(), None)
+    try:
+        replace_days(wh, fresh, F.col("day_key").isin(day_keys), months)
+    except Exception:
+        _close_run(wh, run, clock(), FAILED, None, None)
+        raise
+    _close_run(wh, run, clock(), COMPLETED, fresh.count(), None)
     return wh.summary().where(F.col("mo_key").isin(months) & F.col("day_key").isin(day_keys))
 
 

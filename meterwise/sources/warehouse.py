@@ -8,7 +8,7 @@
     <root>/facts          partitioned by mo_key; rows carry batch_id and load_id
     <root>/rejects        partitioned by mo_key; rows carry batch_id and load_id
     <root>/summary        partitioned by mo_key
-    <root>/ledger/runs    append-only run records
+    <root>/ledger/runs    append-only run events (start, finish)
     <root>/ledger/run_logs
     <root>/ledger/batch_runs       which run loaded which batch
     <root>/ledger/refresh_ranges   which run refreshed which date range
@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from meterwise import schemas
 from meterwise.config import configure, path_exists
@@ -75,6 +75,10 @@ STORED_FACTS = _with_load_id(schemas.FACTS)
 STORED_REJECTS = _with_load_id(schemas.REJECTS)
 
 
+# Ledger runs are stored as events: 'start' when a run begins, 'finish' when it ends.
+RUN_EVENTS = StructType(schemas.JOB_CONTROL.fields + [StructField("event", StringType(), True)])
+
+
 class Warehouse:
     """Paths and readers of one warehouse folder."""
 
@@ -147,7 +151,20 @@ class Warehouse:
         return self._read(schemas.SUMMARY, "summary")
 
     def runs(self) -> DataFrame:
-        return self._read(schemas.JOB_CONTROL, "ledger", "runs")
+        """One row per run: the ledger's start and finish events folded together.
+
+        A run with a start event and no finish event is still Running.
+        """
+        events = self._read(RUN_EVENTS, "ledger", "runs")
+        finished = F.when(F.col("event") == "finish", 1).otherwise(0)
+        return events.groupBy("job_id").agg(
+            F.max("job_name").alias("job_name"),
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.max_by("status", finished).alias("status"),
+            F.max_by("records_processed", finished).alias("records_processed"),
+            F.max_by("errors_logged", finished).alias("errors_logged"),
+        )
 
     def run_logs(self) -> DataFrame:
         return self._read(schemas.JOB_LOGS, "ledger", "run_logs")

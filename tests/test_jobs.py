@@ -118,3 +118,17 @@ def test_staging_the_same_feed_twice_loads_it_once(spark):
     jobs.load_batch(single)
     assert wh.facts().count() == single.facts().count()
     assert wh.rejects().count() == single.rejects().count()
+
+
+def test_an_open_run_blocks_the_next_one(spark):
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, new_run_folder(spark, "guard-test"))
+    jobs.load_dimensions(wh, read_dimensions(spark, folder))
+    row = jobs._open_run(wh, audit.SUMMARY_JOB, dt.datetime(2025, 1, 1))
+    open_ids = [r["job_id"] for r in audit.open_runs(wh.runs(), dt.datetime(2025, 1, 2)).collect()]
+    assert open_ids == [row.first()["job_id"]]
+    with pytest.raises(jobs.JobAlreadyRunning):
+        jobs.refresh_summary(wh, "2024-01-01", "2024-01-31")
+    jobs.abandon_runs(wh, open_ids)
+    assert wh.runs().where(F.col("status") == "Running").count() == 0
+    jobs.refresh_summary(wh, "2024-01-01", "2024-01-31")
