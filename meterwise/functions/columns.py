@@ -1,14 +1,12 @@
-"""Time keys, exact money arithmetic and repeatable ids as Column expressions."""
+"""Time keys, exact money arithmetic and text trimming as Column expressions."""
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterwise import schemas
 
 
 def col_or_name(c: Column | str) -> Column:
@@ -69,11 +67,6 @@ def fits_money(amount: Column) -> Column:
     return F.abs(amount) < F.lit(MONEY_LIMIT)
 
 
-def to_money(amount: Column) -> Column:
-    """Narrow an amount known to fit to ``decimal(10,2)``; others become NULL."""
-    return F.when(fits_money(amount), amount.cast(schemas.MONEY))
-
-
 def round_ratio(total: Column, count: Column, places: int) -> Column:
     """total / count rounded half away from zero to ``places`` decimals, exactly.
 
@@ -93,9 +86,3 @@ def round_ratio(total: Column, count: Column, places: int) -> Column:
     signed = F.when(cents < 0, -units).otherwise(units)
     scaled = signed * F.lit(Decimal(1).scaleb(-places)) if places else signed
     return F.when(count > 0, scaled.cast(f"decimal(38,{places})"))
-
-
-def date_literal(value: str | dt.date) -> Column:
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from meterwise import schemas
 from meterwise.functions.columns import (
-    day_number,
     exact_price,
     fits_money,
     month_key,
@@ -261,5 +260,4 @@ __all__ = [
     "subscriber_profile",
     "valid_transactions",
     "with_time_keys",
-    "day_number",
 ]

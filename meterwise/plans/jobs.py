@@ -16,19 +16,18 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterwise import schemas
 from meterwise.config import ScratchSpace, delete_path
-from meterwise.functions.columns import day_text, month_key, rtrim_blanks
+from meterwise.functions.columns import month_key, rtrim_blanks
 from meterwise.operators import audit
 from meterwise.operators.batches import COMPLETED, FAILED
 from meterwise.operators.joins import bounded_broadcast
 from meterwise.operators.quality import dimension_checks
-from meterwise.operators.summary import SUMMARY_COLUMNS, daily_summary, summarize
 from meterwise.operators.keys import assign_report_ids
-from meterwise.operators.summary import GRAIN
+from meterwise.operators.summary import GRAIN, SUMMARY_COLUMNS, daily_summary, summarize
 from meterwise.plans.loading import LoadEvaluation, evaluate_load
 from meterwise.sources.calendar import calendar_dimension
 from meterwise.sources.tables import Dimensions, stage_transactions
