@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterwise import schemas
-from meterwise.config import path_exists
+from meterwise.config import ScratchSpace, path_exists
+from meterwise.operators.joins import bounded_broadcast
 from meterwise.functions.columns import month_key
 from meterwise.operators.lookup import classify
 from meterwise.plans import jobs
@@ -138,6 +139,39 @@ def stream_daily_summary(stream: DataFrame, wh: Warehouse, checkpoint: str) -> D
 # ---------------------------------------------------------------- monitors
 
 
+def row_key(columns: list[str]):
+    """A 256-bit digest of a row's values, identifying exact repeats."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
+def unseen_rows(rows: DataFrame, seen_path: str, epoch_id: int) -> DataFrame:
+    """Distinct staged rows of this micro-batch that no earlier micro-batch delivered.
+
+    Digests of delivered rows are kept per epoch under ``seen_path``.  A
+    replayed epoch ignores and then overwrites its own entries, so replays
+    neither hide nor double rows; a delivery batch split over several
+    micro-batches still counts each exact repeat once.  Only the batches of
+    this micro-batch are looked up.
+    """
+    spark = rows.sparkSession
+    keyed = ScratchSpace(spark, "unseen")(
+        rows.withColumn("row_key", row_key(schemas.USAGE_STAGED.fieldNames()))
+    )
+    fresh = keyed
+    if path_exists(spark, seen_path):
+        batches = bounded_broadcast(keyed.select("batch_id").distinct(), 1_000_000)
+        seen = (
+            spark.read.parquet(seen_path)
+            .where(F.col("epoch") < epoch_id)
+            .join(batches, "batch_id", "left_semi")
+            .select("batch_id", "row_key")
+        )
+        fresh = keyed.join(seen, ["batch_id", "row_key"], "left_anti")
+    fresh = ScratchSpace(spark, "unseen")(fresh)
+    fresh.select("batch_id", "row_key").write.mode("overwrite").parquet(f"{seen_path}/epoch={epoch_id}")
+    return fresh.drop("row_key")
+
+
 FIRST_DELIVERIES = StructType(schemas.USAGE_STAGED.fields + [StructField("mo_key", IntegerType(), True)])
 
 
@@ -177,11 +211,15 @@ def stream_dedup(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 
 def stream_reject_monitor(stream: DataFrame, dims: Dimensions, partials: str, checkpoint: str) -> DataFrame:
-    """Rejects per delivery batch and reason, with their share of the batch's rows."""
+    """Rejects per delivery batch and reason, with their share of the batch's rows.
+
+    Each micro-batch adds counts over rows no earlier micro-batch delivered,
+    so the merged counts are over distinct rows however batches are split.
+    """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = classify(stage_transactions(batch), dims)
+        rows = classify(unseen_rows(stage_transactions(batch), f"{partials}_seen", epoch_id), dims)
         per_reason = rows.groupBy("batch_id", "reason").agg(F.count("*").alias("n"))
         per_reason.write.mode("overwrite").parquet(f"{partials}/epoch={epoch_id}")
 
@@ -205,7 +243,8 @@ def hourly_usage_windows(stream: DataFrame, dims: Dimensions, partials: str, che
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = classify(stage_transactions(batch), dims).where(
+        unseen = unseen_rows(stage_transactions(batch), f"{partials}_seen", epoch_id)
+        rows = classify(unseen, dims).where(
             F.col("reason").isNull() & F.col("transaction_datetime").isNotNull()
         )
         part = rows.groupBy(

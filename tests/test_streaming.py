@@ -61,3 +61,28 @@ def test_stream_summary_equals_batch_summary(spark, split_feed):
     facts = evaluate_load(read_staged(spark, folder), dims).facts
     batch = summary.daily_summary(facts, dims, "1900-01-01", "2999-12-31")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_monitors_count_repeats_split_across_micro_batches_once(spark):
+    from frames import duckdb_rows, multiset_diff, spark_rows
+    from pyspark.sql import functions as F
+
+    from meterwise.plans.oracle import HOURLY_USAGE_WINDOWS_SQL, STREAM_REJECT_MONITOR_SQL
+
+    folder = data_dir("sf0.001")
+    feed = tempfile.mkdtemp(prefix="split-feed-")
+    raw = read_table(spark, folder, "usage_staged")
+    early = raw.where(F.col("batch_id") <= raw.agg(F.min("batch_id")).first()[0] + 40)
+    # Every batch is cut over two files, and early batches are delivered twice.
+    raw.where(F.col("transaction_id") % 2 == 0).unionByName(early).coalesce(1).write.parquet(f"{feed}/a")
+    raw.where(F.col("transaction_id") % 2 == 1).unionByName(early).coalesce(1).write.parquet(f"{feed}/b")
+    dims = read_dimensions(spark, folder)
+    root = new_run_folder(spark, "monitor-test")
+    for fn, sql, name in [
+        (us.stream_reject_monitor, STREAM_REJECT_MONITOR_SQL, "rejects"),
+        (us.hourly_usage_windows, HOURLY_USAGE_WINDOWS_SQL, "hourly"),
+    ]:
+        stream = us.usage_stream(spark, f"{feed}/[ab]", files_per_trigger=1)
+        got = fn(stream, dims, f"{root}/{name}", f"{root}/{name}-checkpoint")
+        want = duckdb_rows(folder, sql, got.columns)
+        assert multiset_diff(spark_rows(got), want) == ([], [])
