@@ -28,11 +28,13 @@ def _stream(spark, folder):
 
 
 def stream_load(spark, folder):
+    """Per-batch load outcome after streaming the usage file into a fresh warehouse."""
     wh = _warehouse(spark, folder)
     return us.stream_load(_stream(spark, folder), wh, wh.path("checkpoints", "load"))
 
 
 def stream_subscriber_spend(spark, folder):
+    """Subscriber monthly bills kept current while the usage file streams in."""
     wh = _warehouse(spark, folder)
     return us.stream_subscriber_spend(
         _stream(spark, folder), wh, wh.path("checkpoints", "spend"), wh.path("bills_partials")
@@ -40,17 +42,20 @@ def stream_subscriber_spend(spark, folder):
 
 
 def stream_daily_summary(spark, folder):
+    """The daily summary over every date, rebuilt per micro-batch for the days it touched."""
     wh = _warehouse(spark, folder)
     return us.stream_daily_summary(_stream(spark, folder), wh, wh.path("checkpoints", "summary"))
 
 
 def stream_dedup_transactions(spark, folder):
+    """The first delivery of each (transaction_id, transaction_datetime) in the stream."""
     configure(spark)
     root = new_run_folder(spark, "stream-dedup")
     return us.stream_dedup(_stream(spark, folder), f"{root}/first_deliveries", f"{root}/checkpoint")
 
 
 def stream_reject_monitor(spark, folder):
+    """Rejects per delivery batch and reason, with their share of the batch, from the stream."""
     configure(spark)
     root = new_run_folder(spark, "stream-rejects")
     return us.stream_reject_monitor(
@@ -59,6 +64,7 @@ def stream_reject_monitor(spark, folder):
 
 
 def hourly_usage_windows(spark, folder):
+    """Valid usage per one-hour event-time window, late rows included, from the stream."""
     configure(spark)
     root = new_run_folder(spark, "stream-hourly")
     return us.hourly_usage_windows(
