@@ -120,7 +120,7 @@ class Warehouse:
         """Staged rows not yet drained: those of batches without a committed load."""
         staged = self._read(schemas.USAGE_STAGED, "staging")
         done = bounded_broadcast(self.committed_batches().select("batch_id").distinct(), MAX_BATCHES)
-        return staged.join(done, "batch_id", "left_anti")
+        return staged.join(done, "batch_id", "left_anti").select(*schemas.USAGE_STAGED.fieldNames())
 
     def committed_batches(self) -> DataFrame:
         """(batch_id, load_id) of every load recorded as Completed: the commit marker."""
