@@ -40,13 +40,18 @@ def rows_of(records, columns):
     return [tuple(norm(r[c]) for c in columns) for r in records]
 
 
-def duckdb_rows(folder: str, sql: str, columns: list[str]):
+def duckdb_result(folder: str, sql: str):
+    """Column names and rows of a DuckDB statement over the raw tables of ``folder``."""
     con = duckdb.connect()
     for t in RAW_TABLES:
         con.execute(f"create view {t} as select * from read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
-    records = [dict(zip(names, row)) for row in cur.fetchall()]
+    return names, [dict(zip(names, row)) for row in cur.fetchall()]
+
+
+def duckdb_rows(folder: str, sql: str, columns: list[str]):
+    _, records = duckdb_result(folder, sql)
     return rows_of(records, columns)
 
 

@@ -1,7 +1,7 @@
 """Every query with a DuckDB statement returns exactly the statement's rows."""
 
 import pytest
-from frames import data_dir, duckdb_rows, multiset_diff, spark_rows
+from frames import data_dir, duckdb_result, multiset_diff, rows_of, spark_rows
 
 from meterwise.plans import queries, streaming_queries
 from meterwise.plans.oracle import oracle_statements
@@ -18,7 +18,9 @@ def check(spark, name, scale):
     folder = data_dir(scale)
     df = query(name)(spark, folder)
     got = spark_rows(df)
-    want = duckdb_rows(folder, STATEMENTS[name], df.columns)
+    names, records = duckdb_result(folder, STATEMENTS[name])
+    assert df.columns == names
+    want = rows_of(records, df.columns)
     only_spark, only_sql = multiset_diff(got, want)
     assert not only_spark and not only_sql, (only_spark, only_sql)
 
