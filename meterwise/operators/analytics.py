@@ -70,7 +70,9 @@ def approx_distinct_subscribers(facts: DataFrame, dims: Dimensions, rsd: float =
     across tasks, so the final shuffle carries one sketch per group and task.
     """
     plans = bounded_broadcast(
-        dims.subscribers.select(F.col("id").alias("sub_id"), "account_type"), MEDIUM_DIMENSION_ROWS
+        dims.subscribers.select(F.col("id").alias("sub_id"), "account_type"),
+        MEDIUM_DIMENSION_ROWS,
+        rows_of=dims.subscribers,
     )
     active = facts.groupBy("mo_key", "user_id").agg(F.count("*").alias("n"))
     return (
@@ -86,7 +88,7 @@ def approx_distinct_subscribers(facts: DataFrame, dims: Dimensions, rsd: float =
 def amount_quantiles(facts: DataFrame, dims: Dimensions, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of amounts per month and service name."""
     names = bounded_broadcast(
-        dims.services.select(F.col("id").alias("svc_id"), "service_name")
+        dims.services.select(F.col("id").alias("svc_id"), "service_name"), rows_of=dims.services
     )
     rows = facts.where(F.col("amount").isNotNull()).join(
         names, F.col("service_id") == F.col("svc_id")

@@ -12,10 +12,17 @@ SMALL_DIMENSION_ROWS = 100_000
 MEDIUM_DIMENSION_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS, rows_of: DataFrame | None = None
+) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
 
-    The count is taken on ``df`` as given, so callers pass the projected,
-    filtered side they are about to join.
+    Without ``rows_of`` the count is taken on ``df`` as given (stopping after
+    ``max_rows + 1`` rows), so callers pass the projected, filtered side they
+    are about to join.  When ``df`` has exactly one row per row of a stored
+    table (a dimension with lookups joined on unique keys), pass that table as
+    ``rows_of``: a bare Parquet count reads only file footers.
     """
+    if rows_of is not None:
+        return F.broadcast(df) if rows_of.count() <= max_rows else df
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -149,6 +149,7 @@ def usage_outside_subscription(valid: DataFrame, subscribers: DataFrame) -> Data
     periods = bounded_broadcast(
         subscribers.select(F.col("id").alias("sub_id"), "start_date", "end_date"),
         MEDIUM_DIMENSION_ROWS,
+        rows_of=subscribers,
     )
     day = F.to_date("transaction_datetime")
     rows = valid.where(F.col("transaction_datetime").isNotNull()).join(

@@ -67,8 +67,8 @@ def summarize(facts: DataFrame, dims: Dimensions, extra: list[str] | None = None
         F.sum("amount").alias("part_spent"), F.count("*").alias("part_rows")
     )
     subs, svcs = attribute_sides(dims)
-    subs = bounded_broadcast(subs, MEDIUM_DIMENSION_ROWS)
-    svcs = bounded_broadcast(svcs)
+    subs = bounded_broadcast(subs, MEDIUM_DIMENSION_ROWS, dims.subscribers)
+    svcs = bounded_broadcast(svcs, rows_of=dims.services)
     joined = partial.join(subs, partial.user_id == subs.sub_id).join(
         svcs, partial.service_id == svcs.svc_id
     )
@@ -112,8 +112,8 @@ def daily_summary_by_currency(
 def fact_grain(facts: DataFrame, dims: Dimensions) -> DataFrame:
     """Each fact with day_key and its current grain attributes (for linking)."""
     subs, svcs = attribute_sides(dims)
-    subs = bounded_broadcast(subs, MEDIUM_DIMENSION_ROWS)
-    svcs = bounded_broadcast(svcs)
+    subs = bounded_broadcast(subs, MEDIUM_DIMENSION_ROWS, dims.subscribers)
+    svcs = bounded_broadcast(svcs, rows_of=dims.services)
     return (
         facts.join(subs, facts.user_id == subs.sub_id, "left")
         .join(svcs, facts.service_id == svcs.svc_id, "left")
