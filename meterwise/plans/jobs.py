@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterwise import schemas
-from meterwise.config import ScratchSpace, delete_path
+from meterwise.config import ScratchSpace, delete_path, list_dir
 from meterwise.functions.columns import month_key, rtrim_blanks
 from meterwise.operators import audit
 from meterwise.operators.batches import COMPLETED, FAILED
@@ -230,8 +230,13 @@ def load_batch(
     guard(wh, audit.LOAD_JOB)
     start = clock()
     own_staging = staged is None
-    # A row staged twice (two deliveries of one feed) still counts once.
-    staged = (wh.staging() if own_staging else staged).distinct()
+    if own_staging:
+        # Each delivery is distinct already; only rows staged in two
+        # deliveries need another distinct (and its shuffle).
+        deliveries = [n for n in list_dir(spark, wh.path("staging")) if n.startswith("delivery=")]
+        staged = wh.staging() if len(deliveries) <= 1 else wh.staging().distinct()
+    else:
+        staged = staged.distinct()
     if not own_staging and wh.exists("ledger", "batch_runs"):
         done = bounded_broadcast(wh.committed_batches().select("batch_id").distinct(), 1_000_000)
         staged = staged.join(done, "batch_id", "left_anti")
