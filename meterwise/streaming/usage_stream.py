@@ -61,12 +61,22 @@ def run_until_caught_up(
 
 
 def load_handler(wh: Warehouse, after: Callable | None = None) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler loading each micro-batch's delivery batches."""
+    """foreachBatch handler loading each micro-batch's delivery batches.
+
+    ``after(facts, epoch_id)`` then receives the committed facts of this
+    micro-batch's delivery batches.  They are read from the warehouse rather
+    than taken from this attempt's load, so a replayed epoch (whose batches a
+    previous attempt already committed, and which this attempt skips) sees the
+    same facts.  A delivery batch is the unit of loading: its rows are
+    expected within one micro-batch (one file or folder per delivery).
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        result = jobs.load_batch(wh, staged=stage_transactions(batch), drain=False)
+        staged = stage_transactions(batch)
+        jobs.load_batch(wh, staged=staged, drain=False)
         if after is not None:
-            after(result, epoch_id)
+            ids = bounded_broadcast(staged.select("batch_id").distinct(), 1_000_000)
+            after(wh.facts().join(ids, "batch_id", "left_semi"), epoch_id)
 
     return handle
 
@@ -93,12 +103,12 @@ def stream_subscriber_spend(stream: DataFrame, wh: Warehouse, checkpoint: str, p
     """Load the stream and keep per-subscriber monthly bills current after each micro-batch.
 
     Each micro-batch adds one partial table at (user, month, service) grain,
-    computed from the facts it committed; the bill merges partials (sums of
+    computed from the facts of its batches; the bill merges partials (sums of
     spend and counts, and the distinct services as distinct grain rows).
     """
 
-    def after(result, epoch_id: int) -> None:
-        part = result.evaluation.facts.groupBy("user_id", "mo_key", "service_id").agg(
+    def after(facts: DataFrame, epoch_id: int) -> None:
+        part = facts.groupBy("user_id", "mo_key", "service_id").agg(
             F.sum("amount").alias("spend"), F.count("*").alias("transactions")
         )
         part.write.mode("overwrite").parquet(f"{partials}/epoch={epoch_id}")
@@ -127,8 +137,7 @@ def subscriber_spend_from_partials(spark: SparkSession, partials: str) -> DataFr
 def stream_daily_summary(stream: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
     """Load the stream and rebuild, after each micro-batch, the summary days it touched."""
 
-    def after(result, epoch_id: int) -> None:
-        new_facts = result.evaluation.facts
+    def after(new_facts: DataFrame, epoch_id: int) -> None:
         if not new_facts.isEmpty():
             jobs.refresh_days(wh, new_facts)
 
