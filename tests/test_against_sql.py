@@ -44,6 +44,9 @@ def test_smallest_scale(spark, name):
         "near_miss_keys",
         "assign_surrogate_keys",
         "summary_link_check",
+        "stream_load",
+        "stream_reject_monitor",
+        "failed_batch_report",
     ],
 )
 def test_odd_rows(spark, name):
