@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 
 def col_or_name(c: Column | str) -> Column:
+    """A Column for a column name, or the Column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -167,6 +167,7 @@ def _resolve_chains(edges: DataFrame, keep) -> DataFrame:
 
 
 def completed_batches(outcome: DataFrame) -> DataFrame:
+    """Ids of the batches whose load completed."""
     return outcome.where(F.col("status") == COMPLETED).select("batch_id")
 
 

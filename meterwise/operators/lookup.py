@@ -84,6 +84,7 @@ def subscriber_profile(dims: Dimensions) -> DataFrame:
 
 
 def service_profile(services: DataFrame) -> DataFrame:
+    """Services keyed for the lookup join."""
     return services.select(
         F.col("id").alias("svc_id"), "service_name", "category", "price"
     )
@@ -136,6 +137,7 @@ def with_time_keys(df: DataFrame, ts: str = "transaction_datetime") -> DataFrame
 
 
 def derive_time_keys(staged: DataFrame) -> DataFrame:
+    """Date, time-of-day text and month key of each staged row."""
     return with_time_keys(staged).select(
         "transaction_id",
         "batch_id",
@@ -225,6 +227,7 @@ def rejects_from_classified(classified: DataFrame) -> DataFrame:
 
 
 def reject_transactions(staged: DataFrame, dims: Dimensions) -> DataFrame:
+    """Every distinct staged row failing a lookup, with reason, message and error id."""
     return rejects_from_classified(classify(staged, dims))
 
 

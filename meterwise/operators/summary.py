@@ -47,6 +47,7 @@ def filter_date_range(facts: DataFrame, start: str | dt.date, end: str | dt.date
 
 
 def attribute_sides(dims: Dimensions) -> tuple[DataFrame, DataFrame]:
+    """Subscribers' current plan and trimmed city, and services' name and category."""
     subs = dims.subscribers.select(
         F.col("id").alias("sub_id"),
         "account_type",

@@ -37,6 +37,7 @@ Clock = Callable[[], dt.datetime]
 
 
 def system_clock() -> dt.datetime:
+    """The current UTC time without a zone, the default clock of every job."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -187,6 +188,7 @@ def load_dimensions(wh: Warehouse, dims: Dimensions) -> DataFrame:
 
 
 def write_calendar(wh: Warehouse, start: dt.date | None = None, end: dt.date | None = None) -> None:
+    """Write the calendar dimension (2024-2025 unless other bounds are given)."""
     kwargs = {k: v for k, v in {"start": start, "end": end}.items() if v is not None}
     calendar_dimension(wh.spark, **kwargs).coalesce(1).write.mode("overwrite").parquet(
         wh.path("calendar")
@@ -206,6 +208,8 @@ def stage(wh: Warehouse, raw: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadResult:
+    """Outcome of a load run and the evaluation it wrote."""
+
     outcome: DataFrame
     evaluation: LoadEvaluation
 

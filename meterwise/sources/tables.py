@@ -16,6 +16,7 @@ from meterwise import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of raw table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -35,6 +36,7 @@ class Dimensions:
 
 
 def read_dimensions(spark: SparkSession, folder: str) -> Dimensions:
+    """The four dimension tables of ``folder`` with declared schemas."""
     return Dimensions(
         cities=read_table(spark, folder, "cities"),
         plans=read_table(spark, folder, "plans"),

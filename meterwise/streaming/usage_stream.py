@@ -118,6 +118,7 @@ def stream_subscriber_spend(stream: DataFrame, wh: Warehouse, checkpoint: str, p
 
 
 def subscriber_spend_from_partials(spark: SparkSession, partials: str) -> DataFrame:
+    """Merge per-epoch partial bills into one row per subscriber and month."""
     if not path_exists(spark, partials):
         return spark.createDataFrame(
             [], "user_id bigint, mo_key int, spend decimal(20,2), transactions bigint, services bigint"
