@@ -9,6 +9,7 @@ long text as in a short one.
 from __future__ import annotations
 
 import re
+from array import array
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -89,9 +90,12 @@ def fit(
         window_of.append((n_windows + np.arange(len(words)) // WINDOW).astype(np.int32))
         n_windows += -(-len(words) // WINDOW)
     token, window = np.concatenate(tokens), np.concatenate(window_of)
-    buckets = [subwords(word) for word in index]
-    size = np.array([len(b) for b in buckets])
-    bucket, first = np.concatenate(buckets).astype(np.int32), np.concatenate([[0], np.cumsum(size)[:-1]])
+    buckets, ends = array("i"), []
+    for word in index:
+        buckets.extend(subwords(word))
+        ends.append(len(buckets))
+    bucket, size = np.frombuffer(buckets, dtype=np.int32), np.diff([0, *ends])
+    first = np.array(ends) - size
     text_of = np.repeat(np.arange(len(label)), np.diff([*text_starts, n_windows]))
     pairs = np.unique(text_of[window].astype(np.int64) * len(size) + token)
     texts_with_word = np.bincount(pairs % len(size), minlength=len(size))
@@ -101,11 +105,13 @@ def fit(
 
     rng = np.random.default_rng(0)
     share = float(weight @ label)
-    values = [rng.normal(0, 0.1, (BUCKETS, dim)) * known[:, None], rng.normal(0, 0.5, (dim, 2)), np.array([0.0, np.log(share / (1 - share))])]
+    # Fixed at the labels' shares, so that words never seen speak for neither side.
+    bias = float(np.log(share / (1 - share)))
+    values = [rng.normal(0, 0.1, (BUCKETS, dim)) * known[:, None], rng.normal(0, 0.5, (dim, 2))]
     moments = [np.zeros_like(v) for v in values]
     first_top = np.zeros(len(label), dtype=np.int64)
     for step in range(1, steps + 1):
-        embedding, softmax, bias = values
+        embedding, softmax = values
         direction = softmax[:, 1] - softmax[:, 0]
         of_word = np.add.reduceat((embedding @ direction)[bucket], first)
         logit = np.bincount(window, weights=of_word[token], minlength=n_windows) / length
@@ -113,7 +119,7 @@ def fit(
         chosen = np.zeros(n_windows)
         at = np.flatnonzero(logit == top[text_of])[::-1]
         first_top[text_of[at]] = at
-        error = weight * (1 / (1 + np.exp(-np.clip(top + bias[1] - bias[0], -30, 30))) - label)
+        error = weight * (1 / (1 + np.exp(-np.clip(top + bias, -30, 30))) - label)
         chosen[first_top] = error
         by_word = np.bincount(token, weights=(chosen / length)[window], minlength=len(size))
         by_bucket = np.bincount(bucket, weights=np.repeat(by_word, size), minlength=BUCKETS) * known
@@ -121,14 +127,13 @@ def fit(
         slopes = [
             np.outer(by_bucket, direction),
             np.stack([-toward, toward], axis=1),
-            np.array([-error.sum(), error.sum()]),
         ]
         for value, slope, mean in zip(values, slopes, moments, strict=True):
             mean *= 0.8
             mean += slope
             value -= rate * (1 - (step - 1) / steps) * mean / (np.abs(mean).max() + 1e-12)
-    embedding, softmax, bias = values
-    return SubwordModel(embedding @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
+    embedding, softmax = values
+    return SubwordModel(embedding @ (softmax[:, 1] - softmax[:, 0]), bias)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -155,7 +160,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int, longest: int)
     return sample.assign(weight=[total[kind] / found[kind] for kind in sample.toxic])
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = 3000, longest: int = 20_000) -> SubwordModel:
+def train(docs: DataFrame, labels: DataFrame, rows: int = 3000, longest: int = 15_000) -> SubwordModel:
     """A model fitted on a bounded sample of the labelled documents outside the held-out fifth."""
     return fit(training_sample(docs, labels, rows, longest))
 
