@@ -9,10 +9,10 @@ single task ever sorts a whole month.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from meterwise.operators.joins import MEDIUM_DIMENSION_ROWS, bounded_broadcast
 from meterwise.sources.tables import Dimensions
 
 MONEY20 = "decimal(20,2)"
@@ -69,11 +69,7 @@ def approx_distinct_subscribers(facts: DataFrame, dims: Dimensions, rsd: float =
     than every fact; distinct counts then use HyperLogLog++ sketches merged
     across tasks, so the final shuffle carries one sketch per group and task.
     """
-    plans = bounded_broadcast(
-        dims.subscribers.select(F.col("id").alias("sub_id"), "account_type"),
-        MEDIUM_DIMENSION_ROWS,
-        rows_of=dims.subscribers,
-    )
+    plans = dims.subscribers.select(F.col("id").alias("sub_id"), "account_type")
     active = facts.groupBy("mo_key", "user_id").agg(F.count("*").alias("n"))
     return (
         active.join(plans, F.col("user_id") == F.col("sub_id"), "left")
@@ -87,9 +83,7 @@ def approx_distinct_subscribers(facts: DataFrame, dims: Dimensions, rsd: float =
 
 def amount_quantiles(facts: DataFrame, dims: Dimensions, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of amounts per month and service name."""
-    names = bounded_broadcast(
-        dims.services.select(F.col("id").alias("svc_id"), "service_name"), rows_of=dims.services
-    )
+    names = dims.services.select(F.col("id").alias("svc_id"), "service_name")
     rows = facts.where(F.col("amount").isNotNull()).join(
         names, F.col("service_id") == F.col("svc_id")
     )
@@ -137,52 +131,53 @@ def usage_anomaly_flags(
         F.avg("day_usage").over(past).alias("baseline_mean"),
         F.stddev_samp("day_usage").over(past).alias("baseline_std"),
     )
-    z = (F.col("day_usage") - F.col("baseline_mean")) / F.col("baseline_std")
+    # A subscriber with constant usage has no spread; a hundredth of the mean stands in for it.
+    spread = F.greatest("baseline_std", F.abs("baseline_mean") / 100, F.lit(0.01))
+    z = (F.col("day_usage") - F.col("baseline_mean")) / spread
     return (
-        scored.where(
-            (F.col("history_days") >= min_history) & (F.col("baseline_std") > 0)
-        )
+        scored.where(F.col("history_days") >= min_history)
         .withColumn("z_score", z)
         .where(F.abs(F.col("z_score")) > threshold)
         .withColumn("direction", F.when(F.col("z_score") > 0, "high").otherwise("low"))
     )
 
 
-def spend_forecast(summary: DataFrame, min_months: int = 3) -> DataFrame:
-    """Next month's spend per plan and city from a least-squares trend of monthly spend.
+def spend_forecast(summary: DataFrame, target: dt.date, min_months: int = 3) -> DataFrame:
+    """Spend per plan and city forecast for the month of ``target``, the first one not complete.
 
-    Monthly spend per (account_type, city_code) is fitted against a month
-    index with Spark's regression aggregates; the forecast is the trend value
-    one month after the last month of history (never below zero).  Groups with
-    fewer than ``min_months`` months fall back to their mean.
+    A least-squares line is fitted to each group's monthly spend from its first
+    month to the last complete one; months without spend count as zero and later
+    ones are left out.  The forecast is the line's value at the target month,
+    never below zero; groups with fewer than ``min_months`` months get their mean.
     """
-    monthly = summary.groupBy("account_type", "city_code", "mo_key").agg(
-        F.sum("total_spent").cast("double").alias("spend")
-    )
-    idx = (F.floor(F.col("mo_key") / 100) * 12 + F.col("mo_key") % 100).cast("double")
-    monthly = monthly.withColumn("m", idx)
-    fit = monthly.groupBy("account_type", "city_code").agg(
-        F.count("spend").alias("months_used"),
-        F.max("m").alias("last_m"),
+    target_m = target.year * 12 + target.month
+    month = (F.floor(F.col("mo_key") / 100) * 12 + F.col("mo_key") % 100).cast("int")
+    monthly = (
+        summary.withColumn("m", month)
+        .where(F.col("m") < target_m)
+        .groupBy("account_type", "city_code", "mo_key", "m")
+        .agg(F.sum("total_spent").cast("double").alias("spend"))
+    )
+    groups = monthly.groupBy("account_type", "city_code").agg(
+        F.min("m").alias("first_m"),
         F.max("mo_key").alias("last_mo_key"),
-        F.avg("spend").alias("mean_spend"),
         F.max_by("spend", "m").alias("last_spend"),
-        F.regr_slope(F.col("spend"), F.col("m")).alias("slope"),
-        F.regr_intercept(F.col("spend"), F.col("m")).alias("intercept"),
-    )
-    next_m = F.col("last_m") + 1
-    trend = F.col("intercept") + F.col("slope") * next_m
-    forecast = F.when(
-        (F.col("months_used") >= min_months) & F.col("slope").isNotNull(), F.greatest(trend, F.lit(0.0))
-    ).otherwise(F.col("mean_spend"))
-    next_key = (F.floor((next_m - 1) / 12) * 100 + (F.pmod(next_m - 1, F.lit(12.0)) + 1)).cast("int")
-    return fit.select(
+        F.sum("spend").alias("y"),
+        F.sum(F.col("spend") * F.col("m")).alias("my"),
+    )
+    # Sums over the months 0 to n - 1 of the group's history, empty ones included.
+    n = (F.lit(target_m) - F.col("first_m")).cast("double")
+    x, xx, xy = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6, F.col("my") - F.col("first_m") * F.col("y")
+    slope = F.when(n > 1, (n * xy - x * F.col("y")) / F.nullif(n * xx - x * x, F.lit(0.0)))
+    mean = F.col("y") / n
+    forecast = F.when(n >= min_months, F.greatest(mean + slope * (n + 1) / 2, F.lit(0.0))).otherwise(mean)
+    return groups.select(
         "account_type",
         "city_code",
-        next_key.alias("forecast_mo_key"),
+        F.lit(target.year * 100 + target.month).alias("forecast_mo_key"),
         F.round(forecast, 2).alias("forecast_spend"),
-        "months_used",
+        n.cast("bigint").alias("months_used"),
         "last_mo_key",
         F.round("last_spend", 2).alias("last_spend"),
-        F.round("slope", 2).alias("monthly_trend"),
+        F.round(slope, 2).alias("monthly_trend"),
     )

@@ -79,13 +79,14 @@ def closing_message(job_name: Column, status: Column, processed: Column, errors:
     )
 
 
-def run_log_messages(runs: DataFrame) -> DataFrame:
-    """Closing message of every run not marked exactly 'Running'."""
+def run_log_messages(runs: DataFrame, *carried: str) -> DataFrame:
+    """Closing message of every run not marked exactly 'Running', with the columns ``carried``."""
     return runs.where(~F.col("status").eqNullSafe(F.lit(RUNNING))).select(
         "job_id",
         closing_message(
             F.col("job_name"), F.col("status"), F.col("records_processed"), F.col("errors_logged")
         ).alias("message"),
+        *carried,
     )
 
 

@@ -52,7 +52,6 @@ def spread_ranked_id(df: DataFrame, day: Column, partition: list[str], order: li
     group.  The result equals ``row_number`` over the group.
     """
     from meterwise.config import ScratchSpace
-    from meterwise.operators.joins import bounded_broadcast
 
     group = [*partition, "_id_day"]
     keys = [F.col(c).asc_nulls_last() for c in group + order]
@@ -75,7 +74,7 @@ def spread_ranked_id(df: DataFrame, day: Column, partition: list[str], order: li
     slices = slices.withColumn("_offset", F.sum("_n").over(earlier) - F.col("_n")).drop("_n")
     rank = F.col("_pos") - F.col("_first") + F.col("_offset") + 1
     return (
-        ranged.join(bounded_broadcast(slices, 1_000_000), ["_part", *group])
+        ranged.join(slices, ["_part", *group])
         .withColumn(name, F.col("_id_day") * F.lit(ID_SCALE) + rank)
         .drop("_part", "_pos", "_first", "_offset", "_id_day")
     )

@@ -20,7 +20,6 @@ from meterwise.functions.columns import (
     rtrim_blanks,
     time_text,
 )
-from meterwise.operators.joins import MEDIUM_DIMENSION_ROWS, bounded_broadcast
 from meterwise.sources.tables import Dimensions
 
 STAGED_COLUMNS = schemas.USAGE_STAGED.fieldNames()
@@ -96,8 +95,8 @@ def lookup_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
     ``staged`` should already hold distinct rows.  Attributes are NULL where a
     lookup finds nothing; ``reason`` is NULL when all four succeed.
     """
-    subs = bounded_broadcast(subscriber_profile(dims), MEDIUM_DIMENSION_ROWS, dims.subscribers)
-    svcs = bounded_broadcast(service_profile(dims.services), rows_of=dims.services)
+    subs = subscriber_profile(dims)
+    svcs = service_profile(dims.services)
     joined = staged.join(subs, staged.user_id == subs.sub_id, "left").join(
         svcs, staged.service_id == svcs.svc_id, "left"
     )

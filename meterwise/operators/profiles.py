@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import month_key, rtrim_blanks
-from meterwise.operators.joins import MEDIUM_DIMENSION_ROWS, bounded_broadcast
 
 
 def duplicate_transactions(raw: DataFrame) -> DataFrame:
@@ -146,11 +145,7 @@ def heavy_subscribers(staged: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def usage_outside_subscription(valid: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Valid usage dated before its subscription starts or after it ends (inclusive days)."""
-    periods = bounded_broadcast(
-        subscribers.select(F.col("id").alias("sub_id"), "start_date", "end_date"),
-        MEDIUM_DIMENSION_ROWS,
-        rows_of=subscribers,
-    )
+    periods = subscribers.select(F.col("id").alias("sub_id"), "start_date", "end_date")
     day = F.to_date("transaction_datetime")
     rows = valid.where(F.col("transaction_datetime").isNotNull()).join(
         periods, F.col("user_id") == F.col("sub_id")

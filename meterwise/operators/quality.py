@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from meterwise import schemas
 from meterwise.functions.columns import month_key, rtrim_blanks
-from meterwise.operators.joins import bounded_broadcast
 
 # Columns each table requires, in report order.
 REQUIRED_COLUMNS = [
@@ -87,7 +86,7 @@ def orphans(child: DataFrame, child_col, parent: DataFrame, parent_col, relation
         .groupBy("value")
         .agg(F.count("*").alias("child_rows"))
     )
-    keys = bounded_broadcast(parent.select(parent_col.alias("value")).where(F.col("value").isNotNull()).distinct(), 1_000_000)
+    keys = parent.select(parent_col.alias("value")).where(F.col("value").isNotNull()).distinct()
     return values.join(keys, "value", "left_anti").select(
         F.lit(relation).alias("relation"),
         F.col("value").cast("string").alias("orphan_value"),

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from meterwise import schemas
 from meterwise.functions.columns import day_text, month_key, round_ratio, rtrim_blanks
-from meterwise.operators.joins import MEDIUM_DIMENSION_ROWS, bounded_broadcast
 from meterwise.operators.keys import assign_report_ids
 from meterwise.sources.tables import Dimensions
 
@@ -68,8 +67,8 @@ def summarize(facts: DataFrame, dims: Dimensions, extra: list[str] | None = None
         F.sum("amount").alias("part_spent"), F.count("*").alias("part_rows")
     )
     subs, svcs = attribute_sides(dims)
-    subs = bounded_broadcast(subs, MEDIUM_DIMENSION_ROWS, dims.subscribers)
-    svcs = bounded_broadcast(svcs, rows_of=dims.services)
+    subs = subs
+    svcs = svcs
     joined = partial.join(subs, partial.user_id == subs.sub_id).join(
         svcs, partial.service_id == svcs.svc_id
     )
@@ -113,8 +112,8 @@ def daily_summary_by_currency(
 def fact_grain(facts: DataFrame, dims: Dimensions) -> DataFrame:
     """Each fact with day_key and its current grain attributes (for linking)."""
     subs, svcs = attribute_sides(dims)
-    subs = bounded_broadcast(subs, MEDIUM_DIMENSION_ROWS, dims.subscribers)
-    svcs = bounded_broadcast(svcs, rows_of=dims.services)
+    subs = subs
+    svcs = svcs
     return (
         facts.join(subs, facts.user_id == subs.sub_id, "left")
         .join(svcs, facts.service_id == svcs.svc_id, "left")
@@ -131,14 +130,11 @@ def link_facts_to_summary(facts: DataFrame, summary: DataFrame, dims: Dimensions
     shuffles (or broadcasts) like any other.
     """
     graded = fact_grain(facts, dims)
-    s = bounded_broadcast(
-        summary.select(
+    s = summary.select(
             F.col("day_key").alias("s_day"),
             *[F.col(c).alias(f"s_{c}") for c in GRAIN],
             "report_id",
-        ),
-        SUMMARY_BROADCAST_ROWS,
-    )
+        )
     cond = graded.day_key == s.s_day
     for c in GRAIN:
         cond = cond & graded[c].eqNullSafe(s[f"s_{c}"])
@@ -157,15 +153,12 @@ def link_candidates(facts: DataFrame, summary: DataFrame, dims: Dimensions) -> D
     graded = fact_grain(facts, dims).where(
         F.col("account_type").isNotNull() & F.col("service_name").isNotNull()
     )
-    s = bounded_broadcast(
-        summary.select(
+    s = summary.select(
             F.col("day_key").alias("s_day"),
             F.col("account_type").alias("s_plan"),
             F.col("service_name").alias("s_service"),
             "report_id",
-        ),
-        SUMMARY_BROADCAST_ROWS,
-    )
+        )
     return graded.join(
         s,
         (graded.day_key == s.s_day)

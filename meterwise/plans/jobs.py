@@ -24,7 +24,6 @@ from meterwise.config import ScratchSpace, delete_path, list_dir
 from meterwise.functions.columns import month_key, rtrim_blanks
 from meterwise.operators import audit
 from meterwise.operators.batches import COMPLETED, FAILED
-from meterwise.operators.joins import bounded_broadcast
 from meterwise.operators.quality import dimension_checks
 from meterwise.operators.keys import assign_report_ids
 from meterwise.operators.summary import GRAIN, SUMMARY_COLUMNS, daily_summary, summarize
@@ -54,10 +53,6 @@ def _job_id(name: str, token: str, extra: F.Column | None = None) -> F.Column:
     return F.abs(F.xxhash64(*parts) % F.lit(2**62))
 
 
-class JobAlreadyRunning(RuntimeError):
-    """A run of the same job is still open in the ledger."""
-
-
 def append_runs(wh: Warehouse, runs: DataFrame, event: str = "finish") -> None:
     """Append run events to the ledger, and closing messages for finished runs.
 
@@ -68,7 +63,7 @@ def append_runs(wh: Warehouse, runs: DataFrame, event: str = "finish") -> None:
     runs.withColumn("event", F.lit(event)).write.mode("append").parquet(wh.path("ledger", "runs"))
     if event != "finish":
         return
-    logs = audit.run_log_messages(runs).join(runs.select("job_id", "end_time"), "job_id").select(
+    logs = audit.run_log_messages(runs, "end_time").select(
         F.col("job_id").alias("log_id"),
         "job_id",
         F.coalesce("end_time", F.localtimestamp().cast("timestamp_ntz")).alias("log_timestamp"),
@@ -77,36 +72,6 @@ def append_runs(wh: Warehouse, runs: DataFrame, event: str = "finish") -> None:
     logs.write.mode("append").parquet(wh.path("ledger", "run_logs"))
 
 
-def guard(wh: Warehouse, job_name: str) -> None:
-    """Refuse to start ``job_name`` while one of its runs is still open."""
-    if not wh.exists("ledger", "runs"):
-        return
-    open_ids = [
-        r["job_id"]
-        for r in audit.open_runs(wh.runs(), system_clock())
-        .where(F.col("job_name") == job_name)
-        .select("job_id")
-        .limit(20)
-        .collect()
-    ]
-    if open_ids:
-        raise JobAlreadyRunning(
-            f"{job_name} has open runs {open_ids}; finish them with abandon_runs() first"
-        )
-
-
-def abandon_runs(wh: Warehouse, job_ids: list[int], clock: Clock = None) -> None:
-    """Close open runs (left by a process that died) as Failed."""
-    clock = clock or system_clock
-    open_runs = wh.runs().where(F.col("job_id").isin(job_ids) & (F.col("status") == audit.RUNNING))
-    closed = ScratchSpace(wh.spark, "abandon")(
-        open_runs.withColumn("end_time", F.lit(clock()).cast("timestamp_ntz")).withColumn(
-            "status", F.lit(FAILED)
-        )
-    )
-    append_runs(wh, closed)
-
-
 def _run_row(wh: Warehouse, name: str, start: dt.datetime) -> DataFrame:
     token = uuid.uuid4().hex
     row = wh.spark.range(1).select(
@@ -231,7 +196,6 @@ def load_batch(
     removed afterwards.
     """
     spark = wh.spark
-    guard(wh, audit.LOAD_JOB)
     start = clock()
     own_staging = staged is None
     if own_staging:
@@ -242,7 +206,7 @@ def load_batch(
     else:
         staged = staged.distinct()
     if not own_staging and wh.exists("ledger", "batch_runs"):
-        done = bounded_broadcast(wh.committed_batches().select("batch_id").distinct(), 1_000_000)
+        done = wh.committed_batches().select("batch_id").distinct()
         staged = staged.join(done, "batch_id", "left_anti")
     months = staged.select(month_key("transaction_datetime").alias("mo_key")).where(
         "mo_key is not null"
@@ -291,9 +255,9 @@ def load_batch(
         "batch_id",
         "loaded_at",
     )
-    append_runs(wh, runs)
-    # The batch_runs append commits the rows written above.
+    # The batch_runs append commits the rows written above; a run closes only after it.
     runs.select(*BATCH_RUNS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "batch_runs"))
+    append_runs(wh, runs)
     if drain and own_staging:
         drain_staging(wh)
     return LoadResult(outcome=ev.outcome, evaluation=ev)
@@ -303,10 +267,10 @@ def _write_load(wh: Warehouse, ev: LoadEvaluation, load_id: F.Column) -> None:
     """Append facts and rejects tagged with their load id; check the written counts."""
     written = {}
     for name, rows in [("facts", ev.facts), ("rejects", ev.rejects)]:
-        # The row count is observed on the write itself, not by a second pass
-        # (above the range exchange, whose sampling pass would count twice).
+        # The row count is observed on the write itself, not by a second pass.
+        # Rebalancing gives a large month several tasks, whoever its rows belong to.
         seen = Observation(f"{name}_written")
-        rows.withColumn("load_id", load_id).repartitionByRange("mo_key", "user_id").observe(
+        rows.withColumn("load_id", load_id).hint("rebalance", "mo_key").observe(
             seen, F.count(F.lit(1)).alias("rows")
         ).write.mode("append").partitionBy("mo_key").parquet(wh.path(name))
         written[name] = seen.get["rows"]
@@ -361,9 +325,9 @@ def replace_days(wh: Warehouse, fresh: DataFrame, in_scope: F.Column, months: li
     kept = wh.summary().where(F.col("mo_key").isin(months) & ~in_scope)
     merged = scratch(kept.unionByName(fresh.select(*SUMMARY_COLUMNS)), "merged")
     present = {r["mo_key"] for r in merged.select("mo_key").distinct().toLocalIterator()}
-    merged.repartition("mo_key").write.mode("overwrite").partitionBy("mo_key").parquet(
-        wh.path("summary")
-    )
+    merged.hint("rebalance", "mo_key").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("mo_key").parquet(wh.path("summary"))
     for mo in months:
         if mo not in present:
             delete_path(spark, wh.path("summary", f"mo_key={mo}"))
@@ -386,7 +350,6 @@ def refresh_summary(
     the ledger, and the range in ``ledger/refresh_ranges``.
     """
     start, end = _as_date(start), _as_date(end)
-    guard(wh, audit.SUMMARY_JOB)
     run = _open_run(wh, audit.SUMMARY_JOB, clock())
     lo, hi = start.strftime("%Y%m%d"), end.strftime("%Y%m%d")
     try:
@@ -432,9 +395,9 @@ def refresh_late_days(
         "batch_id"
     )
     facts = wh.facts()
-    touched = facts.join(bounded_broadcast(new_batches), "batch_id", "left_semi")
+    touched = facts.join(new_batches, "batch_id", "left_semi")
     return refresh_days(
-        wh, touched, facts.join(bounded_broadcast(eligible), "batch_id", "left_semi"), clock
+        wh, touched, facts.join(eligible, "batch_id", "left_semi"), clock
     )
 
 
@@ -451,21 +414,20 @@ def refresh_days(
     are returned.  Only the months holding those days are rewritten.
     """
     spark = wh.spark
-    guard(wh, audit.SUMMARY_JOB)
     run = _open_run(wh, audit.SUMMARY_JOB, clock())
-    facts = wh.facts() if facts is None else facts
-    days = ScratchSpace(spark, "touched-days")(
-        touched.select("transaction_date", "mo_key").distinct(), "touched"
-    )
-    pairs = [(r["transaction_date"], r["mo_key"]) for r in days.toLocalIterator()]
-    months = sorted({mo for _, mo in pairs})
-    day_keys = sorted({d.strftime("%Y%m%d") for d, _ in pairs})
-    scope = bounded_broadcast(days.select("transaction_date"), 1_000_000)
-    recompute = facts.where(F.col("mo_key").isin(months)).join(scope, "transaction_date", "left_semi")
-    fresh = ScratchSpace(spark, "days-fresh")(
-        assign_report_ids(summarize(recompute, wh.dimensions()), GRAIN).select(*SUMMARY_COLUMNS)
-    )
     try:
+        facts = wh.facts() if facts is None else facts
+        days = ScratchSpace(spark, "touched-days")(
+            touched.select("transaction_date", "mo_key").distinct(), "touched"
+        )
+        pairs = [(r["transaction_date"], r["mo_key"]) for r in days.toLocalIterator()]
+        months = sorted({mo for _, mo in pairs})
+        day_keys = sorted({d.strftime("%Y%m%d") for d, _ in pairs})
+        scope = days.select("transaction_date")
+        recompute = facts.where(F.col("mo_key").isin(months)).join(scope, "transaction_date", "left_semi")
+        fresh = ScratchSpace(spark, "days-fresh")(
+            assign_report_ids(summarize(recompute, wh.dimensions()), GRAIN).select(*SUMMARY_COLUMNS)
+        )
         replace_days(wh, fresh, F.col("day_key").isin(day_keys), months)
     except Exception:
         _close_run(wh, run, clock(), FAILED, None, None)
@@ -484,16 +446,18 @@ def backfill_summary(
 ) -> DataFrame:
     """Refresh the summary one calendar month at a time, resuming after a stop.
 
-    Months whose exact sub-range is already recorded as a completed refresh
-    are skipped, so a restart continues from the first month not done.
+    Months whose exact sub-range was refreshed after the latest load are
+    skipped, so a restart continues from the first month not done and facts
+    loaded since are never left out.
     """
     start, end = _as_date(start), _as_date(end)
     done = set()
     if wh.exists("ledger", "refresh_ranges"):
-        done = {
-            (r["range_start"], r["range_end"])
-            for r in wh.refresh_ranges().where(F.col("status") == COMPLETED).toLocalIterator()
-        }
+        loads = wh.runs().where((F.col("job_name") == audit.LOAD_JOB) & (F.col("status") == COMPLETED))
+        last_load = loads.agg(F.max("end_time")).first()[0] or dt.datetime.min
+        refreshes = wh.refresh_ranges().where(F.col("status") == COMPLETED)
+        fresh = refreshes.join(wh.runs().where(F.col("start_time") >= F.lit(last_load)).select("job_id"), "job_id")
+        done = {(r["range_start"], r["range_end"]) for r in fresh.toLocalIterator()}
     for lo, hi in month_slices(start, end):
         if (lo, hi) not in done:
             refresh_summary(wh, lo, hi, clock)
@@ -530,17 +494,14 @@ def build_warehouse(
 
     Returns one row of control totals.
     """
-    from meterwise.operators.summary import link_facts_to_summary
-
     load_dimensions(wh, dims)
     write_calendar(wh)
-    staged = stage(wh, raw_usage)
-    staged_rows = staged.count()
+    stage(wh, raw_usage)
+    staged_rows = wh.spark.read.parquet(wh.path("staging", f"delivery={wh.staged_deliveries[-1]}")).count()
     result = load_batch(wh, clock=clock)
     refresh_summary(wh, summary_range[0], summary_range[1], clock)
-    facts = wh.facts()
+    links = wh.linked_facts()
     summary = wh.summary()
-    links = link_facts_to_summary(facts, summary, wh.dimensions())
     spark = wh.spark
     totals = summary.agg(
         F.count("*").alias("summary_rows"),
@@ -548,7 +509,7 @@ def build_warehouse(
     ).first()
     row = {
         "staged_rows": staged_rows,
-        "facts": facts.count(),
+        "facts": links.count(),
         "rejects": wh.rejects().count(),
         "failed_batches": result.outcome.where(F.col("status") == FAILED).count(),
         "summary_rows": totals["summary_rows"],

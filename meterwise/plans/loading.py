@@ -14,13 +14,11 @@ from pyspark.sql import DataFrame
 
 from meterwise.config import ScratchSpace
 from meterwise.operators.batches import batch_outcomes, completed_batches
-from meterwise.operators.joins import bounded_broadcast
 from meterwise.operators.lookup import classify, facts_from_classified, rejects_from_classified
 from meterwise.sources.tables import Dimensions
 
 # A completed-batch list is one row per delivery batch (one per day); it is
 # broadcast only below this bound.
-MAX_BROADCAST_BATCHES = 1_000_000
 
 
 @dataclass
@@ -56,7 +54,7 @@ def evaluate_load(
     scratch = ScratchSpace(staged.sparkSession, "load")
     classified = scratch(classify(staged, dims, discount_divisor), "classified")
     outcome = batch_outcomes(classified, prior_keys, scratch)
-    done = bounded_broadcast(completed_batches(outcome), MAX_BROADCAST_BATCHES)
+    done = completed_batches(outcome)
     kept = classified.join(done, "batch_id", "left_semi")
     return LoadEvaluation(
         classified=classified,

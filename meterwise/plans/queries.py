@@ -380,17 +380,18 @@ def amount_quantiles(spark, folder):
 def usage_anomaly_flags(spark, folder):
     """Subscriber-days whose usage departs strongly from the subscriber's recent days."""
     dims, staged = _setup(spark, folder)
-    return analytics.usage_anomaly_flags(
-        lookup.valid_transactions(lookup.lookup_dimensions(staged, dims))
-    )
+    completed = evaluate_load(staged, dims).outcome.where("status = 'Completed'").select("batch_id")
+    valid = lookup.valid_transactions(lookup.lookup_dimensions(staged, dims))
+    return analytics.usage_anomaly_flags(valid.join(completed, "batch_id", "left_semi"))
 
 
 def spend_forecast(spark, folder):
-    """Forecast from the daily summary over every date the facts cover."""
+    """Forecast, from complete months, of the month in which the feed's last batch arrived."""
     dims, staged = _setup(spark, folder)
     facts = evaluate_load(staged, dims).facts
     grouped = summary.summarize(facts, dims)
-    return analytics.spend_forecast(grouped)
+    last_arrival = staged.agg(F.max("loaded_at")).first()[0] or dt.date.today()
+    return analytics.spend_forecast(grouped, last_arrival)
 
 
 # ---------------------------------------------------------------- quality and profiles
@@ -484,9 +485,9 @@ def open_runs(spark, folder):
 def run_log_messages(spark, folder):
     """Closing messages, appended to a log table and read back."""
     t = _raw_tables(spark, folder, ["job_control"])
-    path = new_run_folder(spark, "run-logs")
-    audit.run_log_messages(t["job_control"]).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    wh = Warehouse(spark, new_run_folder(spark, "run-logs"))
+    jobs.append_runs(wh, t["job_control"])
+    return wh.run_logs().select("job_id", "message")
 
 
 def apply_retention(spark, folder):

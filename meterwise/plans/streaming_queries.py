@@ -13,7 +13,8 @@ from meterwise.sources.tables import read_dimensions
 from meterwise.sources.warehouse import Warehouse
 from meterwise.streaming import usage_stream as us
 
-USAGE_FILE = "usage_staged.parquet"
+#: Matches the table as one file and as a folder of part files.
+USAGE_FILES = "usage_staged.parquet*"
 
 
 def _warehouse(spark, folder):
@@ -24,7 +25,7 @@ def _warehouse(spark, folder):
 
 
 def _stream(spark, folder):
-    return us.usage_stream(spark, folder, USAGE_FILE, files_per_trigger=1)
+    return us.usage_stream(spark, f"{folder}/{USAGE_FILES}", files_per_trigger=16)
 
 
 def stream_load(spark, folder):
@@ -34,15 +35,13 @@ def stream_load(spark, folder):
 
 
 def stream_subscriber_spend(spark, folder):
-    """Subscriber monthly bills kept current while the usage file streams in."""
+    """Subscriber monthly bills after the usage files have streamed in."""
     wh = _warehouse(spark, folder)
-    return us.stream_subscriber_spend(
-        _stream(spark, folder), wh, wh.path("checkpoints", "spend"), wh.path("bills_partials")
-    )
+    return us.stream_subscriber_spend(_stream(spark, folder), wh, wh.path("checkpoints", "spend"))
 
 
 def stream_daily_summary(spark, folder):
-    """The daily summary over every date, rebuilt per micro-batch for the days it touched."""
+    """The daily summary over every date, rebuilt for the days the stream touched."""
     wh = _warehouse(spark, folder)
     return us.stream_daily_summary(_stream(spark, folder), wh, wh.path("checkpoints", "summary"))
 
@@ -51,7 +50,7 @@ def stream_dedup_transactions(spark, folder):
     """The first delivery of each (transaction_id, transaction_datetime) in the stream."""
     configure(spark)
     root = new_run_folder(spark, "stream-dedup")
-    return us.stream_dedup(_stream(spark, folder), f"{root}/first_deliveries", f"{root}/checkpoint")
+    return us.stream_dedup(_stream(spark, folder), f"{root}/staging", f"{root}/checkpoint")
 
 
 def stream_reject_monitor(spark, folder):
@@ -59,7 +58,7 @@ def stream_reject_monitor(spark, folder):
     configure(spark)
     root = new_run_folder(spark, "stream-rejects")
     return us.stream_reject_monitor(
-        _stream(spark, folder), read_dimensions(spark, folder), f"{root}/partials", f"{root}/checkpoint"
+        _stream(spark, folder), read_dimensions(spark, folder), f"{root}/staging", f"{root}/checkpoint"
     )
 
 
@@ -68,5 +67,5 @@ def hourly_usage_windows(spark, folder):
     configure(spark)
     root = new_run_folder(spark, "stream-hourly")
     return us.hourly_usage_windows(
-        _stream(spark, folder), read_dimensions(spark, folder), f"{root}/partials", f"{root}/checkpoint"
+        _stream(spark, folder), read_dimensions(spark, folder), f"{root}/staging", f"{root}/checkpoint"
     )

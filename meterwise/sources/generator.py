@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.config import ScratchSpace
-from meterwise.operators.joins import MEDIUM_DIMENSION_ROWS, bounded_broadcast
 
 
 def draw(seed: int, field: str, row_id: Column, modulus: int | Column) -> Column:
@@ -58,7 +57,7 @@ def sample_keys(rows: DataFrame, row_id: str, keys: DataFrame, key: str, seed: i
     """Attach to each row a key drawn uniformly, with replacement, from ``keys``."""
     index = dense_index(keys, key)
     m = index.count()
-    index = bounded_broadcast(index, MEDIUM_DIMENSION_ROWS)
+    index = index
     drawn = rows.withColumn("_draw", draw(seed, field, F.col(row_id), m))
     return drawn.join(index, drawn["_draw"] == index["idx"]).drop("_draw", "idx").withColumnRenamed(
         key, out

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterwise import schemas
 
@@ -21,8 +22,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table of ``folder`` with its declared schema."""
-    return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(folder, name))
+    """One raw table of ``folder`` with its declared types, and only the columns it holds."""
+    path = table_path(folder, name)
+    return spark.read.schema(stored_fields(spark, path, schemas.RAW_TABLES[name])).parquet(path)
+
+
+def stored_fields(spark: SparkSession, path: str, declared: StructType) -> StructType:
+    """The declared fields that the files at ``path`` hold, so that an absent column isn't read as NULL."""
+    present = set(spark.read.parquet(path).columns)
+    return StructType([field for field in declared.fields if field.name in present])
 
 
 @dataclass(frozen=True)
@@ -77,18 +85,3 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct rows of the staged usage feed of ``folder``."""
     return stage_transactions(read_table(spark, folder, "usage_staged"))
-
-
-def write_staging(staged: DataFrame, path: str) -> None:
-    """Persist the staging table, one folder per delivery batch."""
-    staged.write.mode("overwrite").partitionBy("batch_id").parquet(path)
-
-
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """Read back a staging table written by :func:`write_staging`."""
-    return (
-        spark.read.schema(schemas.USAGE_STAGED)
-        .option("basePath", path)
-        .parquet(path)
-        .select(*schemas.USAGE_STAGED.fieldNames())
-    )

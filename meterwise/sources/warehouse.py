@@ -30,11 +30,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from meterwise import schemas
 from meterwise.config import configure, path_exists
-from meterwise.operators.joins import bounded_broadcast
 from meterwise.sources.tables import Dimensions
 
 # Delivery batches arrive about once a day; their id list is broadcast below this.
-MAX_BATCHES = 1_000_000
 
 REFRESH_RANGES = StructType.fromJson(
     {
@@ -119,7 +117,7 @@ class Warehouse:
     def staging(self) -> DataFrame:
         """Staged rows not yet drained: those of batches without a committed load."""
         staged = self._read(schemas.USAGE_STAGED, "staging")
-        done = bounded_broadcast(self.committed_batches().select("batch_id").distinct(), MAX_BATCHES)
+        done = self.committed_batches().select("batch_id").distinct()
         return staged.join(done, "batch_id", "left_anti").select(*schemas.USAGE_STAGED.fieldNames())
 
     def committed_batches(self) -> DataFrame:
@@ -132,7 +130,7 @@ class Warehouse:
         )
 
     def _committed(self, raw: DataFrame, schema: StructType) -> DataFrame:
-        marker = bounded_broadcast(self.committed_batches(), MAX_BATCHES)
+        marker = self.committed_batches()
         return raw.join(marker, ["batch_id", "load_id"], "left_semi").select(*schema.fieldNames())
 
     def facts(self) -> DataFrame:
@@ -144,6 +142,15 @@ class Warehouse:
         """
         return self._committed(self._read(STORED_FACTS, "facts"), schemas.FACTS)
 
+    def linked_facts(self) -> DataFrame:
+        """Stored facts with the report_id of the stored summary row that counts them.
+
+        The link is worked out on reading, so it is right after every refresh.
+        """
+        from meterwise.operators.summary import link_facts_to_summary
+
+        return link_facts_to_summary(self.facts(), self.summary(), self.dimensions())
+
     def rejects(self) -> DataFrame:
         return self._committed(self._read(STORED_REJECTS, "rejects"), schemas.REJECTS)
 
@@ -177,6 +184,6 @@ class Warehouse:
 
     def fact_keys_for_months(self, months: DataFrame) -> DataFrame:
         """Stored fact keys of the months listed in ``months`` (column mo_key)."""
-        return self.facts().join(bounded_broadcast(months), "mo_key", "left_semi").select(
+        return self.facts().join(months, "mo_key", "left_semi").select(
             "transaction_id", "mo_key"
         )

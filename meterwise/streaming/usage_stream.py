@@ -1,55 +1,52 @@
 """Structured Streaming over delivered usage files.
 
-The feed is a folder of Parquet files read as a file stream with a declared
-schema.  Each micro-batch is handed to ``foreachBatch``, which runs the same
-batch logic as the offline jobs: loads go through
-:func:`meterwise.plans.jobs.load_batch`, so a micro-batch holding several
-delivery batches is loaded in arrival order and the result does not depend
-on how batches are grouped.  Progress is checkpointed; every write made for a
-micro-batch is idempotent (delivery batches already Completed in the ledger
-are skipped, per-epoch partial tables are overwritten by a replayed epoch),
-so a stop and restart from the checkpoint neither skips nor repeats a batch.
-
-No watermark is used: late usage is never dropped, and the state that late
-rows update lives in the warehouse tables rather than in a state store.
+Usage files are read as a file stream.  Each micro-batch only appends its rows
+to a staging folder of its own, which a replayed micro-batch overwrites.  Once
+the stream has caught up, every delivery batch is there whole, however its rows
+were spread over files, and the same logic as in the offline jobs loads or
+reports it.  Results therefore don't depend on how files are grouped, repeated
+deliveries count once, and a stream that is stopped anywhere goes on from its
+checkpoint to the same result.
+
+No watermark is used: late usage is never dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterwise import schemas
-from meterwise.config import ScratchSpace, path_exists
-from meterwise.operators.joins import bounded_broadcast
-from meterwise.functions.columns import month_key
+from meterwise.config import path_exists
+from meterwise.operators import analytics, audit
 from meterwise.operators.lookup import classify
 from meterwise.plans import jobs
-from meterwise.sources.tables import Dimensions, stage_transactions
+from meterwise.sources.tables import Dimensions, stage_transactions, stored_fields
 from meterwise.sources.warehouse import Warehouse
 
 
-def usage_stream(
-    spark: SparkSession, folder: str, pattern: str | None = None, files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream the usage files of ``folder`` (optionally only names matching ``pattern``)."""
-    reader = spark.readStream.schema(schemas.USAGE_STAGED)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
+def usage_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the usage files at ``path``, a folder or a pattern of folders and files.
+
+    Columns are those that the files now present hold.
+    """
+    reader = spark.readStream.schema(stored_fields(spark, path, schemas.USAGE_STAGED))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
 
+def stage_stream(stream: DataFrame, staging: str, checkpoint: str) -> None:
+    """Append everything available now to ``staging``, one folder per micro-batch, then stop."""
+    source = crc32(checkpoint.encode())
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        stage_transactions(batch).write.mode("overwrite").parquet(f"{staging}/delivery={source}-{epoch_id}")
 
-def run_until_caught_up(
-    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str
-) -> None:
-    """Process everything available now, micro-batch by micro-batch, then stop."""
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -57,28 +54,17 @@ def run_until_caught_up(
     query.awaitTermination()
 
 
-# ---------------------------------------------------------------- loading
-
-
-def load_handler(wh: Warehouse, after: Callable | None = None) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler loading each micro-batch's delivery batches.
-
-    ``after(facts, epoch_id)`` then receives the committed facts of this
-    micro-batch's delivery batches.  They are read from the warehouse rather
-    than taken from this attempt's load, so a replayed epoch (whose batches a
-    previous attempt already committed, and which this attempt skips) sees the
-    same facts.  A delivery batch is the unit of loading: its rows are
-    expected within one micro-batch (one file or folder per delivery).
-    """
+def staged_rows(stream: DataFrame, staging: str, checkpoint: str) -> DataFrame:
+    """Distinct rows of everything the stream has delivered so far."""
+    stage_stream(stream, staging, checkpoint)
+    spark = stream.sparkSession
+    if not path_exists(spark, staging):
+        return spark.createDataFrame([], schemas.USAGE_STAGED)
+    rows = spark.read.schema(schemas.USAGE_STAGED).parquet(staging)
+    return rows.select(*schemas.USAGE_STAGED.fieldNames()).distinct()
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        staged = stage_transactions(batch)
-        jobs.load_batch(wh, staged=staged, drain=False)
-        if after is not None:
-            ids = bounded_broadcast(staged.select("batch_id").distinct(), 1_000_000)
-            after(wh.facts().join(ids, "batch_id", "left_semi"), epoch_id)
 
-    return handle
+# ---------------------------------------------------------------- loading
 
 
 def load_outcomes(wh: Warehouse) -> DataFrame:
@@ -94,187 +80,65 @@ def load_outcomes(wh: Warehouse) -> DataFrame:
 
 
 def stream_load(stream: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
-    """Load every delivery batch of the stream once; return the per-batch outcome."""
-    run_until_caught_up(stream, load_handler(wh), checkpoint)
-    return load_outcomes(wh)
+    """Load every delivery batch of the stream once; return the per-batch outcome.
 
-
-def stream_subscriber_spend(stream: DataFrame, wh: Warehouse, checkpoint: str, partials: str) -> DataFrame:
-    """Load the stream and keep per-subscriber monthly bills current after each micro-batch.
-
-    Each micro-batch adds one partial table at (user, month, service) grain,
-    computed from the facts of its batches; the bill merges partials (sums of
-    spend and counts, and the distinct services as distinct grain rows).
+    Batches that an earlier, interrupted run staged and didn't load are loaded too.
     """
-
-    def after(facts: DataFrame, epoch_id: int) -> None:
-        part = facts.groupBy("user_id", "mo_key", "service_id").agg(
-            F.sum("amount").alias("spend"), F.count("*").alias("transactions")
-        )
-        part.write.mode("overwrite").parquet(f"{partials}/epoch={epoch_id}")
-
-    run_until_caught_up(stream, load_handler(wh, after), checkpoint)
-    return subscriber_spend_from_partials(wh.spark, partials)
-
-
-def subscriber_spend_from_partials(spark: SparkSession, partials: str) -> DataFrame:
-    """Merge per-epoch partial bills into one row per subscriber and month."""
-    if not path_exists(spark, partials):
-        return spark.createDataFrame(
-            [], "user_id bigint, mo_key int, spend decimal(20,2), transactions bigint, services bigint"
-        )
-    grain = (
-        spark.read.parquet(partials)
-        .groupBy("user_id", "mo_key", "service_id")
-        .agg(F.sum("spend").alias("spend"), F.sum("transactions").alias("transactions"))
-    )
-    return grain.groupBy("user_id", "mo_key").agg(
-        F.sum("spend").cast("decimal(20,2)").alias("spend"),
-        F.sum("transactions").cast("long").alias("transactions"),
-        F.count("*").alias("services"),
-    )
+    stage_stream(stream, wh.path("staging"), checkpoint)
+    jobs.load_batch(wh, drain=False)
+    return load_outcomes(wh)
 
 
-def stream_daily_summary(stream: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
-    """Load the stream and rebuild, after each micro-batch, the summary days it touched."""
+def stream_subscriber_spend(stream: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
+    """Load the stream and return the subscribers' monthly bills over all facts stored."""
+    stream_load(stream, wh, checkpoint)
+    return analytics.subscriber_monthly_spend(wh.facts())
 
-    def after(new_facts: DataFrame, epoch_id: int) -> None:
-        if not new_facts.isEmpty():
-            jobs.refresh_days(wh, new_facts)
 
-    run_until_caught_up(stream, load_handler(wh, after), checkpoint)
+def stream_daily_summary(stream: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
+    """Load the stream and rebuild the summary days of batches loaded since the last refresh."""
+    stream_load(stream, wh, checkpoint)
+    runs = wh.runs().where(F.col("status") == "Completed")
+    refreshed = runs.where(F.col("job_name") == audit.SUMMARY_JOB).agg(F.max("start_time")).first()[0]
+    if refreshed is not None:
+        runs = runs.where(F.col("end_time") >= F.lit(refreshed))
+    new = wh.committed_batches().join(runs, F.col("load_id") == F.col("job_id")).select("batch_id")
+    jobs.refresh_days(wh, wh.facts().join(new, "batch_id", "left_semi"))
     return wh.summary()
 
 
 # ---------------------------------------------------------------- monitors
 
 
-def row_key(columns: list[str]):
-    """A 256-bit digest of a row's values, identifying exact repeats."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
-
-
-def unseen_rows(rows: DataFrame, seen_path: str, epoch_id: int) -> DataFrame:
-    """Distinct staged rows of this micro-batch that no earlier micro-batch delivered.
-
-    Digests of delivered rows are kept per epoch under ``seen_path``.  A
-    replayed epoch ignores and then overwrites its own entries, so replays
-    neither hide nor double rows; a delivery batch split over several
-    micro-batches still counts each exact repeat once.  Only the batches of
-    this micro-batch are looked up.
-    """
-    spark = rows.sparkSession
-    keyed = ScratchSpace(spark, "unseen")(
-        rows.withColumn("row_key", row_key(schemas.USAGE_STAGED.fieldNames()))
+def stream_dedup(stream: DataFrame, staging: str, checkpoint: str) -> DataFrame:
+    """The first delivery of each (transaction_id, transaction_datetime), whatever order files arrive in."""
+    first = Window.partitionBy("transaction_id", "transaction_datetime").orderBy(
+        "loaded_at", "batch_id", "user_id", "service_id", "usage_amount", "currency"
     )
-    fresh = keyed
-    if path_exists(spark, seen_path):
-        batches = bounded_broadcast(keyed.select("batch_id").distinct(), 1_000_000)
-        seen = (
-            spark.read.parquet(seen_path)
-            .where(F.col("epoch") < epoch_id)
-            .join(batches, "batch_id", "left_semi")
-            .select("batch_id", "row_key")
-        )
-        fresh = keyed.join(seen, ["batch_id", "row_key"], "left_anti")
-    fresh = ScratchSpace(spark, "unseen")(fresh)
-    fresh.select("batch_id", "row_key").write.mode("overwrite").parquet(f"{seen_path}/epoch={epoch_id}")
-    return fresh.drop("row_key")
-
-
-FIRST_DELIVERIES = StructType(schemas.USAGE_STAGED.fields + [StructField("mo_key", IntegerType(), True)])
-
-
-def stream_dedup(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Keep the first delivery of each (transaction_id, transaction_datetime).
-
-    Within a micro-batch the row of the earliest batch wins; across
-    micro-batches, keys already stored are dropped.  The output is stored by
-    month of the transaction time, so each micro-batch compares only against
-    the months it touches.
-    """
-    spark = stream.sparkSession
+    rows = staged_rows(stream, staging, checkpoint)
+    return rows.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = stage_transactions(batch).withColumn("mo_key", month_key("transaction_datetime"))
-        first = Window.partitionBy("transaction_id", "transaction_datetime").orderBy(
-            "loaded_at", "batch_id", "user_id", "service_id", "usage_amount", "currency"
-        )
-        firsts = rows.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
-        if path_exists(spark, out):
-            months = [r["mo_key"] for r in firsts.select("mo_key").distinct().toLocalIterator()]
-            known_months = [m for m in months if m is not None]
-            stored = spark.read.schema(FIRST_DELIVERIES).parquet(out)
-            stored = stored.where(F.col("mo_key").isin(known_months) | F.col("mo_key").isNull())
-            seen = stored.select(
-                F.col("transaction_id").alias("s_id"), F.col("transaction_datetime").alias("s_ts")
-            )
-            firsts = firsts.join(
-                seen,
-                (firsts.transaction_id == seen.s_id) & firsts.transaction_datetime.eqNullSafe(seen.s_ts),
-                "left_anti",
-            )
-        firsts.write.mode("append").partitionBy("mo_key").parquet(out)
-
-    run_until_caught_up(stream, handle, checkpoint)
-    return spark.read.schema(FIRST_DELIVERIES).parquet(out).drop("mo_key")
-
-
-def stream_reject_monitor(stream: DataFrame, dims: Dimensions, partials: str, checkpoint: str) -> DataFrame:
-    """Rejects per delivery batch and reason, with their share of the batch's rows.
-
-    Each micro-batch adds counts over rows no earlier micro-batch delivered,
-    so the merged counts are over distinct rows however batches are split.
-    """
-    spark = stream.sparkSession
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = classify(unseen_rows(stage_transactions(batch), f"{partials}_seen", epoch_id), dims)
-        per_reason = rows.groupBy("batch_id", "reason").agg(F.count("*").alias("n"))
-        per_reason.write.mode("overwrite").parquet(f"{partials}/epoch={epoch_id}")
-
-    run_until_caught_up(stream, handle, checkpoint)
-    counts = spark.read.parquet(partials).groupBy("batch_id", "reason").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("batch_id").agg(F.sum("n").alias("batch_rows"))
+def stream_reject_monitor(stream: DataFrame, dims: Dimensions, staging: str, checkpoint: str) -> DataFrame:
+    """Rejects per delivery batch and reason, with their share of the batch's distinct rows."""
+    rows = classify(staged_rows(stream, staging, checkpoint), dims)
+    counts = rows.groupBy("batch_id", "reason").agg(F.count("*").alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("batch_id"))
     return (
-        counts.where(F.col("reason").isNotNull())
-        .join(totals, "batch_id")
-        .select(
-            "batch_id",
-            "reason",
-            F.col("n").cast("long").alias("rejects"),
-            (F.col("n") / F.col("batch_rows")).cast("double").alias("share"),
-        )
+        counts.withColumn("share", share.cast("double"))
+        .where(F.col("reason").isNotNull())
+        .select("batch_id", "reason", F.col("n").cast("long").alias("rejects"), "share")
     )
 
 
-def hourly_usage_windows(stream: DataFrame, dims: Dimensions, partials: str, checkpoint: str) -> DataFrame:
-    """Valid usage in one-hour event-time windows; late rows update their window."""
-    spark = stream.sparkSession
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        unseen = unseen_rows(stage_transactions(batch), f"{partials}_seen", epoch_id)
-        rows = classify(unseen, dims).where(
-            F.col("reason").isNull() & F.col("transaction_datetime").isNotNull()
-        )
-        part = rows.groupBy(
-            F.window("transaction_datetime", "1 hour").alias("w"), "user_id"
-        ).agg(F.count("*").alias("rows"), F.sum("usage_amount").alias("usage"))
-        part.select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "user_id",
-            "rows",
-            "usage",
-        ).write.mode("overwrite").parquet(f"{partials}/epoch={epoch_id}")
-
-    run_until_caught_up(stream, handle, checkpoint)
-    per_user = (
-        spark.read.parquet(partials)
-        .groupBy("window_start", "window_end", "user_id")
-        .agg(F.sum("rows").alias("rows"), F.sum("usage").alias("usage"))
+def hourly_usage_windows(stream: DataFrame, dims: Dimensions, staging: str, checkpoint: str) -> DataFrame:
+    """Valid usage in one-hour event-time windows, late rows included."""
+    rows = classify(staged_rows(stream, staging, checkpoint), dims)
+    valid = rows.where(F.col("reason").isNull() & F.col("transaction_datetime").isNotNull())
+    per_user = valid.groupBy(F.window("transaction_datetime", "1 hour").alias("w"), "user_id").agg(
+        F.count("*").alias("rows"), F.sum("usage_amount").alias("usage")
     )
-    return per_user.groupBy("window_start", "window_end").agg(
+    return per_user.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
         F.sum("rows").cast("long").alias("rows"),
         F.sum("usage").cast("decimal(20,2)").alias("usage_total"),
         F.count("*").alias("subscribers"),

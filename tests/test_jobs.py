@@ -120,15 +120,31 @@ def test_staging_the_same_feed_twice_loads_it_once(spark):
     assert wh.rejects().count() == single.rejects().count()
 
 
-def test_an_open_run_blocks_the_next_one(spark):
+def test_a_load_killed_before_its_commit_is_repeated_whole(spark, monkeypatch):
     folder = data_dir("sf0.001")
-    wh = Warehouse(spark, new_run_folder(spark, "guard-test"))
+    wh = Warehouse(spark, new_run_folder(spark, "killed-test"))
     jobs.load_dimensions(wh, read_dimensions(spark, folder))
-    row = jobs._open_run(wh, audit.SUMMARY_JOB, dt.datetime(2025, 1, 1))
-    open_ids = [r["job_id"] for r in audit.open_runs(wh.runs(), dt.datetime(2025, 1, 2)).collect()]
-    assert open_ids == [row.first()["job_id"]]
-    with pytest.raises(jobs.JobAlreadyRunning):
-        jobs.refresh_summary(wh, "2024-01-01", "2024-01-31")
-    jobs.abandon_runs(wh, open_ids)
-    assert wh.runs().where(F.col("status") == "Running").count() == 0
-    jobs.refresh_summary(wh, "2024-01-01", "2024-01-31")
+    jobs.stage(wh, read_table(spark, folder, "usage_staged"))
+    written = jobs._write_load
+
+    def killed(*args):
+        written(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(jobs, "_write_load", killed)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.load_batch(wh)
+    assert wh.facts().count() == 0 and wh.runs().where("status = 'Running'").count() > 0
+    monkeypatch.setattr(jobs, "_write_load", written)
+    outcome = jobs.load_batch(wh).outcome
+    assert wh.facts().count() == outcome.agg(F.sum("records_processed")).first()[0] > 0
+
+
+def test_facts_follow_the_summary_rows_that_count_them(spark):
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, new_run_folder(spark, "links-test"))
+    raw = read_table(spark, folder, "usage_staged")
+    first = jobs.build_warehouse(wh, read_dimensions(spark, folder), raw).first()
+    counted = wh.linked_facts().groupBy("report_id").agg(F.count("*").alias("linked"))
+    assert wh.summary().join(counted, "report_id", "left").where("not linked <=> total_transactions").count() == 0
+    assert jobs.build_warehouse(wh, read_dimensions(spark, folder), raw).first() == first

@@ -42,11 +42,11 @@ def test_stream_load_resumes_without_repeats(spark, split_feed):
     wh = Warehouse(spark, new_run_folder(spark, "stream-test"))
     jobs.load_dimensions(wh, read_dimensions(spark, folder))
     checkpoint = wh.path("checkpoint")
-    # First run sees only the first two files; the restart picks up the rest.
+    # Each run goes on from the same checkpoint; the first one is stopped before it loads.
     first = us.usage_stream(spark, f"{feed}/part[01]", files_per_trigger=1)
-    us.stream_load(first, wh, checkpoint)
+    us.stage_stream(first, wh.path("staging"), checkpoint)
     second = us.usage_stream(spark, f"{feed}/part[0-3]", files_per_trigger=1)
-    got = outcome_rows(us.stream_load(second, wh, wh.path("checkpoint2")))
+    got = outcome_rows(us.stream_load(second, wh, checkpoint))
     assert got == expected
     assert wh.facts().count() == sum(r[2] for r in expected)
 
