@@ -47,11 +47,6 @@ def open_runs(runs: DataFrame, now: dt.datetime) -> DataFrame:
     )
 
 
-def blocked_jobs(runs: DataFrame) -> DataFrame:
-    """Job names that would refuse a new run because one is still open."""
-    return runs.where(F.col("status") == RUNNING).select("job_name").distinct()
-
-
 def closing_message(job_name: Column, status: Column, processed: Column, errors: Column) -> Column:
     """The one log line a finished run gets; NULL values print as empty text."""
 

@@ -22,21 +22,6 @@ from meterwise.functions.columns import (
 )
 from meterwise.sources.tables import Dimensions
 
-STAGED_COLUMNS = schemas.USAGE_STAGED.fieldNames()
-
-LOOKUP_COLUMNS = STAGED_COLUMNS + [
-    "account_type",
-    "city_code",
-    "city_name",
-    "discount",
-    "service_name",
-    "category",
-    "price",
-    "reason",
-]
-
-REASONS = ("user", "service", "city", "plan")
-
 
 def city_lookup(cities: DataFrame) -> DataFrame:
     """Cities keyed by their code without trailing blanks.
@@ -56,11 +41,9 @@ def subscriber_profile(dims: Dimensions) -> DataFrame:
     (case and leading blanks count); ``plan_found`` compares account types
     exactly.
     """
-    cities = F.broadcast(city_lookup(dims.cities))
-    plans = F.broadcast(
-        dims.plans.select(
-            F.col("account_type").alias("plan_key"), "discount", F.lit(True).alias("plan_found")
-        )
+    cities = city_lookup(dims.cities)
+    plans = dims.plans.select(
+        F.col("account_type").alias("plan_key"), "discount", F.lit(True).alias("plan_found")
     )
     subs = dims.subscribers.select(
         F.col("id").alias("sub_id"),
@@ -93,7 +76,8 @@ def lookup_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
     """Each staged row with its dimension attributes and first failing lookup.
 
     ``staged`` should already hold distinct rows.  Attributes are NULL where a
-    lookup finds nothing; ``reason`` is NULL when all four succeed.
+    lookup finds nothing; ``reason`` is NULL when all four succeed.  Further
+    columns of ``staged`` are carried along.
     """
     subs = subscriber_profile(dims)
     svcs = service_profile(dims.services)
@@ -107,7 +91,7 @@ def lookup_dimensions(staged: DataFrame, dims: Dimensions) -> DataFrame:
         .when(~F.col("plan_found"), "plan")
     )
     return joined.select(
-        *STAGED_COLUMNS,
+        *staged.columns,
         "account_type",
         "city_code",
         "city_name",
@@ -249,8 +233,6 @@ def rejects_excluding_plan(rejects: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "LOOKUP_COLUMNS",
-    "REASONS",
     "classify",
     "derive_time_keys",
     "facts_from_classified",

@@ -100,7 +100,7 @@ def near_miss_keys(subscribers: DataFrame, plans: DataFrame, cities: DataFrame)
             .groupBy(F.col(column).alias("value"))
             .agg(F.count("*").alias("subscribers"))
         )
-        k = F.broadcast(keys.where(F.col("key").isNotNull()))
+        k = keys.where(F.col("key").isNotNull())
         exact = values.join(k, exact_value(F.col("value")) == exact_key(F.col("key")), "left_semi")
         unmatched = values.join(exact.select("value"), "value", "left_anti")
         return (

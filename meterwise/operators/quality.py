@@ -176,8 +176,8 @@ def check_date_window(staged: DataFrame, lo: dt.datetime = WINDOW_FROM, hi: dt.d
 def dimension_checks(dims) -> DataFrame:
     """Constraint violations of the four dimension tables, one row per table and check."""
     cities_key = rtrim_blanks("code")
-    city_keys = F.broadcast(dims.cities.select(cities_key.alias("ck")).where("ck is not null").distinct())
-    plan_keys = F.broadcast(dims.plans.select(F.col("account_type").alias("pk")).where("pk is not null").distinct())
+    city_keys = dims.cities.select(cities_key.alias("ck")).where("ck is not null").distinct()
+    plan_keys = dims.plans.select(F.col("account_type").alias("pk")).where("pk is not null").distinct()
 
     def pk_violations(df: DataFrame, key: str) -> DataFrame:
         return (
@@ -209,7 +209,7 @@ def dimension_checks(dims) -> DataFrame:
     }
     frames = [
         row("cities", "not_null", count_where(dims.cities, F.col("code").isNull())),
-        row("cities", "primary_key", pk_violations(dims.cities, "code")),
+        row("cities", "primary_key", pk_violations(dims.cities.select(cities_key.alias("code")), "code")),
         row("cities", "length", count_where(dims.cities, F.coalesce(length["cities"], F.lit(False)))),
         row("plans", "not_null", count_where(dims.plans, F.col("account_type").isNull())),
         row("plans", "primary_key", pk_violations(dims.plans, "account_type")),

@@ -20,9 +20,6 @@ from meterwise.operators.keys import assign_report_ids
 from meterwise.sources.tables import Dimensions
 
 GRAIN = ["account_type", "service_name", "service_category", "city_code"]
-# A summary range is shipped to every task when it has at most this many rows;
-# a longer one is joined by shuffle on day_key.
-SUMMARY_BROADCAST_ROWS = 2_000_000
 SUMMARY_COLUMNS = schemas.SUMMARY.fieldNames()
 
 
@@ -67,8 +64,6 @@ def summarize(facts: DataFrame, dims: Dimensions, extra: list[str] | None = None
         F.sum("amount").alias("part_spent"), F.count("*").alias("part_rows")
     )
     subs, svcs = attribute_sides(dims)
-    subs = subs
-    svcs = svcs
     joined = partial.join(subs, partial.user_id == subs.sub_id).join(
         svcs, partial.service_id == svcs.svc_id
     )
@@ -98,6 +93,11 @@ def daily_summary(
     return assign_report_ids(grouped, GRAIN).select(*SUMMARY_COLUMNS)
 
 
+def daily_summary_all_dates(facts: DataFrame, dims: Dimensions) -> DataFrame:
+    """Summary rows with report ids for all facts, whatever their date."""
+    return assign_report_ids(summarize(facts, dims), GRAIN).select(*SUMMARY_COLUMNS)
+
+
 def daily_summary_by_currency(
     facts: DataFrame,
     dims: Dimensions,
@@ -112,8 +112,6 @@ def daily_summary_by_currency(
 def fact_grain(facts: DataFrame, dims: Dimensions) -> DataFrame:
     """Each fact with day_key and its current grain attributes (for linking)."""
     subs, svcs = attribute_sides(dims)
-    subs = subs
-    svcs = svcs
     return (
         facts.join(subs, facts.user_id == subs.sub_id, "left")
         .join(svcs, facts.service_id == svcs.svc_id, "left")

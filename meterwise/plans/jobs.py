@@ -25,14 +25,18 @@ from meterwise.functions.columns import month_key, rtrim_blanks
 from meterwise.operators import audit
 from meterwise.operators.batches import COMPLETED, FAILED
 from meterwise.operators.quality import dimension_checks
-from meterwise.operators.keys import assign_report_ids
-from meterwise.operators.summary import GRAIN, SUMMARY_COLUMNS, daily_summary, summarize
+from meterwise.operators.summary import (
+    SUMMARY_COLUMNS,
+    daily_summary,
+    daily_summary_all_dates,
+    link_facts_to_summary,
+)
 from meterwise.plans.loading import LoadEvaluation, evaluate_load
 from meterwise.sources.calendar import calendar_dimension
 from meterwise.sources.tables import Dimensions, stage_transactions
-from meterwise.sources.warehouse import BATCH_RUNS, REFRESH_RANGES, Warehouse
+from meterwise.sources.warehouse import BATCH_RUNS, LOAD_KEY, REFRESH_RANGES, Warehouse
 
-Clock = Callable[[], dt.datetime]
+Clock = Callable[[], dt.datetime | F.Column]
 
 
 def system_clock() -> dt.datetime:
@@ -72,6 +76,18 @@ def append_runs(wh: Warehouse, runs: DataFrame, event: str = "finish") -> None:
     logs.write.mode("append").parquet(wh.path("ledger", "run_logs"))
 
 
+def close_runs(wh: Warehouse, runs: DataFrame) -> None:
+    """Record finished runs with their closing messages, then drop ledger records over 30 days old."""
+    append_runs(wh, runs)
+    now = runs.agg(F.max("end_time")).first()[0]
+    if now is None:
+        return
+    old = F.lit(now - audit.RETENTION).cast("timestamp_ntz")
+    stale = [wh.runs().where(F.col("start_time") < old), wh.run_logs().where(F.col("log_timestamp") < old)]
+    if not all(records.isEmpty() for records in stale):
+        apply_retention(wh, now)
+
+
 def _run_row(wh: Warehouse, name: str, start: dt.datetime) -> DataFrame:
     token = uuid.uuid4().hex
     row = wh.spark.range(1).select(
@@ -86,16 +102,16 @@ def _run_row(wh: Warehouse, name: str, start: dt.datetime) -> DataFrame:
     return ScratchSpace(wh.spark, "run")(row)
 
 
-def _open_run(wh: Warehouse, name: str, start: dt.datetime) -> DataFrame:
+def open_run(wh: Warehouse, name: str, start: dt.datetime) -> DataFrame:
     """Record the start of a run; returns its one-row record."""
     row = _run_row(wh, name, start)
     append_runs(wh, row, event="start")
     return row
 
 
-def _close_run(wh: Warehouse, row: DataFrame, end: dt.datetime, status: str,
+def close_run(wh: Warehouse, row: DataFrame, end: dt.datetime, status: str,
                processed: int | None, errors: int | None) -> int:
-    closed = row.select(
+    close_runs(wh, row.select(
         "job_id",
         "job_name",
         "start_time",
@@ -103,8 +119,7 @@ def _close_run(wh: Warehouse, row: DataFrame, end: dt.datetime, status: str,
         F.lit(status).alias("status"),
         F.lit(processed).cast("long").alias("records_processed"),
         F.lit(errors).cast("long").alias("errors_logged"),
-    )
-    append_runs(wh, closed)
+    ))
     return int(row.first()["job_id"])
 
 
@@ -193,7 +208,8 @@ def load_batch(
     and one log message; the run record commits the batch's rows.  Batches
     already committed are skipped, so rerunning adds no rows.  With ``drain``,
     delivery folders staged by this process whose batches all completed are
-    removed afterwards.
+    removed afterwards.  For a replay, ``clock`` may give a column of the batches,
+    such as their ``loaded_at``, instead of a time.
     """
     spark = wh.spark
     start = clock()
@@ -214,10 +230,23 @@ def load_batch(
     prior = wh.fact_keys_for_months(months) if wh.exists("facts") else None
     ev = evaluate_load(staged, wh.dimensions(), prior)
 
-    token = uuid.uuid4().hex
-    load_id = _job_id(audit.LOAD_JOB, token, F.col("batch_id"))
-    started = ScratchSpace(spark, "load-runs")(
-        ev.outcome.select(
+    record_load(wh, ev.outcome, lambda load_id: _write_load(wh, ev, load_id), start, clock)
+    if drain and own_staging:
+        drain_staging(wh)
+    return LoadResult(outcome=ev.outcome, evaluation=ev)
+
+
+def record_load(
+    wh: Warehouse, outcome: DataFrame, write: Callable[[F.Column], None], start: dt.datetime | F.Column, clock: Clock
+) -> None:
+    """Run ``write`` as one ledger run for each batch of ``outcome``.
+
+    ``write`` gets the column that tags a batch's rows with its run.  They count
+    as stored once the run is committed, after all is written.
+    """
+    load_id = _job_id(audit.LOAD_JOB, uuid.uuid4().hex, F.col("batch_id"))
+    started = ScratchSpace(wh.spark, "load-runs")(
+        outcome.select(
             load_id.alias("job_id"),
             F.lit(audit.LOAD_JOB).alias("job_name"),
             F.lit(start).cast("timestamp_ntz").alias("start_time"),
@@ -233,47 +262,38 @@ def load_batch(
         )
     )
     append_runs(wh, started, event="start")
+
+    def ended() -> DataFrame:
+        return started.withColumn("end_time", F.lit(clock()).cast("timestamp_ntz"))
+
     try:
-        _write_load(wh, ev, load_id)
+        write(load_id)
     except Exception:
-        append_runs(
-            wh,
-            started.withColumn("end_time", F.lit(clock()).cast("timestamp_ntz")).withColumn(
-                "status", F.lit(FAILED)
-            ),
-        )
+        close_runs(wh, ended().withColumn("status", F.lit(FAILED)))
         raise
-    end = clock()
-    runs = started.select(
-        "job_id",
-        "job_name",
-        "start_time",
-        F.lit(end).cast("timestamp_ntz").alias("end_time"),
-        F.col("outcome").alias("status"),
-        F.col("n_facts").alias("records_processed"),
-        F.col("n_rejects").alias("errors_logged"),
-        "batch_id",
-        "loaded_at",
+    runs = ended().withColumns(
+        {"status": F.col("outcome"), "records_processed": F.col("n_facts"), "errors_logged": F.col("n_rejects")}
     )
     # The batch_runs append commits the rows written above; a run closes only after it.
     runs.select(*BATCH_RUNS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "batch_runs"))
-    append_runs(wh, runs)
-    if drain and own_staging:
-        drain_staging(wh)
-    return LoadResult(outcome=ev.outcome, evaluation=ev)
+    close_runs(wh, runs)
+
+
+def append_rows(wh: Warehouse, name: str, rows: DataFrame, load_id: F.Column) -> int:
+    """Append ``rows`` to a monthly table, tagged with their load id; return how many were written."""
+    # The row count is observed on the write itself, not by a second pass.
+    # Rebalancing gives a large month several tasks, whoever its rows belong to.
+    seen = Observation(f"{name}_written")
+    rows.withColumn("load_id", load_id).hint("rebalance", "mo_key").observe(
+        seen, F.count(F.lit(1)).alias("rows")
+    ).write.mode("append").partitionBy("mo_key").parquet(wh.path(name))
+    return seen.get["rows"]
 
 
 def _write_load(wh: Warehouse, ev: LoadEvaluation, load_id: F.Column) -> None:
     """Append facts and rejects tagged with their load id; check the written counts."""
-    written = {}
-    for name, rows in [("facts", ev.facts), ("rejects", ev.rejects)]:
-        # The row count is observed on the write itself, not by a second pass.
-        # Rebalancing gives a large month several tasks, whoever its rows belong to.
-        seen = Observation(f"{name}_written")
-        rows.withColumn("load_id", load_id).hint("rebalance", "mo_key").observe(
-            seen, F.count(F.lit(1)).alias("rows")
-        ).write.mode("append").partitionBy("mo_key").parquet(wh.path(name))
-        written[name] = seen.get["rows"]
+    tables = {"facts": ev.facts, "rejects": ev.rejects}
+    written = {name: append_rows(wh, name, rows, load_id) for name, rows in tables.items()}
     expected = ev.outcome.agg(
         F.coalesce(F.sum("records_processed"), F.lit(0)).alias("facts"),
         F.coalesce(F.sum("errors_logged"), F.lit(0)).alias("rejects"),
@@ -315,13 +335,12 @@ def replace_days(wh: Warehouse, fresh: DataFrame, in_scope: F.Column, months: li
 
     Only the listed months are rewritten: their rows outside the scope are
     carried over, written to a scratch table first because they are read from
-    the folders about to be overwritten.  A month left with no rows loses its
-    folder.
+    the folders about to be overwritten.  A month left with no rows is overwritten
+    with an empty file.
     """
-    spark = wh.spark
     if not months:
         return
-    scratch = ScratchSpace(spark, "summary-replace")
+    scratch = ScratchSpace(wh.spark, "summary-replace")
     kept = wh.summary().where(F.col("mo_key").isin(months) & ~in_scope)
     merged = scratch(kept.unionByName(fresh.select(*SUMMARY_COLUMNS)), "merged")
     present = {r["mo_key"] for r in merged.select("mo_key").distinct().toLocalIterator()}
@@ -330,7 +349,7 @@ def replace_days(wh: Warehouse, fresh: DataFrame, in_scope: F.Column, months: li
     ).partitionBy("mo_key").parquet(wh.path("summary"))
     for mo in months:
         if mo not in present:
-            delete_path(spark, wh.path("summary", f"mo_key={mo}"))
+            merged.limit(0).drop("mo_key").write.mode("overwrite").parquet(wh.path("summary", f"mo_key={mo}"))
 
 
 def replace_date_range(wh: Warehouse, fresh: DataFrame, start: dt.date, end: dt.date) -> None:
@@ -350,7 +369,7 @@ def refresh_summary(
     the ledger, and the range in ``ledger/refresh_ranges``.
     """
     start, end = _as_date(start), _as_date(end)
-    run = _open_run(wh, audit.SUMMARY_JOB, clock())
+    run = open_run(wh, audit.SUMMARY_JOB, clock())
     lo, hi = start.strftime("%Y%m%d"), end.strftime("%Y%m%d")
     try:
         if start <= end:
@@ -362,9 +381,9 @@ def refresh_summary(
         else:
             written = 0
     except Exception:
-        _close_run(wh, run, clock(), FAILED, None, None)
+        close_run(wh, run, clock(), FAILED, None, None)
         raise
-    job_id = _close_run(wh, run, clock(), COMPLETED, written, None)
+    job_id = close_run(wh, run, clock(), COMPLETED, written, None)
     wh.spark.createDataFrame([(job_id, start, end, COMPLETED)], REFRESH_RANGES).write.mode(
         "append"
     ).parquet(wh.path("ledger", "refresh_ranges"))
@@ -414,7 +433,7 @@ def refresh_days(
     are returned.  Only the months holding those days are rewritten.
     """
     spark = wh.spark
-    run = _open_run(wh, audit.SUMMARY_JOB, clock())
+    run = open_run(wh, audit.SUMMARY_JOB, clock())
     try:
         facts = wh.facts() if facts is None else facts
         days = ScratchSpace(spark, "touched-days")(
@@ -426,16 +445,47 @@ def refresh_days(
         scope = days.select("transaction_date")
         recompute = facts.where(F.col("mo_key").isin(months)).join(scope, "transaction_date", "left_semi")
         fresh = ScratchSpace(spark, "days-fresh")(
-            assign_report_ids(summarize(recompute, wh.dimensions()), GRAIN).select(*SUMMARY_COLUMNS)
+            daily_summary_all_dates(recompute, wh.dimensions())
         )
         replace_days(wh, fresh, F.col("day_key").isin(day_keys), months)
     except Exception:
-        _close_run(wh, run, clock(), FAILED, None, None)
+        close_run(wh, run, clock(), FAILED, None, None)
         raise
-    _close_run(wh, run, clock(), COMPLETED, fresh.count(), None)
+    close_run(wh, run, clock(), COMPLETED, fresh.count(), None)
     return wh.summary().where(F.col("mo_key").isin(months) & F.col("day_key").isin(day_keys))
 
 
+def refresh_new_days(wh: Warehouse, clock: Clock = system_clock) -> DataFrame:
+    """Recompute the summary days of all loads since the last such refresh; return their rows."""
+    loads = wh.committed_batches().join(wh.refreshed_loads(), ["batch_id", "load_id"], "left_anti")
+    loads = ScratchSpace(wh.spark, "loads-to-refresh")(loads)
+    if loads.isEmpty():
+        return wh.summary().where("false")
+    rows = refresh_days(wh, wh.facts_to_refresh(), clock=clock)
+    loads.select(*LOAD_KEY.fieldNames()).write.mode("append").parquet(wh.path("ledger", "refreshed_loads"))
+    return rows
+
+
+def update_warehouse(wh: Warehouse, clock: Clock = system_clock) -> DataFrame:
+    """Load the staged batches not tried before, refresh the days they touch, link those days' facts.
+
+    Returns transaction_id, mo_key, batch_id and report_id of every stored fact on
+    a touched day.  Days of loads that an interrupted update left unrefreshed are
+    caught up too; without new batches nothing changes.
+    """
+    tried = wh.batch_runs().select("batch_id").distinct()
+    new = wh.staging().join(tried, "batch_id", "left_anti")
+    if not new.isEmpty():
+        load_batch(wh, new, clock)
+        drain_staging(wh)
+    fresh = ScratchSpace(wh.spark, "touched-summary")(refresh_new_days(wh, clock))
+    day = F.date_format("transaction_date", "yyyyMMdd")
+    months = [row.mo_key for row in fresh.select("mo_key").distinct().collect()]
+    facts = wh.facts().where(F.col("mo_key").isin(months)).withColumn("day_key", day)
+    facts = facts.join(fresh.select("day_key").distinct(), "day_key", "left_semi").drop("day_key")
+    return link_facts_to_summary(facts, fresh, wh.dimensions())
+
+
 def _batch_arrivals(wh: Warehouse) -> DataFrame:
     """batch_id and loaded_at of every completed batch in the ledger."""
     return wh.batch_runs().where(F.col("status") == COMPLETED).select("batch_id", "loaded_at")

@@ -17,9 +17,6 @@ from meterwise.operators.batches import batch_outcomes, completed_batches
 from meterwise.operators.lookup import classify, facts_from_classified, rejects_from_classified
 from meterwise.sources.tables import Dimensions
 
-# A completed-batch list is one row per delivery batch (one per day); it is
-# broadcast only below this bound.
-
 
 @dataclass
 class LoadEvaluation:
@@ -64,9 +61,4 @@ def evaluate_load(
     )
 
 
-def loaded_facts(staged: DataFrame, dims: Dimensions) -> DataFrame:
-    """The facts a load of ``staged`` writes, as a DataFrame."""
-    return evaluate_load(staged, dims).facts
-
-
-__all__ = ["LoadEvaluation", "evaluate_load", "loaded_facts"]
+__all__ = ["LoadEvaluation", "evaluate_load"]

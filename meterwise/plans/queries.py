@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.config import configure, new_run_folder
-from meterwise.operators import analytics, audit, lookup, profiles, quality, reports, summary
-from meterwise.plans import jobs
+from meterwise.operators import analytics, audit, churn, lookup, profiles, quality, reports, summary
+from meterwise.plans import jobs, recovery
 from meterwise.plans.loading import evaluate_load
 from meterwise.sources import generator, sinks
 from meterwise.sources.calendar import calendar_dimension
@@ -146,6 +146,46 @@ def load_batch(spark, folder):
     )
 
 
+def retry_failed_batches(spark, folder):
+    """Load every batch, then those that failed without their faulty rows; the outcome of each such row."""
+    return recovery.retry_failed_batches(_loaded_warehouse(spark, folder))
+
+
+def reprocess_rejects(spark, folder):
+    """Load every batch, correct near-miss plans and cities, and store the rejects that then resolve."""
+    return recovery.reprocess_rejects(_loaded_warehouse(spark, folder))
+
+
+# Batches that arrived from here on are the new ones of the incremental update.
+UPDATE_FROM = dt.datetime(2025, 6, 1)
+
+
+def update_warehouse(spark, folder):
+    """Bring a warehouse of all batches before June 2025 up to date; facts of touched days with their links."""
+    configure(spark)
+    wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    jobs.load_dimensions(wh, read_dimensions(spark, folder))
+    raw, new = read_table(spark, folder, "usage_staged"), F.col("loaded_at") >= F.lit(UPDATE_FROM).cast("timestamp_ntz")
+    jobs.stage(wh, raw.where(~new))
+    jobs.update_warehouse(wh)
+    jobs.stage(wh, raw.where(new))
+    return jobs.update_warehouse(wh)
+
+
+def close_runs(spark, folder):
+    """Ledger runs left after every batch was loaded at the time it arrived, with their batch and messages."""
+    configure(spark)
+    wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    jobs.import_ledger(wh, read_table(spark, folder, "job_control"), read_table(spark, folder, "job_logs"))
+    jobs.load_dimensions(wh, read_dimensions(spark, folder))
+    jobs.stage(wh, read_table(spark, folder, "usage_staged"))
+    jobs.load_batch(wh, clock=lambda: F.col("loaded_at"))
+    runs = audit.run_history(wh.runs(), wh.run_logs())
+    return runs.join(wh.batch_runs().select("job_id", "batch_id"), "job_id", "left").select(
+        "batch_id", "job_name", "start_time", "end_time", "status", "records_processed", "errors_logged", "messages"
+    )
+
+
 def failed_batch_report(spark, folder):
     """Failed delivery batches with the counts behind the failure and the first rule broken."""
     from meterwise.operators.batches import failed_batch_report as report
@@ -206,6 +246,17 @@ def daily_summary(spark, folder):
     return _summary(spark, folder)
 
 
+def daily_summary_all_dates(spark, folder):
+    """Daily summary of all facts, whatever their date."""
+    dims, staged = _setup(spark, folder)
+    return summary.daily_summary_all_dates(evaluate_load(staged, dims).facts, dims)
+
+
+def calendar_coverage(spark, folder):
+    """Summary days outside the calendar and what the reports lose with them."""
+    return reports.calendar_coverage(daily_summary_all_dates(spark, folder), calendar_dimension(spark))
+
+
 def daily_summary_by_currency(spark, folder):
     """Daily summary with the currency label in the grain, 2024-01-01 to 2025-01-01."""
     dims, staged = _setup(spark, folder)
@@ -264,7 +315,7 @@ def replace_date_range(spark, folder):
         F.col("loaded_at") < F.lit(REPLACE_LOADED_BEFORE).cast("timestamp_ntz")
     ).select("batch_id")
     old = summary.daily_summary(
-        ev.facts.join(F.broadcast(early), "batch_id", "left_semi"), dims, SUMMARY_START, SUMMARY_END
+        ev.facts.join(early, "batch_id", "left_semi"), dims, SUMMARY_START, SUMMARY_END
     )
     wh = Warehouse(spark, new_run_folder(spark, "summary"))
     old.write.partitionBy("mo_key").parquet(wh.path("summary"))
@@ -365,6 +416,24 @@ def subscriber_running_spend(spark, folder):
     return analytics.subscriber_running_spend(_facts(spark, folder))
 
 
+def subscriber_cohorts(spark, folder):
+    """How many subscribers of each sign-up month use a service in each later month."""
+    dims, staged = _setup(spark, folder)
+    return churn.subscriber_cohorts(evaluate_load(staged, dims).facts, dims.subscribers)
+
+
+# The quarter whose churn is predicted from what was known when it began.
+CHURN_QUARTER = dt.date(2025, 4, 1)
+
+
+def churn_risk(spark, folder):
+    """Risk of each subscriber active in early 2025 to use no service in the second quarter."""
+    dims, staged = _setup(spark, folder)
+    ev = evaluate_load(staged, dims)
+    facts = ev.facts.join(ev.outcome.select("batch_id", "loaded_at"), "batch_id")
+    return churn.churn_risk(facts, dims.subscribers, CHURN_QUARTER)
+
+
 def approx_distinct_subscribers(spark, folder):
     """Facts and estimated active subscribers per month and plan."""
     dims, staged = _setup(spark, folder)

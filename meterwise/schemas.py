@@ -116,6 +116,11 @@ REJECTS = _schema(
     ("mo_key", IntegerType()),
 )
 
+# Rows of a retried batch that passed every lookup but can't be stored; stored partitioned by mo_key.
+QUARANTINE = StructType(
+    [*USAGE_STAGED.fields, StructField("outcome", StringType(), True), StructField("mo_key", IntegerType(), True)]
+)
+
 SUMMARY = _schema(
     ("report_id", LongType()),
     ("day_key", StringType()),
@@ -129,15 +134,6 @@ SUMMARY = _schema(
     ("avg_transaction_value", MONEY),
 )
 
-# One row per batch load attempt.
-BATCH_OUTCOME = _schema(
-    ("batch_id", LongType()),
-    ("loaded_at", TimestampNTZType()),
-    ("status", StringType()),
-    ("records_processed", LongType()),
-    ("errors_logged", LongType()),
-)
-
 # Declared text widths, in characters.  Codes are measured after trailing
 # blanks are removed, since the source stored them as blank-padded CHAR.
 TEXT_LIMITS = [
@@ -175,8 +171,8 @@ __all__ = [
     "CALENDAR",
     "FACTS",
     "REJECTS",
+    "QUARANTINE",
     "SUMMARY",
-    "BATCH_OUTCOME",
     "TEXT_LIMITS",
     "RAW_TABLES",
 ]

@@ -42,7 +42,7 @@ def dense_index(keys: DataFrame, key: str) -> DataFrame:
         "part",
         (F.sum("n").over(_running_by_part()) - F.col("n")).alias("offset"),
     )
-    return local.join(F.broadcast(offsets), "part").select(
+    return local.join(offsets, "part").select(
         key, (F.col("offset") + F.col("pos")).alias("idx")
     )
 
@@ -57,7 +57,6 @@ def sample_keys(rows: DataFrame, row_id: str, keys: DataFrame, key: str, seed: i
     """Attach to each row a key drawn uniformly, with replacement, from ``keys``."""
     index = dense_index(keys, key)
     m = index.count()
-    index = index
     drawn = rows.withColumn("_draw", draw(seed, field, F.col(row_id), m))
     return drawn.join(index, drawn["_draw"] == index["idx"]).drop("_draw", "idx").withColumnRenamed(
         key, out

@@ -12,6 +12,9 @@
     <root>/ledger/run_logs
     <root>/ledger/batch_runs       which run loaded which batch
     <root>/ledger/refresh_ranges   which run refreshed which date range
+    <root>/ledger/refreshed_loads  whose facts the summary has taken in
+    <root>/resolved_rejects        rejects since stored as facts
+    <root>/quarantine     partitioned by mo_key; faulty rows of retried batches
 
 Facts and rejects are append-only.  Every row carries the ``load_id`` of the
 run that wrote it, and a row is visible only when the ledger records that run
@@ -32,8 +35,6 @@ from meterwise import schemas
 from meterwise.config import configure, path_exists
 from meterwise.sources.tables import Dimensions
 
-# Delivery batches arrive about once a day; their id list is broadcast below this.
-
 REFRESH_RANGES = StructType.fromJson(
     {
         "type": "struct",
@@ -71,6 +72,9 @@ def _with_load_id(schema: StructType) -> StructType:
 
 STORED_FACTS = _with_load_id(schemas.FACTS)
 STORED_REJECTS = _with_load_id(schemas.REJECTS)
+STORED_QUARANTINE = _with_load_id(schemas.QUARANTINE)
+LOAD_KEY = StructType([StructField("batch_id", LongType(), True), StructField("load_id", LongType(), True)])
+RESOLVED_REJECTS = StructType([*LOAD_KEY.fields, StructField("error_id", LongType(), True)])
 
 
 # Ledger runs are stored as events: 'start' when a run begins, 'finish' when it ends.
@@ -151,8 +155,26 @@ class Warehouse:
 
         return link_facts_to_summary(self.facts(), self.summary(), self.dimensions())
 
+    def facts_to_refresh(self) -> DataFrame:
+        """Stored facts of loads that the summary has not taken in yet."""
+        new = self.committed_batches().join(self.refreshed_loads(), ["batch_id", "load_id"], "left_anti")
+        facts = self._read(STORED_FACTS, "facts").join(new, ["batch_id", "load_id"], "left_semi")
+        return facts.select(*schemas.FACTS.fieldNames())
+
+    def refreshed_loads(self) -> DataFrame:
+        return self._read(LOAD_KEY, "ledger", "refreshed_loads")
+
     def rejects(self) -> DataFrame:
-        return self._committed(self._read(STORED_REJECTS, "rejects"), schemas.REJECTS)
+        """Quarantined rows of committed batches, without those since stored as facts."""
+        rejects = self._committed(self._read(STORED_REJECTS, "rejects"), schemas.REJECTS)
+        if not self.exists("resolved_rejects"):
+            return rejects
+        resolved = self._committed(self._read(RESOLVED_REJECTS, "resolved_rejects"), RESOLVED_REJECTS)
+        return rejects.join(resolved.drop("load_id"), ["batch_id", "error_id"], "left_anti").select(*rejects.columns)
+
+    def quarantine(self) -> DataFrame:
+        """Rows of retried batches that could not be stored, with the reason as outcome."""
+        return self._committed(self._read(STORED_QUARANTINE, "quarantine"), schemas.QUARANTINE)
 
     def summary(self) -> DataFrame:
         return self._read(schemas.SUMMARY, "summary")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterwise import schemas
 from meterwise.config import path_exists
-from meterwise.operators import analytics, audit
+from meterwise.operators import analytics
 from meterwise.operators.lookup import classify
 from meterwise.plans import jobs
 from meterwise.sources.tables import Dimensions, stage_transactions, stored_fields
@@ -98,12 +98,7 @@ def stream_subscriber_spend(stream: DataFrame, wh: Warehouse, checkpoint: str) -
 def stream_daily_summary(stream: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
     """Load the stream and rebuild the summary days of batches loaded since the last refresh."""
     stream_load(stream, wh, checkpoint)
-    runs = wh.runs().where(F.col("status") == "Completed")
-    refreshed = runs.where(F.col("job_name") == audit.SUMMARY_JOB).agg(F.max("start_time")).first()[0]
-    if refreshed is not None:
-        runs = runs.where(F.col("end_time") >= F.lit(refreshed))
-    new = wh.committed_batches().join(runs, F.col("load_id") == F.col("job_id")).select("batch_id")
-    jobs.refresh_days(wh, wh.facts().join(new, "batch_id", "left_semi"))
+    jobs.refresh_new_days(wh)
     return wh.summary()
 
 
