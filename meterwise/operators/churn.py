@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterwise.config import ScratchSpace
 from meterwise.functions.columns import month_key
 
 FEATURES = ["quarter_use", "month_use", "active_days", "idle_days", "ends"]
@@ -77,16 +77,18 @@ def churn_risk(facts: DataFrame, subscribers: DataFrame, quarter: dt.date, train
     quarters to learn from, every score is 0.5.
     """
     known = known_at(facts, quarter)
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     training = None
     for back in range(1, training_quarters + 1):
         past = quarters_later(quarter, -back)
         rows = with_stopped(quarter_habits(known, subscribers, past), known, past)
         training = rows if training is None else training.union(rows)
-    training = vectors.transform(training).select("features", F.col("stopped").cast("double").alias("label"))
+    features = array_to_vector(F.array(*[F.col(name).cast("double") for name in FEATURES])).alias("features")
+    training = ScratchSpace(facts.sparkSession, "churn")(training.select(features, F.col("stopped").cast("double").alias("label")))
     habits = with_stopped(quarter_habits(known, subscribers, quarter), facts, quarter)
     if training.isEmpty():
         return habits.select("user_id", "stopped", F.lit(0.5).alias("score"))
     model = LogisticRegression(regParam=0.01, maxIter=50).fit(training)
-    scored = model.transform(vectors.transform(habits))
-    return scored.select("user_id", "stopped", vector_to_array("probability")[1].alias("score"))
+    logit = F.lit(model.intercept)
+    for name, weight in zip(FEATURES, model.coefficients.toArray().tolist(), strict=True):
+        logit = logit + F.col(name) * F.lit(weight)
+    return habits.select("user_id", "stopped", (1 / (1 + F.exp(-logit))).alias("score"))

@@ -534,7 +534,7 @@ LOAD_DIMENSIONS_SQL = """
 with ck as (select distinct rtrim(code) as c from cities where code is not null),
 pk as (select distinct account_type as a from plans where account_type is not null)
 select 'cities' as table_name, 'not_null' as check_name, count(*) filter (where code is null) as violations from cities
-union all select 'cities', 'primary_key', coalesce(sum(n), 0) from (select count(*) as n from cities where code is not null group by code having count(*) > 1)
+union all select 'cities', 'primary_key', coalesce(sum(n), 0) from (select count(*) as n from cities where code is not null group by rtrim(code) having count(*) > 1)
 union all select 'cities', 'length', count(*) filter (where length(rtrim(code)) > 6 or length(city_name) > 100) from cities
 union all select 'plans', 'not_null', count(*) filter (where account_type is null) from plans
 union all select 'plans', 'primary_key', coalesce(sum(n), 0) from (select count(*) as n from plans where account_type is not null group by account_type having count(*) > 1)
@@ -578,6 +578,117 @@ from lk where reason is null and transaction_datetime is not null group by 1, 2"
 )
 
 
+DAILY_SUMMARY_ALL_DATES_SQL = STREAM_DAILY_SUMMARY_SQL
+
+CALENDAR_COVERAGE_SQL = _with(
+    LOAD + summary_cte("summary", "facts", "1900-01-01", "2999-12-31") + CALENDAR,
+    """select day_key, mo_key, count(*) as summary_rows, cast(sum(total_transactions) as bigint) as total_transactions,
+       cast(sum(total_spent) as decimal(25,2)) as total_spent
+from summary where day_key not in (select calendar_date from calendar) group by 1, 2""",
+)
+
+SUBSCRIBER_COHORTS_SQL = _with(
+    LOAD,
+    """select cohort_month, months_since, cohort_size, active, active / cohort_size as retention
+from (select cast(strftime(u.start_date, '%Y%m') as integer) as cohort_month,
+        cast(datediff('month', u.start_date, x.transaction_date) as integer) as months_since,
+        count(distinct u.id) as active
+      from facts x join subscribers u on x.user_id = u.id where u.start_date is not null group by 1, 2)
+join (select cast(strftime(start_date, '%Y%m') as integer) as cohort_month, count(*) as cohort_size
+      from subscribers where start_date is not null group by 1) using (cohort_month)
+where months_since >= 0""",
+)
+
+RETRY_FAILED_BATCHES_SQL = _with(
+    LOAD
+    + """,
+retried as (
+  select l.*, f.mo_key, f.amt, o.loaded_at as arrived,
+         count(f.batch_id) over (partition by l.batch_id, l.transaction_id, f.mo_key) as holders,
+         (l.transaction_id, f.mo_key) in (select (transaction_id, mo_key) from facts) as is_stored
+  from lk l join outcome o on l.batch_id = o.batch_id and o.status = 'Failed'
+  left join f on l.reason is null and f.batch_id = l.batch_id and f.transaction_id = l.transaction_id
+    and f.transaction_datetime is not distinct from l.transaction_datetime
+    and f.user_id = l.user_id and f.service_id = l.service_id
+    and f.usage_amount is not distinct from l.usage_amount and f.currency is not distinct from l.currency
+),
+judged as (
+  select *, case when reason is not null then 'rejected' when transaction_datetime is null then 'undated'
+                 when abs(amt) >= 100000000 then 'overflow'
+                 when holders > 1 or is_stored then 'repeated' else 'stored' end as alone
+  from retried
+),
+settled as (
+  select *, case when alone = 'stored' and exists (
+              select 1 from judged e where e.alone = 'stored' and e.transaction_id = j.transaction_id
+                and e.mo_key = j.mo_key and (e.arrived, e.batch_id) < (j.arrived, j.batch_id))
+            then 'repeated' else alone end as outcome
+  from judged j
+)""",
+    """select transaction_id, batch_id, transaction_datetime, outcome,
+       cast(case when outcome = 'stored' then amt end as decimal(10,2)) as amount from settled""",
+)
+
+REPROCESS_REJECTS_SQL = _with(
+    LOAD
+    + f""",
+near as ({NEAR_MISS_KEYS_SQL}),
+corrected as (
+  select u.id, coalesce(p.matched_key, u.account_type) as account_type,
+         rtrim(coalesce(c.matched_key, u.city_code)) as city_code
+  from subscribers u
+  left join near p on p.column_name = 'account_type' and p.value = u.account_type
+  left join near c on c.column_name = 'city_code' and c.value = u.city_code
+),
+again as (
+  select r.* exclude (discount, price, account_type, city_code), p.discount, sv.price,
+         case when u.id is null then 'user' when sv.id is null then 'service'
+              when c.ck is null then 'city' when p.account_type is null then 'plan' end as now,
+         round(cast(r.usage_amount as decimal(20,2)) * sv.price * (100 - p.discount), 2) as amt
+  from rejects r left join corrected u on r.user_id = u.id left join services sv on r.service_id = sv.id
+  left join city_keys c on u.city_code = c.ck left join plans p on u.account_type = p.account_type
+),
+judged as (
+  select *, case when now is not null then now when transaction_datetime is null then 'undated'
+                 when abs(amt) >= 100000000 then 'overflow'
+                 when count(*) filter (where now is null) over (partition by transaction_id, mo_key) > 1
+                   or (transaction_id, mo_key) in (select (transaction_id, mo_key) from facts) then 'repeated'
+                 else 'stored' end as outcome
+  from again
+)""",
+    """select transaction_id, batch_id, transaction_datetime, reason, outcome,
+       cast(case when outcome = 'stored' then amt end as decimal(10,2)) as amount from judged""",
+)
+
+UPDATE_WAREHOUSE_SQL = _with(
+    LOAD + summary_cte("summary", "facts", "1900-01-01", "2999-12-31"),
+    """select x.transaction_id, x.mo_key, x.batch_id, s.report_id
+from facts x join subscribers u on x.user_id = u.id join services sv on x.service_id = sv.id
+join summary s on s.day_key = strftime(x.transaction_date, '%Y%m%d')
+  and s.account_type is not distinct from u.account_type and s.service_name is not distinct from sv.service_name
+  and s.service_category is not distinct from sv.category and s.city_code is not distinct from rtrim(u.city_code)
+where x.transaction_date in (
+  select transaction_date from facts join outcome using (batch_id) where loaded_at >= TIMESTAMP '2025-06-01 00:00:00')""",
+)
+
+CLOSE_RUNS_SQL = _with(
+    LOAD
+    + """,
+closed as (
+  select batch_id, 'usage_load' as job_name, loaded_at as start_time, loaded_at as end_time, status,
+         case when status = 'Completed' then n_facts else 0 end as records_processed,
+         case when status = 'Completed' then n_rejects else 0 end as errors_logged, 1 as messages
+  from outcome
+  union all
+  select null, job_name, start_time, end_time, status, records_processed, errors_logged,
+         (select count(*) from job_logs l where l.job_id = j.job_id
+            and l.log_timestamp >= (select max(loaded_at) from outcome) - INTERVAL 30 DAY)
+  from job_control j
+)""",
+    "select * from closed where start_time >= (select max(loaded_at) from outcome) - INTERVAL 30 DAY",
+)
+
+
 def oracle_statements() -> dict[str, str]:
     """Name of the query function in :mod:`meterwise.plans` -> DuckDB statement."""
     return {
@@ -637,4 +748,11 @@ def oracle_statements() -> dict[str, str]:
         "build_warehouse": BUILD_WAREHOUSE_SQL,
         "stream_reject_monitor": STREAM_REJECT_MONITOR_SQL,
         "hourly_usage_windows": HOURLY_USAGE_WINDOWS_SQL,
+        "daily_summary_all_dates": DAILY_SUMMARY_ALL_DATES_SQL,
+        "calendar_coverage": CALENDAR_COVERAGE_SQL,
+        "subscriber_cohorts": SUBSCRIBER_COHORTS_SQL,
+        "retry_failed_batches": RETRY_FAILED_BATCHES_SQL,
+        "reprocess_rejects": REPROCESS_REJECTS_SQL,
+        "update_warehouse": UPDATE_WAREHOUSE_SQL,
+        "close_runs": CLOSE_RUNS_SQL,
     }

@@ -47,6 +47,10 @@ def test_smallest_scale(spark, name):
         "stream_load",
         "stream_reject_monitor",
         "failed_batch_report",
+        "retry_failed_batches",
+        "reprocess_rejects",
+        "update_warehouse",
+        "subscriber_cohorts",
     ],
 )
 def test_odd_rows(spark, name):
