@@ -1,9 +1,8 @@
 """Toxicity: averaged subword embeddings under a linear softmax, trained jointly.
 
-A word is the bag of its character n-grams, so an unseen spelling shares most
-of its vectors with the words it imitates.  A text is scored in windows of
-words and takes its most toxic window's score: one insult counts as much in a
-long text as in a short one.
+A word is the average of its character n-grams' vectors, so an unseen spelling
+shares most of them with the words it imitates.  A text takes its most toxic
+word's score: one insult counts as much in a long text as in a short one.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from meterwise.llm.columns import text_function
 
 WORD = re.compile(r"\w+")
 BUCKETS = 1 << 16
-WINDOW = 4  # words averaged at a time; longer windows dilute a single insult
+FOCUS = 4.0  # how closely the last training steps look at a text's most toxic word alone
 CACHED_WORDS = 300_000
 
 
@@ -45,19 +44,13 @@ class SubwordModel:
         weights, bias, seen = self.weights, self.bias, {}
 
         def score(text: str) -> float:
-            words, best = WORD.findall(text.lower()), None
-            parts = []
-            for word in words:
-                part = seen.get(word)
-                if part is None:
+            best = None
+            for word in set(WORD.findall(text.lower())):
+                logit = seen.get(word)
+                if logit is None:
                     if len(seen) >= CACHED_WORDS:
                         seen.clear()
-                    buckets = subwords(word)
-                    part = seen[word] = (float(weights[buckets].sum()), len(buckets))
-                parts.append(part)
-            for at in range(0, len(parts), WINDOW):
-                sums, sizes = zip(*parts[at : at + WINDOW], strict=True)
-                logit = sum(sums) / sum(sizes)
+                    logit = seen[word] = float(weights[subwords(word)].mean())
                 best = logit if best is None else max(best, logit)
             return float(1 / (1 + np.exp(-np.clip((best or 0.0) + bias, -30, 30))))
 
@@ -70,8 +63,9 @@ def fit(
     """Train on rows of text, toxic (0 or 1) and weight.
 
     Embeddings and softmax learn together by gradient steps with momentum over
-    the whole sample; at every step a text is represented by the window that now
-    scores highest.  Steps are scaled by the largest slope, so what few texts
+    the whole sample.  A text's words share its error, at first evenly and in the
+    end by how toxic they now look, so that early guesses don't settle which word
+    is to blame.  Steps are scaled by the largest slope, so what few texts
     share moves little, and subwords in fewer than ``common`` texts carry
     nothing: both keep the model from learning texts by heart.  Without both
     labels in the sample the model scores every text alike, by the share of
@@ -82,25 +76,20 @@ def fit(
     if len(set(label)) < 2:
         return SubwordModel(np.zeros(BUCKETS), 30.0 if label.any() else -30.0)
     index: dict[str, int] = {}
-    tokens, window_of, text_starts, n_windows = [], [], [], 0
-    for text in sample.text:
-        words = [index.setdefault(word, len(index)) for word in WORD.findall(text.lower())]
-        text_starts.append(n_windows)
-        tokens.append(np.array(words, dtype=np.int32))
-        window_of.append((n_windows + np.arange(len(words)) // WINDOW).astype(np.int32))
-        n_windows += -(-len(words) // WINDOW)
-    token, window = np.concatenate(tokens), np.concatenate(window_of)
+    words = [
+        np.array([index.setdefault(word, len(index)) for word in WORD.findall(text.lower())], dtype=np.int32)
+        for text in sample.text
+    ]
+    word, in_text = np.concatenate(words), np.array([len(found) for found in words])
+    text_of, text_starts = np.repeat(np.arange(len(label)), in_text), np.cumsum(in_text) - in_text
     buckets, ends = array("i"), []
-    for word in index:
-        buckets.extend(subwords(word))
+    for known_word in index:
+        buckets.extend(subwords(known_word))
         ends.append(len(buckets))
     bucket, size = np.frombuffer(buckets, dtype=np.int32), np.diff([0, *ends])
     first = np.array(ends) - size
-    text_of = np.repeat(np.arange(len(label)), np.diff([*text_starts, n_windows]))
-    pairs = np.unique(text_of[window].astype(np.int64) * len(size) + token)
-    texts_with_word = np.bincount(pairs % len(size), minlength=len(size))
+    texts_with_word = np.bincount(np.concatenate([np.unique(found) for found in words]), minlength=len(size))
     known = np.bincount(bucket, weights=np.repeat(texts_with_word, size), minlength=BUCKETS) >= min(common, len(label) / 4)
-    length = np.bincount(window, weights=size[token], minlength=n_windows)
     weight = sample.weight.to_numpy(dtype=float) / sample.weight.sum()
 
     rng = np.random.default_rng(0)
@@ -109,19 +98,15 @@ def fit(
     bias = float(np.log(share / (1 - share)))
     values = [rng.normal(0, 0.1, (BUCKETS, dim)) * known[:, None], rng.normal(0, 0.5, (dim, 2))]
     moments = [np.zeros_like(v) for v in values]
-    first_top = np.zeros(len(label), dtype=np.int64)
     for step in range(1, steps + 1):
         embedding, softmax = values
         direction = softmax[:, 1] - softmax[:, 0]
-        of_word = np.add.reduceat((embedding @ direction)[bucket], first)
-        logit = np.bincount(window, weights=of_word[token], minlength=n_windows) / length
+        logit = (np.add.reduceat((embedding @ direction)[bucket], first) / size)[word]
         top = np.maximum.reduceat(logit, text_starts)
-        chosen = np.zeros(n_windows)
-        at = np.flatnonzero(logit == top[text_of])[::-1]
-        first_top[text_of[at]] = at
         error = weight * (1 / (1 + np.exp(-np.clip(top + bias, -30, 30))) - label)
-        chosen[first_top] = error
-        by_word = np.bincount(token, weights=(chosen / length)[window], minlength=len(size))
+        blame = np.exp((logit - top[text_of]) * FOCUS * step / steps)
+        blame *= (error / np.add.reduceat(blame, text_starts))[text_of]
+        by_word = np.bincount(word, weights=blame, minlength=len(size)) / size
         by_bucket = np.bincount(bucket, weights=np.repeat(by_word, size), minlength=BUCKETS) * known
         toward = by_bucket @ embedding
         slopes = [
