@@ -63,6 +63,9 @@ class ScratchSpace:
     Writing cuts the lineage, so a lost executor costs a re-read rather than a
     recomputation from the raw input, and each table is computed once, where
     ``checkpoint()`` without a cache would compute it twice.
+
+    As a context manager it removes its tables at the end.  After an error they
+    stay, since they may hold the only copy of rows that were being replaced.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -74,7 +77,18 @@ class ScratchSpace:
         self.n += 1
         path = f"{self.folder}/{name or 'step'}{self.n:04d}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Delete the tables written here; no DataFrame may read them afterwards."""
+        delete_path(self.spark, self.folder)
+
+    def __enter__(self) -> ScratchSpace:
+        return self
+
+    def __exit__(self, error: type[BaseException] | None, *_: object) -> None:
+        if error is None:
+            self.remove()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

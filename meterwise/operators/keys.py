@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwise.config import ScratchSpace
 from meterwise.functions.columns import day_number
 
 ID_SCALE = 10**8
@@ -40,7 +41,14 @@ def ranked_id(df: DataFrame, day: Column, partition: list[str], order: list[str]
     ).drop("_id_day")
 
 
-def spread_ranked_id(df: DataFrame, day: Column, partition: list[str], order: list[str], name: str) -> DataFrame:
+def spread_ranked_id(
+    df: DataFrame,
+    day: Column,
+    partition: list[str],
+    order: list[str],
+    name: str,
+    scratch: ScratchSpace | None = None,
+) -> DataFrame:
     """Like :func:`ranked_id`, but a huge group never lands in a single task.
 
     Rows are range-partitioned and sorted on (group, order), so a large group
@@ -51,8 +59,6 @@ def spread_ranked_id(df: DataFrame, day: Column, partition: list[str], order: li
     table of per-(task, group) slice sizes gives each slice its offset in the
     group.  The result equals ``row_number`` over the group.
     """
-    from meterwise.config import ScratchSpace
-
     group = [*partition, "_id_day"]
     keys = [F.col(c).asc_nulls_last() for c in group + order]
     ranged = (
@@ -64,7 +70,7 @@ def spread_ranked_id(df: DataFrame, day: Column, partition: list[str], order: li
         .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
         .drop("_mid")
     )
-    ranged = ScratchSpace(df.sparkSession, "ranked-ids")(ranged)
+    ranged = (scratch or ScratchSpace(df.sparkSession, "ranked-ids"))(ranged)
     slices = ranged.groupBy("_part", *group).agg(
         F.min("_pos").alias("_first"), F.count("*").alias("_n")
     )
@@ -80,7 +86,7 @@ def spread_ranked_id(df: DataFrame, day: Column, partition: list[str], order: li
     )
 
 
-def assign_error_ids(rejected: DataFrame) -> DataFrame:
+def assign_error_ids(rejected: DataFrame, scratch: ScratchSpace | None = None) -> DataFrame:
     """error_id for each reject, unique together with batch_id.
 
     Rejects with no timestamp use day 0.  One batch-day of rejects is not
@@ -88,7 +94,7 @@ def assign_error_ids(rejected: DataFrame) -> DataFrame:
     over tasks with :func:`spread_ranked_id`.
     """
     day = F.coalesce(day_number("transaction_datetime"), F.lit(0).cast("long"))
-    return spread_ranked_id(rejected, day, ["batch_id"], REJECT_ORDER, "error_id")
+    return spread_ranked_id(rejected, day, ["batch_id"], REJECT_ORDER, "error_id", scratch)
 
 
 def assign_report_ids(grouped: DataFrame, grain: list[str]) -> DataFrame:

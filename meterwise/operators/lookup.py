@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise import schemas
+from meterwise.config import ScratchSpace
 from meterwise.functions.columns import (
     exact_price,
     fits_money,
@@ -175,7 +176,7 @@ def price_transactions(staged: DataFrame, dims: Dimensions, discount_divisor: in
     return facts_from_classified(classify(staged, dims, discount_divisor))
 
 
-def rejects_from_classified(classified: DataFrame) -> DataFrame:
+def rejects_from_classified(classified: DataFrame, scratch: ScratchSpace | None = None) -> DataFrame:
     """Quarantined rows with reason, message and a repeatable error id.
 
     ``error_description`` names the reason and the staged key that failed.
@@ -193,7 +194,7 @@ def rejects_from_classified(classified: DataFrame) -> DataFrame:
         .when(F.col("reason") == "city", F.format_string("City not found for user %s: %s", F.col("user_id").cast("string"), F.coalesce(F.col("city_code"), F.lit("NULL"))))
         .otherwise(F.format_string("Plan not found for user %s: %s", F.col("user_id").cast("string"), F.coalesce(F.col("account_type"), F.lit("NULL"))))
     )
-    with_ids = assign_error_ids(rejected)
+    with_ids = assign_error_ids(rejected, scratch)
     return with_ids.select(
         "error_id",
         "transaction_id",

@@ -90,7 +90,7 @@ def close_runs(wh: Warehouse, runs: DataFrame) -> None:
 
 def _run_row(wh: Warehouse, name: str, start: dt.datetime) -> DataFrame:
     token = uuid.uuid4().hex
-    row = wh.spark.range(1).select(
+    return wh.spark.range(1).select(
         _job_id(name, token).alias("job_id"),
         F.lit(name).alias("job_name"),
         F.lit(start).cast("timestamp_ntz").alias("start_time"),
@@ -99,7 +99,6 @@ def _run_row(wh: Warehouse, name: str, start: dt.datetime) -> DataFrame:
         F.lit(None).cast("long").alias("records_processed"),
         F.lit(None).cast("long").alias("errors_logged"),
     )
-    return ScratchSpace(wh.spark, "run")(row)
 
 
 def open_run(wh: Warehouse, name: str, start: dt.datetime) -> DataFrame:
@@ -138,11 +137,11 @@ def apply_retention(wh: Warehouse, now: dt.datetime) -> None:
     from the folders about to be overwritten.
     """
     runs, logs = audit.retained(wh.runs(), wh.run_logs(), now)
-    scratch = ScratchSpace(wh.spark, "retention")
-    runs, logs = scratch(runs, "runs"), scratch(logs, "logs")
-    # Runs are rewritten folded, one finish event each (an open run keeps status Running).
-    runs.withColumn("event", F.lit("finish")).write.mode("overwrite").parquet(wh.path("ledger", "runs"))
-    logs.write.mode("overwrite").parquet(wh.path("ledger", "run_logs"))
+    with ScratchSpace(wh.spark, "retention") as scratch:
+        runs, logs = scratch(runs, "runs"), scratch(logs, "logs")
+        # Runs are rewritten folded, one finish event each (an open run keeps status Running).
+        runs.withColumn("event", F.lit("finish")).write.mode("overwrite").parquet(wh.path("ledger", "runs"))
+        logs.write.mode("overwrite").parquet(wh.path("ledger", "run_logs"))
 
 
 # ---------------------------------------------------------------- dimensions
@@ -188,10 +187,9 @@ def stage(wh: Warehouse, raw: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """Outcome of a load run and the evaluation it wrote."""
+    """Outcome of a load run, one row per batch."""
 
     outcome: DataFrame
-    evaluation: LoadEvaluation
 
 
 def load_batch(
@@ -230,10 +228,12 @@ def load_batch(
     prior = wh.fact_keys_for_months(months) if wh.exists("facts") else None
     ev = evaluate_load(staged, wh.dimensions(), prior)
 
-    record_load(wh, ev.outcome, lambda load_id: _write_load(wh, ev, load_id), start, clock)
+    outcome = ScratchSpace(spark, "outcome")(ev.outcome)
+    record_load(wh, outcome, lambda load_id: _write_load(wh, ev, load_id), start, clock)
+    ev.scratch.remove()
     if drain and own_staging:
         drain_staging(wh)
-    return LoadResult(outcome=ev.outcome, evaluation=ev)
+    return LoadResult(outcome=outcome)
 
 
 def record_load(
@@ -245,7 +245,8 @@ def record_load(
     as stored once the run is committed, after all is written.
     """
     load_id = _job_id(audit.LOAD_JOB, uuid.uuid4().hex, F.col("batch_id"))
-    started = ScratchSpace(wh.spark, "load-runs")(
+    scratch = ScratchSpace(wh.spark, "load-runs")
+    started = scratch(
         outcome.select(
             load_id.alias("job_id"),
             F.lit(audit.LOAD_JOB).alias("job_name"),
@@ -277,6 +278,7 @@ def record_load(
     # The batch_runs append commits the rows written above; a run closes only after it.
     runs.select(*BATCH_RUNS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "batch_runs"))
     close_runs(wh, runs)
+    scratch.remove()
 
 
 def append_rows(wh: Warehouse, name: str, rows: DataFrame, load_id: F.Column) -> int:
@@ -340,16 +342,16 @@ def replace_days(wh: Warehouse, fresh: DataFrame, in_scope: F.Column, months: li
     """
     if not months:
         return
-    scratch = ScratchSpace(wh.spark, "summary-replace")
-    kept = wh.summary().where(F.col("mo_key").isin(months) & ~in_scope)
-    merged = scratch(kept.unionByName(fresh.select(*SUMMARY_COLUMNS)), "merged")
-    present = {r["mo_key"] for r in merged.select("mo_key").distinct().toLocalIterator()}
-    merged.hint("rebalance", "mo_key").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("mo_key").parquet(wh.path("summary"))
-    for mo in months:
-        if mo not in present:
-            merged.limit(0).drop("mo_key").write.mode("overwrite").parquet(wh.path("summary", f"mo_key={mo}"))
+    with ScratchSpace(wh.spark, "summary-replace") as scratch:
+        kept = wh.summary().where(F.col("mo_key").isin(months) & ~in_scope)
+        merged = scratch(kept.unionByName(fresh.select(*SUMMARY_COLUMNS)), "merged")
+        present = {r["mo_key"] for r in merged.select("mo_key").distinct().toLocalIterator()}
+        merged.hint("rebalance", "mo_key").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("mo_key").parquet(wh.path("summary"))
+        for mo in months:
+            if mo not in present:
+                merged.limit(0).drop("mo_key").write.mode("overwrite").parquet(wh.path("summary", f"mo_key={mo}"))
 
 
 def replace_date_range(wh: Warehouse, fresh: DataFrame, start: dt.date, end: dt.date) -> None:
@@ -373,11 +375,10 @@ def refresh_summary(
     lo, hi = start.strftime("%Y%m%d"), end.strftime("%Y%m%d")
     try:
         if start <= end:
-            fresh = ScratchSpace(wh.spark, "summary-fresh")(
-                daily_summary(wh.facts(), wh.dimensions(), start, end)
-            )
-            replace_date_range(wh, fresh, start, end)
-            written = fresh.count()
+            with ScratchSpace(wh.spark, "summary-fresh") as scratch:
+                fresh = scratch(daily_summary(wh.facts(), wh.dimensions(), start, end))
+                replace_date_range(wh, fresh, start, end)
+                written = fresh.count()
         else:
             written = 0
     except Exception:
@@ -432,37 +433,35 @@ def refresh_days(
     stored facts), replaced in the summary, and the rows of the touched days
     are returned.  Only the months holding those days are rewritten.
     """
-    spark = wh.spark
     run = open_run(wh, audit.SUMMARY_JOB, clock())
     try:
         facts = wh.facts() if facts is None else facts
-        days = ScratchSpace(spark, "touched-days")(
-            touched.select("transaction_date", "mo_key").distinct(), "touched"
-        )
-        pairs = [(r["transaction_date"], r["mo_key"]) for r in days.toLocalIterator()]
-        months = sorted({mo for _, mo in pairs})
-        day_keys = sorted({d.strftime("%Y%m%d") for d, _ in pairs})
-        scope = days.select("transaction_date")
-        recompute = facts.where(F.col("mo_key").isin(months)).join(scope, "transaction_date", "left_semi")
-        fresh = ScratchSpace(spark, "days-fresh")(
-            daily_summary_all_dates(recompute, wh.dimensions())
-        )
-        replace_days(wh, fresh, F.col("day_key").isin(day_keys), months)
+        with ScratchSpace(wh.spark, "touched-days") as scratch:
+            days = scratch(touched.select("transaction_date", "mo_key").distinct(), "touched")
+            pairs = [(r["transaction_date"], r["mo_key"]) for r in days.toLocalIterator()]
+            months = sorted({mo for _, mo in pairs})
+            day_keys = sorted({d.strftime("%Y%m%d") for d, _ in pairs})
+            scope = days.select("transaction_date")
+            recompute = facts.where(F.col("mo_key").isin(months)).join(scope, "transaction_date", "left_semi")
+            fresh = scratch(daily_summary_all_dates(recompute, wh.dimensions()), "fresh")
+            replace_days(wh, fresh, F.col("day_key").isin(day_keys), months)
+            written = fresh.count()
     except Exception:
         close_run(wh, run, clock(), FAILED, None, None)
         raise
-    close_run(wh, run, clock(), COMPLETED, fresh.count(), None)
+    close_run(wh, run, clock(), COMPLETED, written, None)
     return wh.summary().where(F.col("mo_key").isin(months) & F.col("day_key").isin(day_keys))
 
 
 def refresh_new_days(wh: Warehouse, clock: Clock = system_clock) -> DataFrame:
     """Recompute the summary days of all loads since the last such refresh; return their rows."""
     loads = wh.committed_batches().join(wh.refreshed_loads(), ["batch_id", "load_id"], "left_anti")
-    loads = ScratchSpace(wh.spark, "loads-to-refresh")(loads)
-    if loads.isEmpty():
-        return wh.summary().where("false")
-    rows = refresh_days(wh, wh.facts_to_refresh(), clock=clock)
-    loads.select(*LOAD_KEY.fieldNames()).write.mode("append").parquet(wh.path("ledger", "refreshed_loads"))
+    with ScratchSpace(wh.spark, "loads-to-refresh") as scratch:
+        loads = scratch(loads)
+        if loads.isEmpty():
+            return wh.summary().where("false")
+        rows = refresh_days(wh, wh.facts_to_refresh(), clock=clock)
+        loads.select(*LOAD_KEY.fieldNames()).write.mode("append").parquet(wh.path("ledger", "refreshed_loads"))
     return rows
 
 

@@ -30,10 +30,11 @@ class LoadEvaluation:
     outcome: DataFrame
     facts: DataFrame
     kept: DataFrame
+    scratch: ScratchSpace
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return rejects_from_classified(self.kept)
+        return rejects_from_classified(self.kept, self.scratch)
 
 
 def evaluate_load(
@@ -58,6 +59,7 @@ def evaluate_load(
         outcome=outcome,
         facts=facts_from_classified(kept),
         kept=kept,
+        scratch=scratch,
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from frames import data_dir
 from pyspark.sql import functions as F
 
-from meterwise.config import new_run_folder
+from meterwise.config import list_dir, new_run_folder, shared_root
 from meterwise.operators import audit
 from meterwise.plans import jobs
 from meterwise.sources.tables import read_dimensions, read_table
@@ -37,6 +37,20 @@ def test_rerun_adds_nothing_and_staging_is_drained(spark, loaded):
     assert left == failed and left
 
 
+def test_finished_jobs_leave_only_the_batch_outcome_outside_the_warehouse(spark):
+    folder, shared = data_dir("sf0.001"), f"{shared_root(spark)}/meterwise"
+    wh = Warehouse(spark, new_run_folder(spark, "tidy-test"))
+    jobs.load_dimensions(wh, read_dimensions(spark, folder))
+    jobs.stage(wh, read_table(spark, folder, "usage_staged").where("batch_id % 40 = 0"))
+    before = set(list_dir(spark, shared))
+    result = jobs.load_batch(wh)
+    jobs.refresh_summary(wh, "2024-03-01", "2024-04-30")
+    jobs.refresh_days(wh, wh.facts().where("mo_key = 202406"))
+    left = set(list_dir(spark, shared)) - before
+    assert {name.rsplit("-", 1)[0] for name in left} <= {"outcome", "tidy-test"}
+    assert result.outcome.count() == wh.batch_runs().count() > 0
+
+
 def test_refresh_twice_and_adjacent_ranges(spark, loaded):
     whole = rows(jobs.refresh_summary(loaded, "2024-03-01", "2024-04-30"))
     assert rows(jobs.refresh_summary(loaded, "2024-03-01", "2024-04-30")) == whole
