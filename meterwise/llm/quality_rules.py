@@ -2,8 +2,9 @@
 
 Per text: the share of symbols, of repeated lines and of words in repeated
 passages, and the mean word length.  Quantile sketches of these measures,
-merged per language and source, say what is usual there; a text far outside
-that range goes.  All work is done by Spark's own functions.
+merged per language and source, say what is usual there; a text far above
+that goes.  Junk raises a group's upper values, so the limits are taken from the
+lower half of each group.  All work is done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -16,11 +17,16 @@ from meterwise.llm.columns import SPACE, cut_lineage
 SYMBOLS = "#*$%&|<>"
 PASSAGE = 8  # words in a window that counts as repeated if the text has it twice
 
-#: Measures and the smallest upper limit of each, however uniform its group is.
-MEASURES = {"symbol_share": 0.01, "line_share": 0.5, "repeat_share": 0.3, "word_length": 12.0}
+#: Measures and how far above its group's median a value is always usual, however uniform the group is.
+MEASURES = {"symbol_share": 0.01, "line_share": 0.05, "repeat_share": 0.05, "word_length": 0.5}
 
-#: How far beyond the middle half of its group a value is still usual, in widths of that half.
-REACH = 6.0
+#: How far above its group's median a value is still usual, in steps from the lower quartile to the median.
+REACH = 16.0
+
+#: What each share is counted in.  In a text of few units one repeat is a large share, so the limit
+#: there is higher by ``CHANCE`` standard errors.
+UNITS = {"symbol_share": "word_chars", "line_share": "n_lines", "repeat_share": f"n_words / {PASSAGE}"}
+CHANCE = 4.0
 
 #: Groups with fewer texts take the thresholds of their language.
 SMALL_GROUP = 200
@@ -89,11 +95,11 @@ def count_words(docs: DataFrame) -> DataFrame:
 def usual_limits(measured: DataFrame) -> DataFrame:
     """The largest usual value of each measure per lang and source, as columns ``max_<measure>``.
 
-    One sketch per group and measure is built where the rows are and merged; the
+    Texts that fail the fixed rules don't count.  One sketch per group and measure is built where the rows are and merged; the
     sketches of a language's sources merge again into the one that small groups use.
     """
     sketches = cut_lineage(
-        measured.where("n_words > 0")
+        measured.where("not base_failed")
         .groupBy("lang", "source")
         .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in MEASURES])
     )
@@ -102,13 +108,22 @@ def usual_limits(measured: DataFrame) -> DataFrame:
     )
     joined = sketches.join(by_language, F.col("lang").eqNullSafe(F.col("language")))
     limits = []
-    for name, least in MEASURES.items():
+    for name, margin in MEASURES.items():
         sketch = F.when(F.col("n") >= SMALL_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
-        limits.append(F.greatest(high + REACH * (high - low), F.lit(least)).alias(f"max_{name}"))
+        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.5))
+        limits.append((middle + F.greatest(REACH * (middle - low), F.lit(margin))).alias(f"max_{name}"))
     return joined.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), *limits)
 
 
+def is_usual(name: str) -> Column:
+    """True if a text's measure is within its group's limit, for shares with room for chance in short texts."""
+    limit = F.col(f"max_{name}")
+    if name in UNITS:
+        share = F.least(limit, F.lit(1.0))
+        limit = limit + CHANCE * F.sqrt(share * (1 - share) / F.greatest(F.expr(UNITS[name]), F.lit(1)))
+    return F.col(name) <= limit
+
+
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
     """Fixed and adaptive quality rules on each row of ``docs`` (doc_id, text, lang, source).
 
@@ -124,15 +139,15 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
         .withColumn("line_share", F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)))
         .withColumn("repeat_share", F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)))
         .withColumn("word_length", F.col("word_chars") / F.greatest("n_words", F.lit(1)))
+        .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     )
     same_group = F.col("lang").eqNullSafe(F.col("in_lang")) & F.col("source").eqNullSafe(F.col("in_source"))
     judged = measured.join(usual_limits(measured), same_group, "left")
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    usual = F.lit(True)
+    kept = ~F.col("base_failed")
     for name in MEASURES:
-        usual = usual & (F.col(name) <= F.col(f"max_{name}"))
+        kept = kept & is_usual(name)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.coalesce(usual, F.lit(False))).alias("kept"))
+    return judged.select("doc_id", *counts, "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"))
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
