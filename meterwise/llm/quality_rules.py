@@ -4,7 +4,8 @@ Per text: the share of symbols, of repeated lines and of words in repeated
 passages, and the mean word length.  Quantile sketches of these measures,
 merged per language and source, say what is usual there; a text far above
 that goes.  Junk raises a group's upper values, so the limits are taken from the
-lower half of each group.  All work is done by Spark's own functions.
+lower half of each group, and a source's limit stays near that of its language:
+a source made up mostly of junk can't set its own standard.  All work is done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -18,14 +19,17 @@ SYMBOLS = "#*$%&|<>"
 PASSAGE = 8  # words in a window that counts as repeated if the text has it twice
 
 #: Measures and how far above its group's median a value is always usual, however uniform the group is.
-MEASURES = {"symbol_share": 0.01, "line_share": 0.05, "repeat_share": 0.05, "word_length": 0.5}
+MEASURES = {"symbol_share": 0.02, "line_share": 0.05, "repeat_share": 0.05, "word_length": 0.5}
 
 #: How far above its group's median a value is still usual, in steps from the lower quartile to the median.
 REACH = 16.0
 
-#: What each share is counted in.  In a text of few units one repeat is a large share, so the limit
+#: How far a source's limit may be above that of its language.
+LEEWAY = {"symbol_share": 0.05, "line_share": 0.1, "repeat_share": 0.1, "word_length": 1.0}
+
+#: What repeats are counted in.  In a text of few units one repeat is a large share, so the limit
 #: there is higher by ``CHANCE`` standard errors.
-UNITS = {"symbol_share": "word_chars", "line_share": "n_lines", "repeat_share": f"n_words / {PASSAGE}"}
+UNITS = {"line_share": "n_lines", "repeat_share": f"n_words / {PASSAGE}"}
 CHANCE = 4.0
 
 #: Groups with fewer texts take the thresholds of their language.
@@ -92,11 +96,18 @@ def count_words(docs: DataFrame) -> DataFrame:
     )
 
 
+def upper_limit(sketch: Column, margin: float) -> Column:
+    """The largest value that is usual among those in a sketch."""
+    low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.5))
+    return middle + F.greatest(REACH * (middle - low), F.lit(margin))
+
+
 def usual_limits(measured: DataFrame) -> DataFrame:
     """The largest usual value of each measure per lang and source, as columns ``max_<measure>``.
 
     Texts that fail the fixed rules don't count.  One sketch per group and measure is built where the rows are and merged; the
-    sketches of a language's sources merge again into the one that small groups use.
+    sketches of a language's sources merge again into the one that small groups use
+    and that bounds the limits of the others.
     """
     sketches = cut_lineage(
         measured.where("not base_failed")
@@ -109,14 +120,14 @@ def usual_limits(measured: DataFrame) -> DataFrame:
     joined = sketches.join(by_language, F.col("lang").eqNullSafe(F.col("language")))
     limits = []
     for name, margin in MEASURES.items():
-        sketch = F.when(F.col("n") >= SMALL_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.5))
-        limits.append((middle + F.greatest(REACH * (middle - low), F.lit(margin))).alias(f"max_{name}"))
+        own, common = upper_limit(F.col(name), margin), upper_limit(F.col(f"all_{name}"), margin)
+        bounded = F.when(F.col("n") >= SMALL_GROUP, F.least(own, common + LEEWAY[name])).otherwise(common)
+        limits.append(bounded.alias(f"max_{name}"))
     return joined.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), *limits)
 
 
 def is_usual(name: str) -> Column:
-    """True if a text's measure is within its group's limit, for shares with room for chance in short texts."""
+    """True if a text's measure is within its group's limit, for repeats with room for chance in short texts."""
     limit = F.col(f"max_{name}")
     if name in UNITS:
         share = F.least(limit, F.lit(1.0))
