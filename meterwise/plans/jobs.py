@@ -175,9 +175,22 @@ def write_calendar(wh: Warehouse, start: dt.date | None = None, end: dt.date | N
 
 
 def stage(wh: Warehouse, raw: DataFrame) -> DataFrame:
-    """Write a delivered feed into the staging table as one new delivery folder."""
-    delivery = uuid.uuid4().hex[:16]
-    stage_transactions(raw).write.parquet(wh.path("staging", f"delivery={delivery}"))
+    """Write a delivered feed into the staging table as one new delivery folder.
+
+    Rows of batches that are already loaded are set aside in ``late``, where
+    ``Warehouse.late_rows`` lists them: no load would read them from staging.
+    """
+    delivery, rows = uuid.uuid4().hex[:16], stage_transactions(raw)
+    if wh.exists("ledger", "batch_runs"):
+        with ScratchSpace(wh.spark, "delivery") as scratch:
+            rows, done = scratch(rows), wh.committed_batches().select("batch_id").distinct()
+            late = rows.join(done, "batch_id", "left_semi").select(*rows.columns)
+            if not late.isEmpty():
+                late.write.parquet(wh.path("late", f"delivery={delivery}"))
+            on_time = rows.join(done, "batch_id", "left_anti").select(*rows.columns)
+            on_time.write.parquet(wh.path("staging", f"delivery={delivery}"))
+    else:
+        rows.write.parquet(wh.path("staging", f"delivery={delivery}"))
     wh.staged_deliveries.append(delivery)
     return wh.staging()
 

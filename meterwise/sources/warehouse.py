@@ -5,6 +5,7 @@
     <root>/dimensions/<cities|plans|services|subscribers>
     <root>/calendar
     <root>/staging        one folder per delivered feed (delivery=<id>)
+    <root>/late           delivered rows whose batch was already loaded, one folder per feed
     <root>/facts          partitioned by mo_key; rows carry batch_id and load_id
     <root>/rejects        partitioned by mo_key; rows carry batch_id and load_id
     <root>/summary        partitioned by mo_key
@@ -124,6 +125,10 @@ class Warehouse:
         done = self.committed_batches().select("batch_id").distinct()
         return staged.join(done, "batch_id", "left_anti").select(*schemas.USAGE_STAGED.fieldNames())
 
+    def late_rows(self) -> DataFrame:
+        """Rows delivered after their batch was loaded; they are neither facts nor rejects."""
+        return self._read(schemas.USAGE_STAGED, "late")
+
     def committed_batches(self) -> DataFrame:
         """(batch_id, load_id) of every load recorded as Completed: the commit marker."""
         return (
