@@ -4,7 +4,8 @@ Plain patterns find assignments (``password = ...``), access key ids and long
 hexadecimal runs.  Longer base64 and hexadecimal runs, PEM blocks and signed
 tokens are only candidates: each is decoded and reported only if the bytes
 parse as a private key (nested lengths that add up) or the header of a signed
-token names its algorithm.
+token names its algorithm.  Keys may be wrapped over lines, also inside string
+literals, where a line end is written as a backslash and a letter.
 """
 
 from __future__ import annotations
@@ -26,15 +27,23 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-PEM = re.compile(r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+PEM = re.compile(r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----((?:[^-]|-(?!----))++)-----END \1-----")
+PEM_HEADERS = re.compile(r"\s*((?:[A-Za-z][A-Za-z0-9-]*:[^\n]*\n\s*)*)")
+WRITTEN_END = re.compile(r"\\{1,4}[nr]")
+LITERAL_GAP = re.compile(r"""["'][\s+,\\]*["']""")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
+NEXT_LINE = re.compile(r"""[\x20\t]*(?:\r?\n|(?:\\{1,4}r)?\\{1,4}n)[\x20\t]*([A-Za-z0-9+/_-]+={0,2})""")
+KEY_START = re.compile(r"M[A-P]|b3BlbnNzaC1rZXktdjE")  # base64 of a DER sequence or the OpenSSH mark
 ONLY_HEX = re.compile(r"(?:[0-9A-Fa-f]{2})+")
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "key_block", "key", "signed_token")
 
-INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
+INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+LONGEST_KEY = 1 << 16  # bytes, several times the largest in use
+#: Starts of the object ids of password-based encryption, PKCS#5 and PKCS#12.
+PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 OPENSSH_MAGIC = b"openssh-key-v1\x00"
 
 
@@ -68,7 +77,7 @@ def der_elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """True if ``data`` is an OpenSSH key or the DER form of an RSA, EC or PKCS#8 private key."""
+    """True if ``data`` is an OpenSSH key or the DER form of an RSA, EC or PKCS#8 private key, encrypted or not."""
     if data.startswith(OPENSSH_MAGIC):
         at = len(OPENSSH_MAGIC)
         for _ in range(3):  # cipher, key derivation and its options, each with its length before it
@@ -78,6 +87,9 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1:
         return False
     inner = der_elements(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [SEQUENCE, OCTETS]:
+        method = der_elements(inner[0][1])
+        return bool(method) and method[0][0] == OBJECT_ID and method[0][1].startswith(PASSWORD_BASED)
     if not inner or inner[0] not in ((INTEGER, b"\x00"), (INTEGER, b"\x01")):
         return False
     tags = [tag for tag, _ in inner]
@@ -95,6 +107,40 @@ def decoded(text: str) -> bytes:
         return b""
 
 
+def is_key_block(body: str) -> bool:
+    """True if what stands between the BEGIN and END lines is a private key, in plain or encrypted form."""
+    body = LITERAL_GAP.sub("\n", WRITTEN_END.sub("\n", body))
+    headers = PEM_HEADERS.match(body)
+    data = decoded(body[headers.end() :])
+    if "ENCRYPTED" in headers[1] and "DEK-Info:" in headers[1]:
+        return len(data) >= 40 and len(data) % 8 == 0  # nothing but whole cipher blocks to see
+    return is_private_key(data)
+
+
+def key_size(start: bytes) -> int:
+    """Bytes of the key that begins with ``start``, as its DER length says, or the most that any key has."""
+    if start[:1] == b"\x30" and start[1] <= 0x82 and start[1] != 0x80:
+        size = max(start[1] - 0x80, 0)
+        return 2 + size + (int.from_bytes(start[2 : 2 + size], "big") if size else start[1])
+    return LONGEST_KEY
+
+
+def wrapped_key_end(text: str, first: re.Match) -> int | None:
+    """Where the private key ends whose base64 lines begin with ``first``; None if they hold none."""
+    lines, ends = [first[0]], [first.end()]
+    width, wanted = len(first[0]), key_size(decoded(first[0][:8]))
+    while len(lines[-1]) == width and len(lines) * width * 3 // 4 < wanted:
+        following = NEXT_LINE.match(text, ends[-1])
+        if not following or len(following[1]) > width:
+            break
+        lines.append(following[1])
+        ends.append(following.end())
+    for n in (len(lines), len(lines) - 1):  # the last may be a word of the text after the key
+        if n and is_private_key(decoded("".join(lines[:n]))):
+            return ends[n - 1]
+    return None
+
+
 def is_signed_token(token: str) -> bool:
     """True if the first part is a JSON header that names an algorithm and the second is JSON too."""
     try:
@@ -119,11 +165,17 @@ def confirmed_spans(text: str) -> list[Span]:
     """Encoded private keys and signed tokens whose decoded structure holds."""
     found = []
     if "PRIVATE KEY-----" in text:
-        found += [Span(m.start(), 3, m.end()) for m in PEM.finditer(text) if is_private_key(decoded(m[2]))]
+        found += [Span(m.start(), 3, m.end()) for m in PEM.finditer(text) if is_key_block(m[2])]
+    blocks, at = list(found), 0
     for m in ENCODED.finditer(text):
-        run = m[0]
-        if is_private_key(decoded(run)) or ONLY_HEX.fullmatch(run) and is_private_key(bytes.fromhex(run)):
-            found.append(Span(m.start(), 4, m.end()))
+        if m.start() < at or any(block.start < m.start() < block.end for block in blocks):
+            continue
+        end = wrapped_key_end(text, m) if KEY_START.match(m[0]) else None
+        if end is None and ONLY_HEX.fullmatch(m[0]) and is_private_key(bytes.fromhex(m[0])):
+            end = m.end()
+        if end is not None:
+            found.append(Span(m.start(), 4, end))
+            at = end
     if "eyJ" in text:
         found += [Span(m.start(), 5, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     return found
