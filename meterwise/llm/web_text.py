@@ -4,6 +4,10 @@ The first pass labels blocks by where they stand (menus, footers, forms and the
 like go; an article stays) and, on pages that mark no article, by length,
 stop-word density and link density.  Short blocks stay undecided; the second
 pass gives them the label of their nearest decided neighbours.
+
+Class and id names are only hints: "content-sidebar-wrap" may hold the whole
+page.  What stands in elements with such names goes if the page has main text
+outside them, and counts like any other text if it hasn't.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ BLOCKS = set(
     "tfoot th thead tr ul".split()
 )
 
-#: Elements, roles and words of class or id names that mark what isn't main text.
+#: Elements and roles that mark what isn't main text, and words of class or id names that hint at it.
 ASIDE_TAGS = set("aside button dialog footer form head menu nav object select svg template".split())
 ASIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 ASIDE_NAMES = set(
@@ -56,6 +60,7 @@ class Block:
     """A run of text between block elements."""
 
     area: str  # "aside", "article" or "page"
+    hints: int = 0  # elements around it whose names hint that it isn't main text
     parts: list[str] = field(default_factory=list)
     linked: int = 0  # characters inside links
     in_list: bool = False
@@ -64,25 +69,27 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def area_of(tag: str, attributes: str, outer: str) -> str:
-    """Where the content of an element stands, given the area around it."""
+def area_of(tag: str, attributes: str, outer: str, hints: int) -> tuple[str, int]:
+    """Where the content of an element stands and the hints against it, given those around the element."""
     if outer == "aside" or tag in ASIDE_TAGS or tag == "header" and outer != "article":
-        return "aside"
+        return "aside", hints
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
     names = set(re.findall(r"[a-z]+", f"{found.get('class', '')} {found.get('id', '')}".lower()))
     hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
-    if hidden or found.get("role", "").lower() in ASIDE_ROLES or tag not in ("html", "body", "main") and names & ASIDE_NAMES:
-        return "aside"
+    if hidden or found.get("role", "").lower() in ASIDE_ROLES:
+        return "aside", hints
     is_article = tag in ("article", "main") or found.get("role") == "main" or found.get("itemprop") == "articleBody"
-    return "article" if is_article else outer
+    if is_article:
+        return "article", hints
+    return outer, hints + (tag not in ("html", "body") and bool(names & ASIDE_NAMES))
 
 
 def blocks_of(page: str) -> list[Block]:
     """The blocks of a page in order, those without text left out."""
     blocks, stack, at = [Block("page")], [], 0  # the stack holds open elements and their areas
 
-    def area() -> str:
-        return stack[-1][1] if stack else "page"
+    def area() -> tuple[str, int]:
+        return stack[-1][1] if stack else ("page", 0)
 
     def close(tag: str, within: tuple[str, ...] = ()) -> None:
         for depth in range(len(stack) - 1, -1, -1):
@@ -118,14 +125,14 @@ def blocks_of(page: str) -> list[Block]:
             if tag == "li":
                 close("li", ("ul", "ol", "menu"))
             if tag not in EMPTY and not match[3].endswith("/"):
-                stack.append((tag, area_of(tag, match[3], area())))
+                stack.append((tag, area_of(tag, match[3], *area())))
         if tag in BLOCKS:
             links = 0
-            blocks.append(Block(area(), in_list=tag == "li" and not match[1]))
+            blocks.append(Block(*area(), in_list=tag == "li" and not match[1]))
         elif tag == "br":
             add(" ")
-        elif blocks[-1].area != area():  # an inline element, such as an advert, in a block of another area
-            blocks.append(Block(area()))
+        elif (blocks[-1].area, blocks[-1].hints) != area():  # an inline element, such as an advert, in a block of another area
+            blocks.append(Block(*area()))
     add(page[at:])
     return [block for block in blocks if any(part.strip() for part in block.parts)]
 
@@ -145,9 +152,25 @@ def first_label(block: Block, text: str, marked: bool) -> bool | None:
     return sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words) >= 0.1
 
 
+def set_hinted_aside(blocks: list[tuple[Block, str]]) -> None:
+    """Move blocks aside that have more hints against them than the page's main text."""
+    inside = [(block, text) for block, text in blocks if block.area != "aside"]
+    articles = [block.hints for block, _ in inside if block.area == "article"]
+    least = min(articles or [block.hints for block, _ in inside], default=0)
+    marked = bool(articles)
+    if not any(block.hints <= least and first_label(block, text, marked) for block, text in inside):
+        # Nothing there is sure to be main text: text under more hints is, if it reads like prose.
+        prose = [b.hints for b, text in inside if first_label(Block("page", linked=b.linked), text, False)]
+        least = max(least, min(prose, default=0))
+    for block, _ in inside:
+        if block.hints > least:
+            block.area = "aside"
+
+
 def main_text(page: str) -> str:
     """The main text of a page: its blocks joined by line feeds, white space within each made one space."""
     blocks = [(block, text) for block in blocks_of(page) if (text := block.text())]
+    set_hinted_aside(blocks)
     marked = any(block.area == "article" for block, _ in blocks)
     labels = [first_label(block, text, marked) for block, text in blocks]
     before, after = list(labels), list(labels)
