@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from meterwise.llm.columns import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_ROWS = 20_000  # documents of one source decided in one go
+BLOCK_ROWS = 5_000  # documents of one source decided in one go
 BLOCKS_JOINED = 64  # blocks whose open documents meet in the next round
 LANDING = 14  # documents kept for the landing, each about half as long as the next, beside two open ones
 UNIT = "doc_id bigint, size bigint, source_id int, block bigint, chance double"
