@@ -90,16 +90,21 @@ def search_blocks(anchors: DataFrame, vectors: DataFrame, by_label: bool, k: int
     low, high).  With ``by_label`` only vectors of the anchor's label count, else
     only those of other labels.  Every block of vectors meets every block of anchors.
     """
-    part = F.col("label") if by_label else F.lit(0)
-    sizes = lambda rows, name: rows.groupBy(part.alias("part")).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
-    blocks = cut_lineage(sizes(vectors, "vector_blocks").join(sizes(anchors, "anchor_blocks"), "part"))
+    n_blocks = F.ceil(F.count("*") / BLOCK_ROWS)
+    if by_label:
+        sizes = lambda rows, name: rows.groupBy("label").agg(n_blocks.alias(name))
+        blocks = cut_lineage(sizes(vectors, "vector_blocks").join(sizes(anchors, "anchor_blocks"), "label"))
+        counted = lambda rows: rows.join(blocks, "label").withColumn("part", F.col("label"))
+    else:
+        numbers = {name: F.lit(rows.agg(n_blocks).first()[0]) for name, rows in [("vector_blocks", vectors), ("anchor_blocks", anchors)]}
+        counted = lambda rows: rows.where(numbers["anchor_blocks"] > 0).withColumns({**numbers, "part": F.lit(0)})
     dealt = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     columns = ["vec_id", "label", "codes", "windows"]
     plain = vectors.withColumn("windows", F.lit(None).cast(anchors.schema["windows"].dataType))
     sides = [
-        plain.withColumn("part", part).join(blocks, "part").select("part", dealt("vector_blocks").alias("v"), every("anchor_blocks").alias("a"), *columns),
-        anchors.withColumn("part", part).join(blocks, "part").select("part", every("vector_blocks").alias("v"), dealt("anchor_blocks").alias("a"), *columns),
+        counted(plain).select("part", dealt("vector_blocks").alias("v"), every("anchor_blocks").alias("a"), *columns),
+        counted(anchors).select("part", every("vector_blocks").alias("v"), dealt("anchor_blocks").alias("a"), *columns),
     ]
     return sides[0].union(sides[1]).groupBy("part", "v", "a").applyInArrow(block_search(by_label, k), FOUND)
 
