@@ -32,8 +32,8 @@ PATHS = pa.schema(
     [("conv_id", pa.int64()), ("depth", pa.int64()), ("node", pa.binary()), ("parent", pa.binary()), ("chars", pa.int64()), ("ends", pa.int64())]
 )
 TOTALS = pa.schema([(n, pa.int64()) for n in ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")])
-ID_TEXTS = pa.schema([("conv_id", pa.int64()), ("depth", pa.int64()), ("first_id", pa.int64()), ("ids", pa.string())])
-DIGESTS = pa.schema([("conv_id", pa.int64()), ("depth", pa.int64()), ("ends_sha256", pa.string())])
+ID_TEXTS = pa.schema([("node", pa.binary()), ("first_id", pa.int64()), ("ids", pa.string())])
+DIGESTS = pa.schema([("node", pa.binary()), ("ends_sha256", pa.string())])
 
 
 def ddl(schema: pa.Schema) -> str:
@@ -127,29 +127,29 @@ def send_totals(nodes: Iterator[tuple], queue: MessageQueue) -> Iterator[tuple]:
 
 def join_ids(ends: Iterator[tuple]) -> Iterator[tuple]:
     """Sorted ids of the conversations that end at each node, joined into texts of bounded length."""
-    node, ids = None, []
-    for conv_id, depth, end in ends:
-        if ids and ((conv_id, depth) != node or len(ids) == IDS_JOINED):
-            yield (*node, ids[0], ",".join(map(str, ids)))
+    last, ids = None, []
+    for node, conv_id in ends:
+        if ids and (node != last or len(ids) == IDS_JOINED):
+            yield last, ids[0], ",".join(map(str, ids))
             ids = []
-        node = (conv_id, depth)
-        ids.append(end)
+        last = node
+        ids.append(conv_id)
     if ids:
-        yield (*node, ids[0], ",".join(map(str, ids)))
+        yield last, ids[0], ",".join(map(str, ids))
 
 
 def hash_ids(texts: Iterator[tuple]) -> Iterator[tuple]:
-    node, digest = None, None
-    for conv_id, depth, _, ids in texts:
-        if (conv_id, depth) == node:
+    last, digest = None, None
+    for node, _, ids in texts:
+        if node == last:
             digest.update(b",")
         else:
-            if node:
-                yield (*node, digest.hexdigest())
-            node, digest = (conv_id, depth), hashlib.sha256()
+            if last is not None:
+                yield last, digest.hexdigest()
+            last, digest = node, hashlib.sha256()
         digest.update(ids.encode())
-    if node:
-        yield (*node, digest.hexdigest())
+    if last is not None:
+        yield last, digest.hexdigest()
 
 
 def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -172,17 +172,24 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     if conversations is not None:
         nothing = [F.lit(None).cast(kind).alias(name) for name, kind in steps.dtypes[1:]]
         steps = steps.union(conversations.select(F.col("conv_id").cast("long"), *nothing))
-    steps = steps.where("conv_id is not null").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "digest")
+    # Dealt by a hash: Spark drops a repartition by the column itself where it takes the union's parts to be
+    # dealt by it already, and adaptive execution may since have put a conversation's turns into two tasks.
+    steps = steps.where("conv_id is not null").repartition(F.xxhash64("conv_id")).sortWithinPartitions("conv_id", "turn", "digest")
     paths = cut_lineage(steps.mapInArrow(lambda batches: in_batches(trace_paths(rows_of(batches)), PATHS), ddl(PATHS)))
 
-    nodes = paths.groupBy("node").agg(F.min("conv_id").alias("owner"), F.count("*").alias("n_convs"), F.sum("ends").alias("n_ends"))
+    nodes = paths.groupBy("node", "depth").agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.sum("ends").alias("n_ends")
+    )
     nodes = cut_lineage(nodes)
-    owned = (F.col("conv_id") == F.col("owner")).cast("long")
+    # One row a shard and node, so that openings shared by many meet their totals in few rows.
     shard = F.pmod(F.xxhash64("conv_id"), F.lit(-(-paths.count() // SHARD_ROWS) or 1))
-    held = paths.join(nodes, "node").groupBy(shard.alias("shard"), "depth", "node", "parent", "owner", "n_convs").agg(
-        F.max(owned).alias("owned"),
-        F.max(owned * (F.col("n_ends") == F.col("n_convs")).cast("long")).alias("leaves"),
-        F.max(owned * (F.col("n_convs") - 1) * F.col("chars")).alias("saved"),
+    held = paths.groupBy(shard.alias("shard"), "node", "parent").agg(F.min("conv_id").alias("least"), F.max("chars").alias("chars"))
+    owned = (F.col("least") == F.col("conv_id")).cast("long")
+    held = held.join(nodes, "node").select(
+        *["shard", "depth", "node", "parent", "conv_id", "n_convs"],
+        owned.alias("owned"),
+        (owned * (F.col("n_ends") == F.col("n_convs")).cast("long")).alias("leaves"),
+        (owned * (F.col("n_convs") - 1) * F.col("chars")).alias("saved"),
     )
     held = held.repartition("shard").sortWithinPartitions("shard", F.desc("depth"), "node")
     parts = held.mapInArrow(lambda batches: in_batches(send_totals(rows_of(batches), MessageQueue()), TOTALS), ddl(TOTALS))
@@ -192,10 +199,11 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
         *[F.sum(name).alias(name) for name in ("n_children", "n_leaves", "saved_tokens")],
     )
 
-    ends = paths.where("ends = 1").join(nodes, "node").select(F.col("owner").alias("conv_id"), "depth", F.col("conv_id").alias("end"))
-    ends = ends.repartitionByRange("conv_id", "depth", "end").sortWithinPartitions("conv_id", "depth", "end")
+    ends = paths.where("ends = 1").select("node", "conv_id")
+    ends = ends.repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
     texts = ends.mapInArrow(lambda batches: in_batches(join_ids(rows_of(batches)), ID_TEXTS, 100), ddl(ID_TEXTS))
-    texts = texts.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "first_id")
+    texts = texts.repartition("node").sortWithinPartitions("node", "first_id")
     digests = texts.mapInArrow(lambda batches: in_batches(hash_ids(rows_of(batches)), DIGESTS), ddl(DIGESTS))
+    digests = nodes.select("node", "conv_id", "depth").join(digests, "node", "left").drop("node")
     nobody = F.sha2(F.lit(""), 256)
-    return totals.join(digests, ["conv_id", "depth"], "left").withColumn("ends_sha256", F.coalesce("ends_sha256", nobody))
+    return totals.join(digests, ["conv_id", "depth"]).withColumn("ends_sha256", F.coalesce("ends_sha256", nobody))
