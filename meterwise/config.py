@@ -19,6 +19,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    # Spark may take a union of tables dealt by one key to be dealt by it as a whole, although adaptive
+    # execution has since dealt its parts differently; a grouping by that key then splits groups.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 

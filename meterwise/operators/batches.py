@@ -34,16 +34,18 @@ def _load_order():
 
 def batch_outcomes(
     classified: DataFrame,
-    prior_keys: DataFrame | None = None,
+    stored_keys: DataFrame | None = None,
     scratch: ScratchSpace | None = None,
 ) -> DataFrame:
     """One row per batch: batch_id, loaded_at, status, records_processed, errors_logged.
 
     ``classified`` holds the distinct staged rows as produced by
-    :func:`meterwise.operators.lookup.classify`.  ``prior_keys`` optionally
-    holds fact keys ``(transaction_id, mo_key)`` already stored by earlier
-    completed loads; batches repeating one of them fail.  The result is small
-    (one row per batch), read from small tables written to the shared folder.
+    :func:`meterwise.operators.lookup.classify`.  ``stored_keys`` optionally
+    holds the fact keys that are already stored, with their batch:
+    transaction_id, mo_key, batch_id and loaded_at.  They count as facts of that
+    batch, so a batch that arrived later and shares one now fails: such batches
+    are in the result too, with no rows of their own processed.  The result is
+    small (one row per batch), read from small tables written to the shared folder.
     """
     keep = scratch or ScratchSpace(classified.sparkSession, "batch-outcome")
     is_fact = F.col("reason").isNull()
@@ -63,29 +65,20 @@ def batch_outcomes(
         .groupBy("transaction_id", "mo_key", "batch_id")
         .agg(F.count("*").alias("n"))
     )
+    if stored_keys is not None:
+        met = keep(stored_keys.join(keys.select("transaction_id", "mo_key").distinct(), ["transaction_id", "mo_key"], "left_semi"))
+        held = met.select("transaction_id", "mo_key", "batch_id", F.lit(1).cast("long").alias("n"))
+        keys = keys.unionByName(held).groupBy("transaction_id", "mo_key", "batch_id").agg(F.sum("n").alias("n"))
+        others = met.groupBy("batch_id").agg(F.min("loaded_at").alias("loaded_at"))
+        others = others.join(per_batch, "batch_id", "left_anti")
+        none = {name: F.lit(0).cast("long") for name in ("n_facts", "n_rejects", "n_bad")}
+        per_batch = per_batch.unionByName(others.withColumns(none))
     dup_batches = keys.where(F.col("n") > 1).select("batch_id").distinct().withColumn(
         "dup_in_batch", F.lit(True)
     )
-    if prior_keys is not None:
-        prior_hits = (
-            keys.join(prior_keys.select("transaction_id", "mo_key").distinct(), ["transaction_id", "mo_key"], "left_semi")
-            .select("batch_id")
-            .distinct()
-            .withColumn("prior_conflict", F.lit(True))
-        )
-    else:
-        prior_hits = None
-
-    intrinsic = per_batch.join(dup_batches, "batch_id", "left")
-    if prior_hits is not None:
-        intrinsic = intrinsic.join(prior_hits, "batch_id", "left")
-    else:
-        intrinsic = intrinsic.withColumn("prior_conflict", F.lit(None).cast("boolean"))
-    intrinsic = intrinsic.withColumn(
+    intrinsic = per_batch.join(dup_batches, "batch_id", "left").withColumn(
         "intrinsic_ok",
-        (F.col("n_bad") == 0)
-        & F.col("dup_in_batch").isNull()
-        & F.col("prior_conflict").isNull(),
+        (F.col("n_bad") == 0) & F.col("dup_in_batch").isNull(),
     ).select("batch_id", "loaded_at", "n_facts", "n_rejects", "intrinsic_ok")
     intrinsic = keep(intrinsic)
 

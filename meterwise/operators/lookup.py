@@ -154,8 +154,8 @@ def classify(staged: DataFrame, dims: Dimensions, discount_divisor: int = 1) ->
 FACT_COLUMNS = schemas.FACTS.fieldNames()
 
 
-def facts_from_classified(classified: DataFrame) -> DataFrame:
-    """Priced facts of classified rows; rows whose amount overflows are left out."""
+def facts_from_classified(classified: DataFrame, *more: str) -> DataFrame:
+    """Priced facts of classified rows, with the columns ``more``; rows whose amount overflows are left out."""
     return classified.where(
         F.col("reason").isNull() & F.coalesce(F.col("amount_fits"), F.lit(True))
     ).select(
@@ -168,6 +168,7 @@ def facts_from_classified(classified: DataFrame) -> DataFrame:
         F.col("amount_exact").cast(schemas.MONEY).alias("amount"),
         "currency",
         "mo_key",
+        *more,
     )
 
 

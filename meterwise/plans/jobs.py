@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterwise import schemas
-from meterwise.config import ScratchSpace, delete_path, list_dir
+from meterwise.config import ScratchSpace, delete_path
 from meterwise.functions.columns import month_key, rtrim_blanks
 from meterwise.operators import audit
 from meterwise.operators.batches import COMPLETED, FAILED
+from meterwise.operators.lookup import facts_from_classified
 from meterwise.operators.quality import dimension_checks
 from meterwise.operators.summary import (
     SUMMARY_COLUMNS,
@@ -34,7 +35,18 @@ from meterwise.operators.summary import (
 from meterwise.plans.loading import LoadEvaluation, evaluate_load
 from meterwise.sources.calendar import calendar_dimension
 from meterwise.sources.tables import Dimensions, stage_transactions
-from meterwise.sources.warehouse import BATCH_RUNS, LOAD_KEY, REFRESH_RANGES, Warehouse
+from meterwise.sources.warehouse import (
+    BATCH_RUNS,
+    FACT_SOURCE,
+    REFRESH_RANGES,
+    REFRESHED_LOADS,
+    REJECTS_REPLACED,
+    WITHDRAWN,
+    Warehouse,
+)
+
+#: Deliveries of this name hold failed batches, which only a new delivery or a retry can change.
+WAITING = "waiting-"
 
 Clock = Callable[[], dt.datetime | F.Column]
 
@@ -175,22 +187,9 @@ def write_calendar(wh: Warehouse, start: dt.date | None = None, end: dt.date | N
 
 
 def stage(wh: Warehouse, raw: DataFrame) -> DataFrame:
-    """Write a delivered feed into the staging table as one new delivery folder.
-
-    Rows of batches that are already loaded are set aside in ``late``, where
-    ``Warehouse.late_rows`` lists them: no load would read them from staging.
-    """
-    delivery, rows = uuid.uuid4().hex[:16], stage_transactions(raw)
-    if wh.exists("ledger", "batch_runs"):
-        with ScratchSpace(wh.spark, "delivery") as scratch:
-            rows, done = scratch(rows), wh.committed_batches().select("batch_id").distinct()
-            late = rows.join(done, "batch_id", "left_semi").select(*rows.columns)
-            if not late.isEmpty():
-                late.write.parquet(wh.path("late", f"delivery={delivery}"))
-            on_time = rows.join(done, "batch_id", "left_anti").select(*rows.columns)
-            on_time.write.parquet(wh.path("staging", f"delivery={delivery}"))
-    else:
-        rows.write.parquet(wh.path("staging", f"delivery={delivery}"))
+    """Write a delivered feed into the staging table as one new delivery folder."""
+    delivery = uuid.uuid4().hex[:16]
+    stage_transactions(raw).write.parquet(wh.path("staging", f"delivery={delivery}"))
     wh.staged_deliveries.append(delivery)
     return wh.staging()
 
@@ -200,62 +199,125 @@ def stage(wh: Warehouse, raw: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """Outcome of a load run, one row per batch."""
+    """What a load run decided, one row per batch that it looked at."""
 
     outcome: DataFrame
 
 
-def load_batch(
-    wh: Warehouse,
-    staged: DataFrame | None = None,
-    clock: Clock = system_clock,
-    drain: bool = True,
-) -> LoadResult:
-    """Load every staged batch not yet completed, in order of arrival.
+def load_batch(wh: Warehouse, clock: Clock = system_clock) -> LoadResult:
+    """Load whatever is staged, so that facts, rejects and outcomes are those of one load of all rows ever delivered.
 
     Rows failing a lookup go to rejects, the rest are priced into facts
     partitioned by mo_key; a batch with an undated fact, an overflowing
-    amount or a repeated fact key writes nothing.  Each batch appends one run
-    and one log message; the run record commits the batch's rows.  Batches
-    already committed are skipped, so rerunning adds no rows.  With ``drain``,
-    delivery folders staged by this process whose batches all completed are
-    removed afterwards.  For a replay, ``clock`` may give a column of the batches,
-    such as their ``loaded_at``, instead of a time.
+    amount or a repeated fact key writes nothing and waits in staging.
+
+    Rows may reach a batch that is loaded already.  Those it holds are dropped,
+    others are added to it.  If they make it fail, its facts and rejects are
+    withdrawn and all its rows wait in staging.  Stored batches that share a fact
+    key with staged rows are decided again, in order of arrival.
+
+    Each batch whose state changes appends one run and one log message; the run
+    records commit all changes at once.  Staging is drained after that.  Without new
+    deliveries nothing is read and nothing changes.  For a replay, ``clock`` may give
+    a column of the batches, such as their ``loaded_at``, instead of a time.
     """
-    spark = wh.spark
-    start = clock()
-    own_staging = staged is None
-    if own_staging:
-        # Each delivery is distinct already; only rows staged in two
-        # deliveries need another distinct (and its shuffle).
-        deliveries = [n for n in list_dir(spark, wh.path("staging")) if n.startswith("delivery=")]
-        staged = wh.staging() if len(deliveries) <= 1 else wh.staging().distinct()
-    else:
-        staged = staged.distinct()
-    if not own_staging and wh.exists("ledger", "batch_runs"):
-        done = wh.committed_batches().select("batch_id").distinct()
-        staged = staged.join(done, "batch_id", "left_anti")
-    months = staged.select(month_key("transaction_datetime").alias("mo_key")).where(
-        "mo_key is not null"
-    ).distinct()
-    prior = wh.fact_keys_for_months(months) if wh.exists("facts") else None
-    ev = evaluate_load(staged, wh.dimensions(), prior)
-
-    outcome = ScratchSpace(spark, "outcome")(ev.outcome)
-    record_load(wh, outcome, lambda load_id: _write_load(wh, ev, load_id), start, clock)
-    ev.scratch.remove()
-    if drain and own_staging:
-        drain_staging(wh)
-    return LoadResult(outcome=outcome)
+    start, deliveries = clock(), wh.deliveries()
+    scratch = ScratchSpace(wh.spark, "outcome")
+    if all(name.startswith(WAITING) for name in deliveries):
+        return LoadResult(wh.spark.createDataFrame([], "batch_id bigint, loaded_at timestamp_ntz, status string"))
+    before = scratch(wh.batch_outcomes()).withColumnRenamed("status", "status_before")
+    with ScratchSpace(wh.spark, "staged") as work:
+        staged, stored = wh.staging(deliveries), before.where(F.col("status_before") == COMPLETED)
+        first = before.isEmpty()
+        if not first:
+            staged = work(add_to_batches(wh, staged, before.select("batch_id", "loaded_at"), stored.select("batch_id")))
+        ev = evaluate_load(staged, wh.dimensions(), None if first else wh.fact_keys(staged_months(staged)))
+
+        # Stored batches met only through a fact key have no staged rows; they change only if they fail.
+        present = ev.classified.select("batch_id").distinct().withColumn("staged", F.lit(True))
+        outcome = ev.outcome.join(before.select("batch_id", "status_before"), "batch_id", "left").join(present, "batch_id", "left")
+        completes = (F.col("status") == COMPLETED) & F.col("staged")
+        changed = completes | (F.col("status") != F.coalesce("status_before", F.lit("")))
+        outcome = scratch(outcome.withColumn("changed", F.coalesce(changed, F.lit(False))))
+
+        failed = outcome.where(F.col("status") == FAILED)
+        waiting = ev.classified.join(failed, "batch_id", "left_semi").select(*schemas.USAGE_STAGED.fieldNames())
+        undone = None
+        if not first:
+            again = outcome.where("changed").join(stored.select("batch_id"), "batch_id", "left_semi")
+            undone = work(undone_loads(wh, again))
+            withdrawn = again.where(F.col("status") == FAILED).select("batch_id", "loaded_at")
+            if not withdrawn.isEmpty():
+                back = wh.delivered_rows().join(withdrawn, "batch_id").select(*waiting.columns)
+                waiting = waiting.unionByName(back).distinct()
+        # Kept before the commit: rows that a crash leaves staged twice count once.
+        waits = f"{WAITING}{uuid.uuid4().hex[:12]}"
+        waiting.write.parquet(wh.path("staging", f"delivery={waits}"))
+        runs = outcome.where("changed")
+        if not runs.isEmpty():
+            record_load(wh, runs, lambda load_id: _write_load(wh, ev, load_id), start, clock, undone)
+        ev.scratch.remove()
+    drain_staging(wh, deliveries)
+    return LoadResult(outcome)
+
+
+def staged_months(staged: DataFrame) -> list[int | None]:
+    """Month keys of the staged rows, a short list."""
+    return [row[0] for row in staged.select(month_key("transaction_datetime")).distinct().collect()]
+
+
+def add_to_batches(wh: Warehouse, staged: DataFrame, known: DataFrame, stored: DataFrame) -> DataFrame:
+    """Staged rows as a load has to judge them, given what their batches hold already.
+
+    A batch keeps the arrival time of its first rows.  Rows that a stored batch
+    holds are left out.  A stored batch that gets new rows brings back its rejects,
+    since they are numbered together with the new ones.
+    """
+    arrivals = staged.groupBy("batch_id").agg(F.min("loaded_at").alias("staged_at"))
+    arrivals = arrivals.join(known, "batch_id", "left").select("batch_id", F.coalesce("loaded_at", "staged_at").alias("loaded_at"))
+    columns = [name for name in staged.columns if name != "loaded_at"]
+    rows = staged.select(*columns).distinct()
+    late = rows.join(stored, "batch_id", "left_semi")
+    held = wh.delivered_rows(staged_months(late)).select([F.col(name).alias(f"held_{name}") for name in columns])
+    # Equal in every column, NULLs included; rows without a batch_id or id don't occur.
+    same = [rows[name].eqNullSafe(held[f"held_{name}"]) for name in columns]
+    new = rows.join(held, same, "left_anti")
+    grown = new.join(stored, "batch_id", "left_semi").select("batch_id").distinct()
+    back = wh.stored_rejects().withColumnRenamed("amount", "usage_amount").join(grown, "batch_id", "left_semi").select(*columns)
+    return new.unionByName(back).join(arrivals, "batch_id").select(*staged.columns)
+
+
+def undone_loads(wh: Warehouse, again: DataFrame) -> DataFrame:
+    """Ledger records that take back earlier loads of the batches in ``again``, decided anew.
+
+    All of a failing batch's loads are withdrawn; one that completes keeps its
+    facts, and its new load holds all its rejects.
+    """
+    loads = wh.loads().where("completed and not withdrawn").select("batch_id", "load_id")
+    record = F.when(F.col("status") == FAILED, WITHDRAWN).otherwise(REJECTS_REPLACED)
+    return loads.join(again, "batch_id").select(
+        F.col("load_id").alias("job_id"),
+        "batch_id",
+        "loaded_at",
+        record.alias("status"),
+        F.lit(None).cast("long").alias("records_processed"),
+        F.lit(None).cast("long").alias("errors_logged"),
+    )
 
 
 def record_load(
-    wh: Warehouse, outcome: DataFrame, write: Callable[[F.Column], None], start: dt.datetime | F.Column, clock: Clock
+    wh: Warehouse,
+    outcome: DataFrame,
+    write: Callable[[F.Column], None],
+    start: dt.datetime | F.Column,
+    clock: Clock,
+    undone: DataFrame | None = None,
 ) -> None:
     """Run ``write`` as one ledger run for each batch of ``outcome``.
 
     ``write`` gets the column that tags a batch's rows with its run.  They count
-    as stored once the run is committed, after all is written.
+    as stored once the run is committed, after all is written; what ``undone``
+    records about earlier loads takes effect at the same moment.
     """
     load_id = _job_id(audit.LOAD_JOB, uuid.uuid4().hex, F.col("batch_id"))
     scratch = ScratchSpace(wh.spark, "load-runs")
@@ -288,8 +350,10 @@ def record_load(
     runs = ended().withColumns(
         {"status": F.col("outcome"), "records_processed": F.col("n_facts"), "errors_logged": F.col("n_rejects")}
     )
-    # The batch_runs append commits the rows written above; a run closes only after it.
-    runs.select(*BATCH_RUNS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "batch_runs"))
+    # This append, of one file, commits the rows written above; a run closes only after it.
+    commit = runs.select(*BATCH_RUNS.fieldNames())
+    commit = commit if undone is None else commit.unionByName(undone)
+    commit.coalesce(1).write.mode("append").parquet(wh.path("ledger", "batch_runs"))
     close_runs(wh, runs)
     scratch.remove()
 
@@ -307,7 +371,7 @@ def append_rows(wh: Warehouse, name: str, rows: DataFrame, load_id: F.Column) ->
 
 def _write_load(wh: Warehouse, ev: LoadEvaluation, load_id: F.Column) -> None:
     """Append facts and rejects tagged with their load id; check the written counts."""
-    tables = {"facts": ev.facts, "rejects": ev.rejects}
+    tables = {"facts": facts_from_classified(ev.kept, *FACT_SOURCE), "rejects": ev.rejects}
     written = {name: append_rows(wh, name, rows, load_id) for name, rows in tables.items()}
     expected = ev.outcome.agg(
         F.coalesce(F.sum("records_processed"), F.lit(0)).alias("facts"),
@@ -320,16 +384,19 @@ def _write_load(wh: Warehouse, ev: LoadEvaluation, load_id: F.Column) -> None:
         )
 
 
-def drain_staging(wh: Warehouse) -> None:
-    """Remove delivery folders this process staged once all their batches are committed."""
-    spark = wh.spark
-    for delivery in list(wh.staged_deliveries):
+def drain_staging(wh: Warehouse, deliveries: list[str]) -> None:
+    """Empty the named deliveries, whose rows are stored or wait in a newer one.
+
+    Those of this process are removed with their folder, others are overwritten
+    with an empty table.
+    """
+    for delivery in deliveries:
         path = wh.path("staging", f"delivery={delivery}")
-        batches = spark.read.parquet(path).select("batch_id").distinct()
-        pending = batches.join(wh.committed_batches().select("batch_id"), "batch_id", "left_anti")
-        if pending.isEmpty():
-            delete_path(spark, path)
+        if delivery in wh.staged_deliveries:
+            delete_path(wh.spark, path)
             wh.staged_deliveries.remove(delivery)
+        else:
+            wh.spark.createDataFrame([], schemas.USAGE_STAGED).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 # ---------------------------------------------------------------- summary
@@ -467,29 +534,24 @@ def refresh_days(
 
 
 def refresh_new_days(wh: Warehouse, clock: Clock = system_clock) -> DataFrame:
-    """Recompute the summary days of all loads since the last such refresh; return their rows."""
-    loads = wh.committed_batches().join(wh.refreshed_loads(), ["batch_id", "load_id"], "left_anti")
+    """Recompute the summary days of all loads and withdrawals since the last such refresh; return their rows."""
     with ScratchSpace(wh.spark, "loads-to-refresh") as scratch:
-        loads = scratch(loads)
+        loads = scratch(wh.loads_to_refresh())
         if loads.isEmpty():
             return wh.summary().where("false")
-        rows = refresh_days(wh, wh.facts_to_refresh(), clock=clock)
-        loads.select(*LOAD_KEY.fieldNames()).write.mode("append").parquet(wh.path("ledger", "refreshed_loads"))
+        rows = refresh_days(wh, wh.facts_of(loads), clock=clock)
+        loads.select(*REFRESHED_LOADS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "refreshed_loads"))
     return rows
 
 
 def update_warehouse(wh: Warehouse, clock: Clock = system_clock) -> DataFrame:
-    """Load the staged batches not tried before, refresh the days they touch, link those days' facts.
+    """Load whatever is staged, refresh the days it touches, link those days' facts.
 
     Returns transaction_id, mo_key, batch_id and report_id of every stored fact on
     a touched day.  Days of loads that an interrupted update left unrefreshed are
-    caught up too; without new batches nothing changes.
+    caught up too; without new deliveries nothing changes.
     """
-    tried = wh.batch_runs().select("batch_id").distinct()
-    new = wh.staging().join(tried, "batch_id", "left_anti")
-    if not new.isEmpty():
-        load_batch(wh, new, clock)
-        drain_staging(wh)
+    load_batch(wh, clock)
     fresh = ScratchSpace(wh.spark, "touched-summary")(refresh_new_days(wh, clock))
     day = F.date_format("transaction_date", "yyyyMMdd")
     months = [row.mo_key for row in fresh.select("mo_key").distinct().collect()]
@@ -500,7 +562,7 @@ def update_warehouse(wh: Warehouse, clock: Clock = system_clock) -> DataFrame:
 
 def _batch_arrivals(wh: Warehouse) -> DataFrame:
     """batch_id and loaded_at of every completed batch in the ledger."""
-    return wh.batch_runs().where(F.col("status") == COMPLETED).select("batch_id", "loaded_at")
+    return wh.batch_outcomes().where(F.col("status") == COMPLETED).select("batch_id", "loaded_at")
 
 
 def backfill_summary(
@@ -508,14 +570,14 @@ def backfill_summary(
 ) -> DataFrame:
     """Refresh the summary one calendar month at a time, resuming after a stop.
 
-    Months whose exact sub-range was refreshed after the latest load are
-    skipped, so a restart continues from the first month not done and facts
+    Months whose exact sub-range was refreshed after facts last changed, by
+    whatever job, are skipped, so a restart continues from the first month not done and facts
     loaded since are never left out.
     """
     start, end = _as_date(start), _as_date(end)
     done = set()
     if wh.exists("ledger", "refresh_ranges"):
-        loads = wh.runs().where((F.col("job_name") == audit.LOAD_JOB) & (F.col("status") == COMPLETED))
+        loads = wh.runs().join(wh.batch_runs().select("job_id"), "job_id", "left_semi")
         last_load = loads.agg(F.max("end_time")).first()[0] or dt.datetime.min
         refreshes = wh.refresh_ranges().where(F.col("status") == COMPLETED)
         fresh = refreshes.join(wh.runs().where(F.col("start_time") >= F.lit(last_load)).select("job_id"), "job_id")
@@ -560,7 +622,7 @@ def build_warehouse(
     write_calendar(wh)
     stage(wh, raw_usage)
     staged_rows = wh.spark.read.parquet(wh.path("staging", f"delivery={wh.staged_deliveries[-1]}")).count()
-    result = load_batch(wh, clock=clock)
+    load_batch(wh, clock)
     refresh_summary(wh, summary_range[0], summary_range[1], clock)
     links = wh.linked_facts()
     summary = wh.summary()
@@ -573,7 +635,7 @@ def build_warehouse(
         "staged_rows": staged_rows,
         "facts": links.count(),
         "rejects": wh.rejects().count(),
-        "failed_batches": result.outcome.where(F.col("status") == FAILED).count(),
+        "failed_batches": wh.batch_outcomes().where(F.col("status") == FAILED).count(),
         "summary_rows": totals["summary_rows"],
         "total_spent": totals["total_spent"],
         "linked_facts": links.where(F.col("report_id").isNotNull()).count(),

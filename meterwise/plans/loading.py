@@ -40,7 +40,7 @@ class LoadEvaluation:
 def evaluate_load(
     staged: DataFrame,
     dims: Dimensions,
-    prior_keys: DataFrame | None = None,
+    stored_keys: DataFrame | None = None,
     discount_divisor: int = 1,
 ) -> LoadEvaluation:
     """Classify distinct staged rows once and derive what a load would write.
@@ -51,7 +51,7 @@ def evaluate_load(
     """
     scratch = ScratchSpace(staged.sparkSession, "load")
     classified = scratch(classify(staged, dims, discount_divisor), "classified")
-    outcome = batch_outcomes(classified, prior_keys, scratch)
+    outcome = batch_outcomes(classified, stored_keys, scratch)
     done = completed_batches(outcome)
     kept = classified.join(done, "batch_id", "left_semi")
     return LoadEvaluation(

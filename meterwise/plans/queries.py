@@ -141,9 +141,7 @@ def load_dimensions(spark, folder):
 def load_batch(spark, folder):
     """Outcome of loading every batch of the feed into a fresh warehouse."""
     wh = _loaded_warehouse(spark, folder)
-    return wh.batch_runs().select(
-        "batch_id", "loaded_at", "status", "records_processed", "errors_logged"
-    )
+    return wh.batch_outcomes()
 
 
 def retry_failed_batches(spark, folder):

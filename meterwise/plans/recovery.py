@@ -16,7 +16,7 @@ from meterwise.operators.lookup import classify, facts_from_classified, rejects_
 from meterwise.operators.profiles import near_miss_keys
 from meterwise.operators.recovery import STORED, correct_near_misses, storage_outcomes
 from meterwise.plans import jobs
-from meterwise.sources.warehouse import BATCH_RUNS, Warehouse
+from meterwise.sources.warehouse import BATCH_RUNS, FACT_SOURCE, Warehouse
 
 REPROCESS_JOB = "reject_reprocess"
 
@@ -32,12 +32,12 @@ def retry_failed_batches(wh: Warehouse, clock: jobs.Clock = jobs.system_clock) -
     ones go to the quarantine; the rest become facts.  Returns one row per
     distinct staged row with its outcome and, if stored, its amount.
     """
-    start = clock()
+    start, deliveries = clock(), wh.deliveries()
     scratch = ScratchSpace(wh.spark, "retry")
-    failed = wh.batch_runs().where(F.col("status") == FAILED).select("batch_id")
-    staged = wh.staging().join(failed, "batch_id", "left_semi").distinct()
+    failed = scratch(wh.batch_outcomes().where(F.col("status") == FAILED).select("batch_id"))
+    staged = wh.staging(deliveries).join(failed, "batch_id", "left_semi").distinct()
     rows = scratch(classify(staged, wh.dimensions()), "classified")
-    stored_keys = wh.fact_keys_for_months(rows.select("mo_key").distinct())
+    stored_keys = wh.fact_keys(jobs.staged_months(rows))
     rows = scratch(storage_outcomes(rows, stored_keys, within=["batch_id"]), "judged")
     stored, rejected = F.col("outcome") == STORED, F.col("reason").isNotNull()
     batches = rows.groupBy("batch_id").agg(
@@ -48,13 +48,16 @@ def retry_failed_batches(wh: Warehouse, clock: jobs.Clock = jobs.system_clock) -
     )
 
     def write(load_id: F.Column) -> None:
-        jobs.append_rows(wh, "facts", facts_from_classified(rows.where(stored)), load_id)
+        jobs.append_rows(wh, "facts", facts_from_classified(rows.where(stored), *FACT_SOURCE), load_id)
         jobs.append_rows(wh, "rejects", rejects_from_classified(rows.where(rejected)), load_id)
         faulty = rows.where(~stored & ~rejected).select(*schemas.QUARANTINE.fieldNames())
         jobs.append_rows(wh, "quarantine", faulty, load_id)
 
     jobs.record_load(wh, batches, write, start, clock)
-    jobs.drain_staging(wh)
+    others = wh.staging(deliveries).join(failed, "batch_id", "left_anti").select(*schemas.USAGE_STAGED.fieldNames())
+    if not others.isEmpty():  # delivered since the last load, which has yet to take them in
+        jobs.stage(wh, others)
+    jobs.drain_staging(wh, deliveries)
     outcome = F.when(rejected, "rejected").otherwise(F.col("outcome")).alias("outcome")
     return rows.select("transaction_id", "batch_id", "transaction_datetime", outcome, _stored_amount())
 
@@ -75,15 +78,17 @@ def reprocess_rejects(wh: Warehouse, clock: jobs.Clock = jobs.system_clock) -> D
         corrected.write.mode("overwrite").parquet(wh.path("dimensions", "subscribers"))
 
         arrivals = wh.batch_runs().groupBy("batch_id").agg(F.min("loaded_at").alias("loaded_at"))
-        rejects = wh.rejects().withColumnsRenamed({"amount": "usage_amount", "reason": "first_reason"})
+        rejects = wh.stored_rejects().withColumnsRenamed(
+            {"amount": "usage_amount", "reason": "first_reason", "load_id": "reject_load"}
+        )
         rejects = rejects.drop("mo_key", "error_description").join(arrivals, "batch_id")
         rows = scratch(classify(rejects, wh.dimensions()), "classified")
-        stored_keys = wh.fact_keys_for_months(rows.select("mo_key").distinct())
+        stored_keys = wh.fact_keys(jobs.staged_months(rows))
         rows = scratch(storage_outcomes(rows, stored_keys), "judged")
 
         stored, load_id = rows.where(F.col("outcome") == STORED), F.lit(run.first()["job_id"])
-        n_stored = jobs.append_rows(wh, "facts", facts_from_classified(stored), load_id)
-        resolved = stored.select("batch_id", load_id.alias("load_id"), "error_id")
+        n_stored = jobs.append_rows(wh, "facts", facts_from_classified(stored, *FACT_SOURCE), load_id)
+        resolved = stored.select("batch_id", load_id.alias("load_id"), "reject_load", "error_id")
         resolved.write.mode("append").parquet(wh.path("resolved_rejects"))
         commit = stored.groupBy(load_id.alias("job_id"), "batch_id").agg(
             F.min("loaded_at").alias("loaded_at"),

@@ -4,8 +4,7 @@
 
     <root>/dimensions/<cities|plans|services|subscribers>
     <root>/calendar
-    <root>/staging        one folder per delivered feed (delivery=<id>)
-    <root>/late           delivered rows whose batch was already loaded, one folder per feed
+    <root>/staging        one folder per delivered feed (delivery=<id>); waiting-<id> holds failed batches
     <root>/facts          partitioned by mo_key; rows carry batch_id and load_id
     <root>/rejects        partitioned by mo_key; rows carry batch_id and load_id
     <root>/summary        partitioned by mo_key
@@ -18,22 +17,25 @@
     <root>/quarantine     partitioned by mo_key; faulty rows of retried batches
 
 Facts and rejects are append-only.  Every row carries the ``load_id`` of the
-run that wrote it, and a row is visible only when the ledger records that run
-as the Completed load of its batch: the ledger append is the commit.  An
+run that wrote it, and a row is visible only while the ledger records that run
+as a Completed load of its batch: the ledger append is the commit.  An
 attempt that crashed before its ledger append stays invisible, and its retry
 writes under a new load_id, so a retry never doubles rows and never has to
-overwrite or delete another attempt's files.  Staged rows of committed
-batches count as drained.
+overwrite or delete another attempt's files.
+
+A batch may be loaded in several parts, each a load of its own.  Should rows that
+arrive later make the batch fail, the ledger withdraws all its loads; should they
+bring rejects, it replaces those of the earlier loads.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from meterwise import schemas
-from meterwise.config import configure, path_exists
+from meterwise.config import configure, list_dir, path_exists
 from meterwise.sources.tables import Dimensions
 
 REFRESH_RANGES = StructType.fromJson(
@@ -71,11 +73,18 @@ def _with_load_id(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField("load_id", LongType(), True)])
 
 
-STORED_FACTS = _with_load_id(schemas.FACTS)
+# Facts also keep the delivered values they were derived from, so that a batch can go back to staging.
+FACT_SOURCE = ["transaction_datetime", "usage_amount"]
+STORED_FACTS = _with_load_id(StructType(schemas.FACTS.fields + [schemas.USAGE_STAGED[name] for name in FACT_SOURCE]))
 STORED_REJECTS = _with_load_id(schemas.REJECTS)
 STORED_QUARANTINE = _with_load_id(schemas.QUARANTINE)
 LOAD_KEY = StructType([StructField("batch_id", LongType(), True), StructField("load_id", LongType(), True)])
-RESOLVED_REJECTS = StructType([*LOAD_KEY.fields, StructField("error_id", LongType(), True)])
+RESOLVED_REJECTS = StructType([*LOAD_KEY.fields, StructField("reject_load", LongType(), True), StructField("error_id", LongType(), True)])
+REFRESHED_LOADS = StructType([*LOAD_KEY.fields, StructField("withdrawn", BooleanType(), True)])
+
+# What the ledger records about an earlier load, beside the outcomes Completed and Failed.
+WITHDRAWN = "Withdrawn"
+REJECTS_REPLACED = "Rejects replaced"
 
 
 # Ledger runs are stored as events: 'start' when a run begins, 'finish' when it ends.
@@ -119,23 +128,43 @@ class Warehouse:
     def calendar(self) -> DataFrame:
         return self._read(schemas.CALENDAR, "calendar")
 
-    def staging(self) -> DataFrame:
-        """Staged rows not yet drained: those of batches without a committed load."""
-        staged = self._read(schemas.USAGE_STAGED, "staging")
-        done = self.committed_batches().select("batch_id").distinct()
-        return staged.join(done, "batch_id", "left_anti").select(*schemas.USAGE_STAGED.fieldNames())
-
-    def late_rows(self) -> DataFrame:
-        """Rows delivered after their batch was loaded; they are neither facts nor rejects."""
-        return self._read(schemas.USAGE_STAGED, "late")
+    def deliveries(self) -> list[str]:
+        """Names of the staged deliveries, those that only wait for a retry included."""
+        return sorted(name.removeprefix("delivery=") for name in list_dir(self.spark, self.path("staging")) if name.startswith("delivery="))
+
+    def staging(self, deliveries: list[str] | None = None) -> DataFrame:
+        """Distinct staged rows, of all deliveries or those named."""
+        names = self.deliveries() if deliveries is None else deliveries
+        if not names:
+            return self.spark.createDataFrame([], schemas.USAGE_STAGED)
+        rows = self.spark.read.schema(schemas.USAGE_STAGED).parquet(*[self.path("staging", f"delivery={name}") for name in names])
+        # Each delivery is distinct already.
+        return rows if len(names) == 1 else rows.distinct()
+
+    def loads(self) -> DataFrame:
+        """One row per load of a batch: what it wrote and whether that still counts."""
+        is_ = lambda status: F.bool_or(F.col("status") == status)
+        return self.batch_runs().groupBy("batch_id", F.col("job_id").alias("load_id")).agg(
+            F.min("loaded_at").alias("loaded_at"),
+            is_("Completed").alias("completed"),
+            is_(WITHDRAWN).alias("withdrawn"),
+            is_(REJECTS_REPLACED).alias("rejects_replaced"),
+            F.max("records_processed").alias("records_processed"),
+            F.max("errors_logged").alias("errors_logged"),
+        )
 
     def committed_batches(self) -> DataFrame:
-        """(batch_id, load_id) of every load recorded as Completed: the commit marker."""
-        return (
-            self.batch_runs()
-            .where(F.col("status") == "Completed")
-            .select("batch_id", F.col("job_id").alias("load_id"))
-            .distinct()
+        """(batch_id, load_id) of every Completed load that was not withdrawn: the commit marker."""
+        return self.loads().where("completed and not withdrawn").select("batch_id", "load_id")
+
+    def batch_outcomes(self) -> DataFrame:
+        """One row per batch tried so far, with the facts and rejects stored for it."""
+        live, zero = F.col("completed") & ~F.col("withdrawn"), F.lit(0)
+        return self.loads().groupBy("batch_id").agg(
+            F.min("loaded_at").alias("loaded_at"),
+            F.when(F.bool_or(live), "Completed").otherwise("Failed").alias("status"),
+            F.coalesce(F.sum(F.when(live, F.col("records_processed"))), zero).cast("long").alias("records_processed"),
+            F.coalesce(F.sum(F.when(live & ~F.col("rejects_replaced"), F.col("errors_logged"))), zero).cast("long").alias("errors_logged"),
         )
 
     def _committed(self, raw: DataFrame, schema: StructType) -> DataFrame:
@@ -160,22 +189,50 @@ class Warehouse:
 
         return link_facts_to_summary(self.facts(), self.summary(), self.dimensions())
 
-    def facts_to_refresh(self) -> DataFrame:
-        """Stored facts of loads that the summary has not taken in yet."""
-        new = self.committed_batches().join(self.refreshed_loads(), ["batch_id", "load_id"], "left_anti")
-        facts = self._read(STORED_FACTS, "facts").join(new, ["batch_id", "load_id"], "left_semi")
+    def loads_to_refresh(self) -> DataFrame:
+        """Loads that the summary has not taken in yet, and withdrawn ones that it still counts."""
+        taken = self._read(REFRESHED_LOADS, "ledger", "refreshed_loads").groupBy("batch_id", "load_id")
+        taken = taken.agg(F.bool_or(F.coalesce("withdrawn", F.lit(False))).alias("taken_out"))
+        loads = self.loads().where("completed").select("batch_id", "load_id", "withdrawn")
+        due = (~F.col("withdrawn") & F.col("taken_out").isNull()) | (F.col("withdrawn") & ~F.col("taken_out"))
+        return loads.join(taken, ["batch_id", "load_id"], "left").where(due).drop("taken_out")
+
+    def facts_of(self, loads: DataFrame) -> DataFrame:
+        """Facts that the given loads (batch_id, load_id) wrote, whether they count or not."""
+        facts = self._read(STORED_FACTS, "facts").join(loads, ["batch_id", "load_id"], "left_semi")
         return facts.select(*schemas.FACTS.fieldNames())
 
-    def refreshed_loads(self) -> DataFrame:
-        return self._read(LOAD_KEY, "ledger", "refreshed_loads")
-
     def rejects(self) -> DataFrame:
         """Quarantined rows of committed batches, without those since stored as facts."""
-        rejects = self._committed(self._read(STORED_REJECTS, "rejects"), schemas.REJECTS)
+        return self.stored_rejects().select(*schemas.REJECTS.fieldNames())
+
+    def stored_rejects(self) -> DataFrame:
+        """The rejects with the load that wrote each."""
+        marker = self.loads().where("completed and not withdrawn and not rejects_replaced")
+        rejects = self._read(STORED_REJECTS, "rejects").join(marker, ["batch_id", "load_id"], "left_semi")
+        rejects = rejects.select(*STORED_REJECTS.fieldNames())
         if not self.exists("resolved_rejects"):
             return rejects
         resolved = self._committed(self._read(RESOLVED_REJECTS, "resolved_rejects"), RESOLVED_REJECTS)
-        return rejects.join(resolved.drop("load_id"), ["batch_id", "error_id"], "left_anti").select(*rejects.columns)
+        resolved = resolved.drop("load_id").withColumnRenamed("reject_load", "load_id")
+        return rejects.join(resolved, ["batch_id", "load_id", "error_id"], "left_anti").select(*rejects.columns)
+
+    def delivered_rows(self, months: list[int | None] | None = None) -> DataFrame:
+        """The rows of committed batches as they were delivered: facts, rejects and quarantined ones.
+
+        Columns are those of staging but for loaded_at.  ``months`` leaves out rows of other months.
+        """
+        columns = [name for name in schemas.USAGE_STAGED.fieldNames() if name != "loaded_at"]
+        tables = [
+            self._committed(self._read(STORED_FACTS, "facts"), STORED_FACTS),
+            self.stored_rejects().withColumnRenamed("amount", "usage_amount"),
+            self.quarantine(),
+        ]
+        if months is not None:
+            known = [month for month in months if month is not None]
+            tables = [rows.where(F.col("mo_key").isin(known) | F.col("mo_key").isNull()) for rows in tables]
+        facts, rejects, quarantine = (rows.select(*columns) for rows in tables)
+        return facts.unionByName(rejects).unionByName(quarantine)
 
     def quarantine(self) -> DataFrame:
         """Rows of retried batches that could not be stored, with the reason as outcome."""
@@ -209,8 +266,8 @@ class Warehouse:
     def refresh_ranges(self) -> DataFrame:
         return self._read(REFRESH_RANGES, "ledger", "refresh_ranges")
 
-    def fact_keys_for_months(self, months: DataFrame) -> DataFrame:
-        """Stored fact keys of the months listed in ``months`` (column mo_key)."""
-        return self.facts().join(months, "mo_key", "left_semi").select(
-            "transaction_id", "mo_key"
-        )
+    def fact_keys(self, months: list[int | None]) -> DataFrame:
+        """Stored fact keys of the given months, with their batch and when it arrived."""
+        facts = self.facts().where(F.col("mo_key").isin([month for month in months if month is not None]))
+        arrivals = self.batch_outcomes().select("batch_id", "loaded_at")
+        return facts.select("transaction_id", "mo_key", "batch_id").join(arrivals, "batch_id")

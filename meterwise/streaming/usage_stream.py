@@ -67,26 +67,15 @@ def staged_rows(stream: DataFrame, staging: str, checkpoint: str) -> DataFrame:
 # ---------------------------------------------------------------- loading
 
 
-def load_outcomes(wh: Warehouse) -> DataFrame:
-    """One row per delivery batch: Completed if any load of it completed, else Failed."""
-    runs = wh.batch_runs()
-    done = F.col("status") == "Completed"
-    return runs.groupBy("batch_id").agg(
-        F.min("loaded_at").alias("loaded_at"),
-        F.when(F.max(done.cast("int")) == 1, "Completed").otherwise("Failed").alias("status"),
-        F.coalesce(F.max(F.when(done, F.col("records_processed"))), F.lit(0)).cast("long").alias("records_processed"),
-        F.coalesce(F.max(F.when(done, F.col("errors_logged"))), F.lit(0)).cast("long").alias("errors_logged"),
-    )
-
-
 def stream_load(stream: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
-    """Load every delivery batch of the stream once; return the per-batch outcome.
+    """Load everything the stream has delivered; return the outcome of every batch so far.
 
-    Batches that an earlier, interrupted run staged and didn't load are loaded too.
+    Rows of a batch may arrive in several files and runs.  What an earlier,
+    interrupted run staged and didn't load is loaded too.
     """
     stage_stream(stream, wh.path("staging"), checkpoint)
-    jobs.load_batch(wh, drain=False)
-    return load_outcomes(wh)
+    jobs.load_batch(wh)
+    return wh.batch_outcomes()
 
 
 def stream_subscriber_spend(stream: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:

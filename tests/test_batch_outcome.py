@@ -56,10 +56,13 @@ def test_chains_resolve_like_sequential_loads(spark, seed):
     assert got == one_by_one(rows)
 
 
-def test_prior_keys_fail_a_repeating_batch(spark):
-    # Made-up keys: batch 1 repeats a key already stored by an earlier load.
+def test_stored_keys_count_as_facts_of_their_batch(spark):
+    # Made-up keys: batch 1 repeats a key of the earlier stored batch 0, and batch 2 one of the later stored batch 9.
     rows = [(1, dt.datetime(2024, 2, 1), None, 5, dt.datetime(2024, 1, 3), 202401, True),
-            (2, dt.datetime(2024, 2, 2), None, 6, dt.datetime(2024, 1, 3), 202401, True)]
-    prior = spark.createDataFrame([(5, 202401)], "transaction_id bigint, mo_key int")
-    got = {r["batch_id"]: r["status"] for r in batch_outcomes(spark.createDataFrame(rows, COLUMNS), prior).collect()}
-    assert got == {1: "Failed", 2: "Completed"}
+            (2, dt.datetime(2024, 2, 2), None, 6, dt.datetime(2024, 1, 3), 202401, True),
+            (3, dt.datetime(2024, 2, 3), None, 8, dt.datetime(2024, 1, 3), 202401, True)]
+    stored = [(5, 202401, 0, dt.datetime(2024, 1, 5)), (6, 202401, 9, dt.datetime(2024, 3, 5)),
+              (7, 202401, 4, dt.datetime(2024, 1, 5)), (8, 202401, 3, dt.datetime(2024, 2, 3))]
+    keys = spark.createDataFrame(stored, "transaction_id bigint, mo_key int, batch_id bigint, loaded_at timestamp_ntz")
+    got = {r["batch_id"]: r["status"] for r in batch_outcomes(spark.createDataFrame(rows, COLUMNS), keys).collect()}
+    assert got == {0: "Completed", 1: "Failed", 2: "Completed", 9: "Failed", 3: "Failed"}
