@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from meterwise.sources.tables import Dimensions
@@ -27,6 +29,22 @@ def subscriber_monthly_spend(facts: DataFrame) -> DataFrame:
     )
 
 
+def spend_limit_alerts(facts: DataFrame, arrivals: DataFrame, limit: Decimal) -> DataFrame:
+    """The batch after which a subscriber's spend of a month first passed ``limit``, one row per subscriber and month.
+
+    Batches count in order of arrival (``arrivals``: batch_id, loaded_at), whenever
+    they were loaded; spend that falls again takes no alert back.
+    """
+    # A subscriber has at most one row per batch and month here.
+    spent = facts.groupBy("user_id", "mo_key", "batch_id").agg(F.sum("amount").alias("amount")).join(arrivals, "batch_id")
+    order = Window.partitionBy("user_id", "mo_key").orderBy("loaded_at", "batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    after = F.struct("loaded_at", "batch_id", F.sum("amount").over(order).cast(MONEY20).alias("spend"))
+    over = spent.withColumn("after", after).where(F.col("after.spend") > F.lit(limit))
+    return over.groupBy("user_id", "mo_key").agg(F.min("after").alias("first")).select(
+        "user_id", "mo_key", "first.batch_id", "first.loaded_at", "first.spend"
+    )
+
+
 def top_subscribers_by_month(monthly: DataFrame, k: int = 10, salt_buckets: int = 64) -> DataFrame:
     """The ``k`` highest-spending subscribers of each month (ties: smaller user_id).
 

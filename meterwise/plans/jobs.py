@@ -540,10 +540,32 @@ def refresh_new_days(wh: Warehouse, clock: Clock = system_clock) -> DataFrame:
         if loads.isEmpty():
             return wh.summary().where("false")
         rows = refresh_days(wh, wh.facts_of(loads), clock=clock)
-        loads.select(*REFRESHED_LOADS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "refreshed_loads"))
+        loads.select(*REFRESHED_LOADS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "refreshed_loads", "summary"))
     return rows
 
 
+def refresh_months(wh: Warehouse, table: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep a monthly table derived from facts up to date; return it.
+
+    ``compute`` gets the facts of whole months and gives their rows, with mo_key.
+    Only months whose facts changed since the last call are read and written.
+    """
+    with ScratchSpace(wh.spark, f"{table}-refresh") as scratch:
+        loads = scratch(wh.loads_to_refresh(table))
+        months = [row[0] for row in wh.facts_of(loads).select("mo_key").distinct().collect()]
+        fresh = compute(wh.facts().where(F.col("mo_key").isin(months)))
+        if months:
+            fresh = scratch(fresh)
+            fresh.hint("rebalance", "mo_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "mo_key"
+            ).parquet(wh.path(table))
+            left = {row[0] for row in fresh.select("mo_key").distinct().collect()}
+            for month in set(months) - left:
+                fresh.limit(0).drop("mo_key").write.mode("overwrite").parquet(wh.path(table, f"mo_key={month}"))
+            loads.select(*REFRESHED_LOADS.fieldNames()).write.mode("append").parquet(wh.path("ledger", "refreshed_loads", table))
+    return wh.read_or_empty(fresh.schema, table)
+
+
 def update_warehouse(wh: Warehouse, clock: Clock = system_clock) -> DataFrame:
     """Load whatever is staged, refresh the days it touches, link those days' facts.
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.config import configure, new_run_folder
-from meterwise.operators import analytics, audit, churn, lookup, profiles, quality, reports, summary
-from meterwise.plans import jobs, recovery
+from meterwise.operators import analytics, audit, churn, lookup, profiles, quality, recommendations, reports, summary
+from meterwise.plans import billing, jobs, layout, recovery
 from meterwise.plans.loading import evaluate_load
 from meterwise.sources import generator, sinks
 from meterwise.sources.calendar import calendar_dimension
@@ -154,6 +154,29 @@ def reprocess_rejects(spark, folder):
     return recovery.reprocess_rejects(_loaded_warehouse(spark, folder))
 
 
+def late_batch_rows(spark, folder):
+    """Load every batch, then the rows that reached their batch later; what became of each of those."""
+    wh, late = _loaded_warehouse(spark, folder), read_table(spark, folder, "usage_late")
+    return recovery.take_late_rows(wh, late.withColumnRenamed("arrived_at", "loaded_at"))
+
+
+def drain_staging(spark, folder):
+    """What still waits in staging after every batch was loaded: the rows of failed batches."""
+    return _loaded_warehouse(spark, folder).staging()
+
+
+def issue_bills(spark, folder):
+    """Each subscriber's monthly bills, with usage that came too late for its own month carried over."""
+    return billing.issue_bills(_loaded_warehouse(spark, folder))
+
+
+def optimize_facts(spark, folder):
+    """Load every batch, rewrite the facts for look-ups, and report the share of files each kind has to read."""
+    wh = _loaded_warehouse(spark, folder)
+    layout.optimize_facts(wh)
+    return layout.lookup_cost(wh)
+
+
 # Batches that arrived from here on are the new ones of the incremental update.
 UPDATE_FROM = dt.datetime(2025, 6, 1)
 
@@ -432,6 +455,20 @@ def churn_risk(spark, folder):
     return churn.churn_risk(facts, dims.subscribers, CHURN_QUARTER)
 
 
+# Services are recommended from what was known at the start of this quarter.
+OFFER_QUARTER = dt.date(2025, 4, 1)
+
+
+def recommend_services(spark, folder):
+    """The five services each subscriber is most likely to start using in the second quarter of 2025."""
+    dims, staged = _setup(spark, folder)
+    # Later batches can't change the outcome of earlier ones.
+    known = staged.where(F.col("loaded_at") < F.lit(dt.datetime.combine(OFFER_QUARTER, dt.time())).cast("timestamp_ntz"))
+    ev = evaluate_load(known, dims)
+    facts = ev.facts.join(ev.outcome.select("batch_id", "loaded_at"), "batch_id")
+    return recommendations.recommend_services(facts, dims.subscribers, dims.services, OFFER_QUARTER)
+
+
 def approx_distinct_subscribers(spark, folder):
     """Facts and estimated active subscribers per month and plan."""
     dims, staged = _setup(spark, folder)

@@ -1,6 +1,6 @@
-"""Jobs that give usage a second chance: failed batches row by row, rejects after corrections.
+"""Jobs that give usage a second chance: late rows, failed batches row by row, rejects after corrections.
 
-Both only append to the warehouse, and what they append counts once their run
+The last two only append to the warehouse, and what they append counts once their run
 is committed.  Running them again adds nothing.
 """
 
@@ -104,3 +104,27 @@ def reprocess_rejects(wh: Warehouse, clock: jobs.Clock = jobs.system_clock) -> D
     return rows.select(
         "transaction_id", "batch_id", "transaction_datetime", F.col("first_reason").alias("reason"), "outcome", _stored_amount()
     )
+
+
+def take_late_rows(wh: Warehouse, late: DataFrame, clock: jobs.Clock = jobs.system_clock) -> DataFrame:
+    """Load rows that reached their batch after it was loaded; return what became of each.
+
+    ``late`` has the staging columns, with the arrival of the row as loaded_at.  One
+    row per distinct row but for that time: 'repeated' if its batch had it already,
+    'failed' if the batch now fails, 'rejected' or 'stored', with the stored amount.
+    """
+    columns = [name for name in schemas.USAGE_STAGED.fieldNames() if name != "loaded_at"]
+    scratch = ScratchSpace(wh.spark, "late-rows")
+    rows = scratch(late.select(*columns).distinct())
+    had = wh.delivered_rows(jobs.staged_months(rows)).unionByName(wh.staging().select(*columns))
+    had = had.select([F.col(name).alias(f"had_{name}") for name in columns])
+    repeated = scratch(rows.join(had, [rows[name].eqNullSafe(had[f"had_{name}"]) for name in columns], "left_semi"))
+
+    jobs.stage(wh, late)
+    jobs.load_batch(wh, clock)
+    status = wh.batch_outcomes().select("batch_id", "status")
+    fresh = classify(rows.exceptAll(repeated), wh.dimensions()).join(status, "batch_id")
+    outcome = F.when(F.col("status") == FAILED, "failed").when(F.col("reason").isNotNull(), "rejected").otherwise(STORED)
+    shown = ["transaction_id", "batch_id", "transaction_datetime", "outcome"]
+    fresh = fresh.withColumn("outcome", outcome).select(*shown, _stored_amount())
+    return fresh.unionByName(repeated.withColumn("outcome", F.lit("repeated")).select(*shown, F.lit(None).cast(schemas.MONEY).alias("amount")))

@@ -7,6 +7,8 @@ folder, processed until caught up, and the final result is returned.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from meterwise.config import configure, new_run_folder
 from meterwise.plans import jobs
 from meterwise.sources.tables import read_dimensions
@@ -46,6 +48,15 @@ def stream_daily_summary(spark, folder):
     return us.stream_daily_summary(_stream(spark, folder), wh, wh.path("checkpoints", "summary"))
 
 
+SPEND_LIMIT = Decimal("10000000.00")
+
+
+def spend_limit_alerts(spark, folder):
+    """Subscribers whose spend of a month passed 10,000,000, and the batch that did it, from the stream."""
+    wh = _warehouse(spark, folder)
+    return us.spend_limit_alerts(_stream(spark, folder), wh, wh.path("checkpoints", "alerts"), SPEND_LIMIT)
+
+
 def stream_dedup_transactions(spark, folder):
     """The first delivery of each (transaction_id, transaction_datetime) in the stream."""
     configure(spark)

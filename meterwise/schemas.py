@@ -59,6 +59,9 @@ USAGE_STAGED = _schema(
     ("loaded_at", TimestampNTZType()),
 )
 
+# Usage that reached a batch after its first delivery.
+USAGE_LATE = StructType([*USAGE_STAGED.fields[:-1], StructField("arrived_at", TimestampNTZType(), True)])
+
 JOB_CONTROL = _schema(
     ("job_id", LongType()),
     ("job_name", StringType()),
@@ -154,6 +157,7 @@ RAW_TABLES = {
     "services": SERVICES,
     "subscribers": SUBSCRIBERS,
     "usage_staged": USAGE_STAGED,
+    "usage_late": USAGE_LATE,
     "job_control": JOB_CONTROL,
     "job_logs": JOB_LOGS,
 }
@@ -166,6 +170,7 @@ __all__ = [
     "SERVICES",
     "SUBSCRIBERS",
     "USAGE_STAGED",
+    "USAGE_LATE",
     "JOB_CONTROL",
     "JOB_LOGS",
     "CALENDAR",

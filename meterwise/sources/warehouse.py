@@ -12,7 +12,8 @@
     <root>/ledger/run_logs
     <root>/ledger/batch_runs       which run loaded which batch
     <root>/ledger/refresh_ranges   which run refreshed which date range
-    <root>/ledger/refreshed_loads  whose facts the summary has taken in
+    <root>/ledger/refreshed_loads  whose facts each derived table has taken in
+    <root>/bills, <root>/ledger/billed_loads, <root>/ledger/bill_runs
     <root>/resolved_rejects        rejects since stored as facts
     <root>/quarantine     partitioned by mo_key; faulty rows of retried batches
 
@@ -106,7 +107,8 @@ class Warehouse:
     def exists(self, *parts: str) -> bool:
         return path_exists(self.spark, self.path(*parts))
 
-    def _read(self, schema: StructType, *parts: str) -> DataFrame:
+    def read_or_empty(self, schema: StructType, *parts: str) -> DataFrame:
+        """The warehouse table at ``parts``, or no rows where none was written yet."""
         path = self.path(*parts)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
@@ -119,14 +121,14 @@ class Warehouse:
 
     def dimensions(self) -> Dimensions:
         return Dimensions(
-            cities=self._read(schemas.CITIES, "dimensions", "cities"),
-            plans=self._read(schemas.PLANS, "dimensions", "plans"),
-            services=self._read(schemas.SERVICES, "dimensions", "services"),
-            subscribers=self._read(schemas.SUBSCRIBERS, "dimensions", "subscribers"),
+            cities=self.read_or_empty(schemas.CITIES, "dimensions", "cities"),
+            plans=self.read_or_empty(schemas.PLANS, "dimensions", "plans"),
+            services=self.read_or_empty(schemas.SERVICES, "dimensions", "services"),
+            subscribers=self.read_or_empty(schemas.SUBSCRIBERS, "dimensions", "subscribers"),
         )
 
     def calendar(self) -> DataFrame:
-        return self._read(schemas.CALENDAR, "calendar")
+        return self.read_or_empty(schemas.CALENDAR, "calendar")
 
     def deliveries(self) -> list[str]:
         """Names of the staged deliveries, those that only wait for a retry included."""
@@ -178,7 +180,11 @@ class Warehouse:
         the write and the ledger append) stay invisible, and a retry of that
         batch overwrites them.
         """
-        return self._committed(self._read(STORED_FACTS, "facts"), schemas.FACTS)
+        return self.stored_facts().select(*schemas.FACTS.fieldNames())
+
+    def stored_facts(self) -> DataFrame:
+        """The facts with the load that wrote each and the delivered values it came from."""
+        return self._committed(self.read_or_empty(STORED_FACTS, "facts"), STORED_FACTS)
 
     def linked_facts(self) -> DataFrame:
         """Stored facts with the report_id of the stored summary row that counts them.
@@ -189,9 +195,9 @@ class Warehouse:
 
         return link_facts_to_summary(self.facts(), self.summary(), self.dimensions())
 
-    def loads_to_refresh(self) -> DataFrame:
-        """Loads that the summary has not taken in yet, and withdrawn ones that it still counts."""
-        taken = self._read(REFRESHED_LOADS, "ledger", "refreshed_loads").groupBy("batch_id", "load_id")
+    def loads_to_refresh(self, table: str = "summary") -> DataFrame:
+        """Loads that a derived table has not taken in yet, and withdrawn ones that it still counts."""
+        taken = self.read_or_empty(REFRESHED_LOADS, "ledger", "refreshed_loads", table).groupBy("batch_id", "load_id")
         taken = taken.agg(F.bool_or(F.coalesce("withdrawn", F.lit(False))).alias("taken_out"))
         loads = self.loads().where("completed").select("batch_id", "load_id", "withdrawn")
         due = (~F.col("withdrawn") & F.col("taken_out").isNull()) | (F.col("withdrawn") & ~F.col("taken_out"))
@@ -199,7 +205,7 @@ class Warehouse:
 
     def facts_of(self, loads: DataFrame) -> DataFrame:
         """Facts that the given loads (batch_id, load_id) wrote, whether they count or not."""
-        facts = self._read(STORED_FACTS, "facts").join(loads, ["batch_id", "load_id"], "left_semi")
+        facts = self.read_or_empty(STORED_FACTS, "facts").join(loads, ["batch_id", "load_id"], "left_semi")
         return facts.select(*schemas.FACTS.fieldNames())
 
     def rejects(self) -> DataFrame:
@@ -209,11 +215,11 @@ class Warehouse:
     def stored_rejects(self) -> DataFrame:
         """The rejects with the load that wrote each."""
         marker = self.loads().where("completed and not withdrawn and not rejects_replaced")
-        rejects = self._read(STORED_REJECTS, "rejects").join(marker, ["batch_id", "load_id"], "left_semi")
+        rejects = self.read_or_empty(STORED_REJECTS, "rejects").join(marker, ["batch_id", "load_id"], "left_semi")
         rejects = rejects.select(*STORED_REJECTS.fieldNames())
         if not self.exists("resolved_rejects"):
             return rejects
-        resolved = self._committed(self._read(RESOLVED_REJECTS, "resolved_rejects"), RESOLVED_REJECTS)
+        resolved = self._committed(self.read_or_empty(RESOLVED_REJECTS, "resolved_rejects"), RESOLVED_REJECTS)
         resolved = resolved.drop("load_id").withColumnRenamed("reject_load", "load_id")
         return rejects.join(resolved, ["batch_id", "load_id", "error_id"], "left_anti").select(*rejects.columns)
 
@@ -224,7 +230,7 @@ class Warehouse:
         """
         columns = [name for name in schemas.USAGE_STAGED.fieldNames() if name != "loaded_at"]
         tables = [
-            self._committed(self._read(STORED_FACTS, "facts"), STORED_FACTS),
+            self.stored_facts(),
             self.stored_rejects().withColumnRenamed("amount", "usage_amount"),
             self.quarantine(),
         ]
@@ -236,17 +242,17 @@ class Warehouse:
 
     def quarantine(self) -> DataFrame:
         """Rows of retried batches that could not be stored, with the reason as outcome."""
-        return self._committed(self._read(STORED_QUARANTINE, "quarantine"), schemas.QUARANTINE)
+        return self._committed(self.read_or_empty(STORED_QUARANTINE, "quarantine"), schemas.QUARANTINE)
 
     def summary(self) -> DataFrame:
-        return self._read(schemas.SUMMARY, "summary")
+        return self.read_or_empty(schemas.SUMMARY, "summary")
 
     def runs(self) -> DataFrame:
         """One row per run: the ledger's start and finish events folded together.
 
         A run with a start event and no finish event is still Running.
         """
-        events = self._read(RUN_EVENTS, "ledger", "runs")
+        events = self.read_or_empty(RUN_EVENTS, "ledger", "runs")
         finished = F.when(F.col("event") == "finish", 1).otherwise(0)
         return events.groupBy("job_id").agg(
             F.max("job_name").alias("job_name"),
@@ -258,13 +264,13 @@ class Warehouse:
         )
 
     def run_logs(self) -> DataFrame:
-        return self._read(schemas.JOB_LOGS, "ledger", "run_logs")
+        return self.read_or_empty(schemas.JOB_LOGS, "ledger", "run_logs")
 
     def batch_runs(self) -> DataFrame:
-        return self._read(BATCH_RUNS, "ledger", "batch_runs")
+        return self.read_or_empty(BATCH_RUNS, "ledger", "batch_runs")
 
     def refresh_ranges(self) -> DataFrame:
-        return self._read(REFRESH_RANGES, "ledger", "refresh_ranges")
+        return self.read_or_empty(REFRESH_RANGES, "ledger", "refresh_ranges")
 
     def fact_keys(self, months: list[int | None]) -> DataFrame:
         """Stored fact keys of the given months, with their batch and when it arrived."""

@@ -1,18 +1,21 @@
 """Structured Streaming over delivered usage files.
 
-Usage files are read as a file stream.  Each micro-batch only appends its rows
-to a staging folder of its own, which a replayed micro-batch overwrites.  Once
-the stream has caught up, every delivery batch is there whole, however its rows
-were spread over files, and the same logic as in the offline jobs loads or
-reports it.  Results therefore don't depend on how files are grouped, repeated
-deliveries count once, and a stream that is stopped anywhere goes on from its
-checkpoint to the same result.
+Usage files are read as a file stream.  Every micro-batch is staged in a folder of
+its own, which a replayed micro-batch overwrites, and loaded at once; tables
+derived from the facts are then brought up to date for the months or days it
+touched.  A delivery batch may be spread over files and micro-batches in any way:
+the load gives the same warehouse as one load of all rows, repeated deliveries
+count once, and staging is emptied of what was loaded.
+
+The monitors only stage their rows and report them once the stream has caught up.
 
 No watermark is used: late usage is never dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from decimal import Decimal
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,15 +41,11 @@ def usage_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(path)
 
 
-def stage_stream(stream: DataFrame, staging: str, checkpoint: str) -> None:
-    """Append everything available now to ``staging``, one folder per micro-batch, then stop."""
+def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None]) -> None:
+    """Give everything available now to ``handle``, with a name for each micro-batch that a replay repeats."""
     source = crc32(checkpoint.encode())
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        stage_transactions(batch).write.mode("overwrite").parquet(f"{staging}/delivery={source}-{epoch_id}")
-
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(lambda batch, epoch: handle(batch, f"{source}-{epoch}"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -54,6 +53,13 @@ def stage_stream(stream: DataFrame, staging: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def stage_stream(stream: DataFrame, staging: str, checkpoint: str) -> None:
+    """Append everything available now to ``staging``, one folder per micro-batch, then stop."""
+    run_stream(
+        stream, checkpoint, lambda batch, name: stage_transactions(batch).write.mode("overwrite").parquet(f"{staging}/delivery={name}")
+    )
+
+
 def staged_rows(stream: DataFrame, staging: str, checkpoint: str) -> DataFrame:
     """Distinct rows of everything the stream has delivered so far."""
     stage_stream(stream, staging, checkpoint)
@@ -67,30 +73,52 @@ def staged_rows(stream: DataFrame, staging: str, checkpoint: str) -> DataFrame:
 # ---------------------------------------------------------------- loading
 
 
-def stream_load(stream: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
-    """Load everything the stream has delivered; return the outcome of every batch so far.
+def stream_load(
+    stream: DataFrame, wh: Warehouse, checkpoint: str, update: Callable[[], object] = lambda: None
+) -> DataFrame:
+    """Load every micro-batch of the stream and call ``update`` after it; return the outcome of every batch so far.
 
-    Rows of a batch may arrive in several files and runs.  What an earlier,
-    interrupted run staged and didn't load is loaded too.
+    What an earlier, interrupted run staged or loaded without its update is taken up first.
     """
-    stage_stream(stream, wh.path("staging"), checkpoint)
-    jobs.load_batch(wh)
+
+    def load() -> None:
+        jobs.load_batch(wh)
+        update()
+
+    def handle(batch: DataFrame, name: str) -> None:
+        stage_transactions(batch).write.mode("overwrite").parquet(wh.path("staging", f"delivery={name}"))
+        wh.staged_deliveries.append(name)
+        load()
+
+    load()
+    run_stream(stream, checkpoint, handle)
     return wh.batch_outcomes()
 
 
 def stream_subscriber_spend(stream: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
-    """Load the stream and return the subscribers' monthly bills over all facts stored."""
-    stream_load(stream, wh, checkpoint)
-    return analytics.subscriber_monthly_spend(wh.facts())
+    """Load the stream, keeping subscribers' monthly bills current; return them."""
+    update = lambda: jobs.refresh_months(wh, "subscriber_spend", analytics.subscriber_monthly_spend)
+    stream_load(stream, wh, checkpoint, update)
+    return update()
 
 
 def stream_daily_summary(stream: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
-    """Load the stream and rebuild the summary days of batches loaded since the last refresh."""
-    stream_load(stream, wh, checkpoint)
-    jobs.refresh_new_days(wh)
+    """Load the stream, rebuilding the summary days that each micro-batch touches; return the summary."""
+    stream_load(stream, wh, checkpoint, lambda: jobs.refresh_new_days(wh))
     return wh.summary()
 
 
+def spend_limit_alerts(stream: DataFrame, wh: Warehouse, checkpoint: str, limit: Decimal) -> DataFrame:
+    """Load the stream, storing an alert for each subscriber and month whose spend passes ``limit``; return them."""
+
+    def compute(facts: DataFrame) -> DataFrame:
+        return analytics.spend_limit_alerts(facts, wh.batch_outcomes().select("batch_id", "loaded_at"), limit)
+
+    update = lambda: jobs.refresh_months(wh, "spend_alerts", compute)
+    stream_load(stream, wh, checkpoint, update)
+    return update()
+
+
 # ---------------------------------------------------------------- monitors
 
 

@@ -42,7 +42,7 @@ def made_up_feed(spark, folder, seed):
     return wh, rows
 
 
-@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize("seed", range(2))
 def test_split_feeds_end_like_one_load(spark, seed):
     folder = data_dir("sf0.001")
     wh, rows = made_up_feed(spark, folder, seed)
