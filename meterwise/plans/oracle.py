@@ -689,6 +689,52 @@ closed as (
 )
 
 
+DRAIN_STAGING_SQL = _with(
+    LOAD, f"select {STAGED_COLS} from staged where batch_id in (select batch_id from outcome where status = 'Failed')"
+)
+
+ISSUE_BILLS_SQL = _with(
+    LOAD,
+    """select user_id, bill_month,
+  cast(coalesce(sum(amount) filter (where mo_key = bill_month), 0) as decimal(20,2)) as current_amount,
+  cast(coalesce(sum(amount) filter (where mo_key < bill_month), 0) as decimal(20,2)) as carried_amount,
+  cast(coalesce(sum(amount), 0) as decimal(20,2)) as total, count(*) as transactions
+from (
+  select f.*, greatest(mo_key, cast(strftime(loaded_at - interval 1 day, '%Y%m') as integer)) as bill_month
+  from facts f join outcome using (batch_id)
+) group by 1, 2""",
+)
+
+SPEND_LIMIT_ALERTS_SQL = _with(
+    LOAD,
+    """select user_id, mo_key, batch_id, loaded_at, cast(spend as decimal(20,2)) as spend from (
+  select *, sum(amount) over (partition by user_id, mo_key order by loaded_at, batch_id) as spend
+  from (select user_id, mo_key, batch_id, sum(amount) as amount from facts group by all) join outcome using (batch_id)
+) where spend > 10000000 qualify row_number() over (partition by user_id, mo_key order by loaded_at, batch_id) = 1""",
+)
+
+# The load of both deliveries together; rows that came later take the arrival time of their batch.
+_DELIVERED = "transaction_id, user_id, service_id, transaction_datetime, usage_amount, currency, batch_id"
+LATE_BATCH_ROWS_SQL = _with(
+    LOAD.replace(
+        "select distinct * from usage_staged",
+        f"""select {STAGED_COLS} from (select {_DELIVERED} from usage_staged union select {_DELIVERED} from usage_late)
+  join (
+    select batch_id, coalesce(min(s.loaded_at), min(l.arrived_at)) as loaded_at
+    from usage_late l full join usage_staged s using (batch_id) group by 1
+  ) using (batch_id)""",
+    ),
+    f"""select lk.transaction_id, lk.batch_id, lk.transaction_datetime,
+  case when again then 'repeated' when status = 'Failed' then 'failed' when reason is not null then 'rejected' else 'stored' end as outcome,
+  case when not again and status = 'Completed' and reason is null
+       then cast(round(cast(lk.usage_amount as decimal(20,2)) * price * (100 - discount), 2) as decimal(10,2)) end as amount
+from lk join outcome o on o.batch_id = lk.batch_id join (
+  select *, exists (select 1 from usage_staged s where {" and ".join(f"s.{c} is not distinct from l.{c}" for c in _DELIVERED.split(", "))}) as again
+  from (select distinct {_DELIVERED} from usage_late) l
+) late on {" and ".join(f"lk.{c} is not distinct from late.{c}" for c in _DELIVERED.split(", "))}""",
+)
+
+
 def oracle_statements() -> dict[str, str]:
     """Name of the query function in :mod:`meterwise.plans` -> DuckDB statement."""
     return {
@@ -755,4 +801,8 @@ def oracle_statements() -> dict[str, str]:
         "reprocess_rejects": REPROCESS_REJECTS_SQL,
         "update_warehouse": UPDATE_WAREHOUSE_SQL,
         "close_runs": CLOSE_RUNS_SQL,
+        "drain_staging": DRAIN_STAGING_SQL,
+        "issue_bills": ISSUE_BILLS_SQL,
+        "spend_limit_alerts": SPEND_LIMIT_ALERTS_SQL,
+        "late_batch_rows": LATE_BATCH_ROWS_SQL,
     }

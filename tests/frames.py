@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ["cities", "plans", "services", "subscribers", "usage_staged", "job_control", "job_logs"]
+RAW_TABLES = ["cities", "plans", "services", "subscribers", "usage_staged", "usage_late", "job_control", "job_logs"]
 
 
 def data_dir(scale: str) -> str:

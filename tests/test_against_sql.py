@@ -51,6 +51,9 @@ def test_smallest_scale(spark, name):
         "reprocess_rejects",
         "update_warehouse",
         "subscriber_cohorts",
+        "late_batch_rows",
+        "issue_bills",
+        "spend_limit_alerts",
     ],
 )
 def test_odd_rows(spark, name):

@@ -37,21 +37,6 @@ def test_rerun_adds_nothing_and_staging_is_drained(spark, loaded):
     assert left == failed and left
 
 
-def test_rows_delivered_after_their_batch_was_loaded_are_kept(spark):
-    folder = data_dir("sf0.001")
-    wh = Warehouse(spark, new_run_folder(spark, "late-test"))
-    jobs.load_dimensions(wh, read_dimensions(spark, folder))
-    raw = read_table(spark, folder, "usage_staged").where("batch_id % 40 = 0")
-    jobs.stage(wh, raw.where("transaction_id % 5 > 0"))
-    jobs.load_batch(wh)
-    done = wh.committed_batches().select("batch_id")
-    late = raw.where("transaction_id % 5 = 0").join(done, "batch_id", "left_semi").select(*wh.late_rows().columns).distinct()
-    jobs.stage(wh, raw.where("transaction_id % 5 = 0"))
-    jobs.update_warehouse(wh)
-    jobs.load_batch(wh)
-    assert late.count() > 0 and wh.late_rows().exceptAll(late).isEmpty() and late.exceptAll(wh.late_rows()).isEmpty()
-
-
 def test_finished_jobs_leave_only_the_batch_outcome_outside_the_warehouse(spark):
     folder, shared = data_dir("sf0.001"), f"{shared_root(spark)}/meterwise"
     wh = Warehouse(spark, new_run_folder(spark, "tidy-test"))
@@ -63,7 +48,7 @@ def test_finished_jobs_leave_only_the_batch_outcome_outside_the_warehouse(spark)
     jobs.refresh_days(wh, wh.facts().where("mo_key = 202406"))
     left = set(list_dir(spark, shared)) - before
     assert {name.rsplit("-", 1)[0] for name in left} <= {"outcome", "tidy-test"}
-    assert result.outcome.count() == wh.batch_runs().count() > 0
+    assert result.outcome.count() == wh.batch_outcomes().count() > 0
 
 
 def test_refresh_twice_and_adjacent_ranges(spark, loaded):
