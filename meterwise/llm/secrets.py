@@ -31,7 +31,8 @@ PEM = re.compile(r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----((?:[^-]|-(?!----))+
 PEM_HEADERS = re.compile(r"\s*((?:[A-Za-z][A-Za-z0-9-]*:[^\n]*\n\s*)*)")
 WRITTEN_END = re.compile(r"\\{1,4}[nr]")
 LITERAL_GAP = re.compile(r"""["'][\s+,\\]*["']""")
-SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+TOKEN_START = re.compile(r"eyJ[A-Za-z0-9_-]++")
+TOKEN_REST = re.compile(r"\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 NEXT_LINE = re.compile(r"""[\x20\t]*(?:\r?\n|(?:\\{1,4}r)?\\{1,4}n)[\x20\t]*([A-Za-z0-9+/_-]+={0,2})""")
 KEY_START = re.compile(r"M[A-P]|b3BlbnNzaC1rZXktdjE")  # base64 of a DER sequence or the OpenSSH mark
@@ -100,7 +101,7 @@ def is_private_key(data: bytes) -> bool:
 
 def decoded(text: str) -> bytes:
     """The bytes of a base64 text of either alphabet, white space and padding optional; empty if it isn't one."""
-    text = re.sub(r"\s+|=+$", "", text).replace("-", "+").replace("_", "/")
+    text = "".join(text.split()).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
@@ -176,8 +177,13 @@ def confirmed_spans(text: str) -> list[Span]:
         if end is not None:
             found.append(Span(m.start(), 4, end))
             at = end
-    if "eyJ" in text:
-        found += [Span(m.start(), 5, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
+    at = 0
+    while start := TOKEN_START.search(text, at):
+        # Nothing within a run can begin a token that its start doesn't.
+        rest = TOKEN_REST.match(text, start.end())
+        at = (rest or start).end()
+        if rest and is_signed_token(text[start.start() : at]):
+            found.append(Span(start.start(), 5, at))
     return found
 
 
