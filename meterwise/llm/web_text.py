@@ -87,17 +87,17 @@ def area_of(tag: str, attributes: str, outer: str, hints: int) -> tuple[str, int
 def blocks_of(page: str) -> list[Block]:
     """The blocks of a page in order, those without text left out."""
     blocks, stack, at = [Block("page")], [], 0  # the stack holds open elements and their areas
+    places: dict[str, list[int]] = {}  # where each open element stands on it
 
     def area() -> tuple[str, int]:
         return stack[-1][1] if stack else ("page", 0)
 
     def close(tag: str, within: tuple[str, ...] = ()) -> None:
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth][0] == tag:
-                del stack[depth:]
-                return
-            if stack[depth][0] in within:
-                return
+        if opened := places.get(tag):
+            depth = opened[-1]
+            if not any(places.get(name, [-1])[-1:] > [depth] for name in within):
+                while len(stack) > depth:
+                    places[stack.pop()[0]].pop()
 
     def add(text: str) -> None:
         if text:
@@ -125,6 +125,7 @@ def blocks_of(page: str) -> list[Block]:
             if tag == "li":
                 close("li", ("ul", "ol", "menu"))
             if tag not in EMPTY and not match[3].endswith("/"):
+                places.setdefault(tag, []).append(len(stack))
                 stack.append((tag, area_of(tag, match[3], *area())))
         if tag in BLOCKS:
             links = 0
@@ -137,8 +138,11 @@ def blocks_of(page: str) -> list[Block]:
     return [block for block in blocks if any(part.strip() for part in block.parts)]
 
 
-def first_label(block: Block, text: str, marked: bool) -> bool | None:
-    """True for main text, False for the rest, None if the block alone doesn't tell; ``marked``: the page has an article."""
+def first_label(block: Block, text: str, marked: bool, known: bool = True) -> bool | None:
+    """True for main text, False for the rest, None if the block alone doesn't tell.
+
+    ``marked``: the page has an article; ``known``: its language is one whose stop words are known.
+    """
     density = block.linked / max(len(text), 1)
     if block.area == "aside" or marked and block.area == "page":
         return False
@@ -147,6 +151,9 @@ def first_label(block: Block, text: str, marked: bool) -> bool | None:
     if density > 0.4:
         return False
     words = text.lower().split()
+    if not known:
+        # Scripts without spaces say more with fewer characters.
+        return True if len(text) >= (70 if len(words) * 20 > len(text) else 30) else None
     if len(text) < 70 or len(words) < 8:
         return None
     return sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words) >= 0.1
@@ -167,12 +174,25 @@ def set_hinted_aside(blocks: list[tuple[Block, str]]) -> None:
             block.area = "aside"
 
 
+def unmark_teasers(blocks: list[tuple[Block, str]]) -> None:
+    """Treat articles like the rest of the page if the prose around them is more than twice as long."""
+    within = sum(len(text) for block, text in blocks if block.area == "article")
+    around = [(b, text) for b, text in blocks if b.area == "page" and not b.hints and first_label(b, text, False)]
+    if sum(len(text) for _, text in around) > 2 * within:
+        for block, _ in blocks:
+            if block.area == "article":
+                block.area = "page"
+
+
 def main_text(page: str) -> str:
     """The main text of a page: its blocks joined by line feeds, white space within each made one space."""
     blocks = [(block, text) for block in blocks_of(page) if (text := block.text())]
+    unmark_teasers(blocks)
     set_hinted_aside(blocks)
     marked = any(block.area == "article" for block, _ in blocks)
     labels = [first_label(block, text, marked) for block, text in blocks]
+    if not any(labels):
+        labels = [first_label(block, text, marked, known=False) for block, text in blocks]
     before, after = list(labels), list(labels)
     for order, found in ((range(len(labels)), before), (range(len(labels) - 1, -1, -1), after)):
         last = None
