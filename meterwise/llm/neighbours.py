@@ -121,12 +121,13 @@ def nearest_neighbours(vectors: DataFrame, queries_every: int = 50, k: int = 5)
     ``vectors`` has vec_id and embedding.  Returns query_id, rank, vec_id and
     score (cosine), nearest first, ties to the smaller vec_id, never the query
     itself.  Rows without an id, and vectors that are NULL, zero, hold NULL or
-    non-finite values or differ in length from most, take no part; repeated rows
-    count once.
+    non-finite values or differ in length from most, take no part.  Of rows that
+    repeat an id, the one with the smallest vector counts.
     """
     spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     sound = vectors.where("vec_id is not null").where(finite & F.exists("embedding", lambda x: x != 0))
+    sound = cut_lineage(sound.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     sizes = sound.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     schema = "query_id bigint, rank int, vec_id bigint, score double"
     if sizes is None:
