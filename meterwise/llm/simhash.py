@@ -111,6 +111,18 @@ def linked_pairs(prints: DataFrame, bits: int = 2) -> DataFrame:
     return pairs.select("a", "b").union(shared.where("a <> b")).distinct()
 
 
+def grouped_rows(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
+    """doc_id, fp, text_key (a hash of the text), and the root and smallest doc_id of each row's group."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    hashed = text_function("bigint", lambda: lambda text: fingerprint(text, shingle))
+    prints = cut_lineage(docs.select("doc_id", hashed(text).alias("fp"), F.xxhash64("text").alias("text_key")))
+    distinct = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(linked_pairs(distinct.select("fp"), bits)).withColumnRenamed("node", "fp")
+    grouped = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(grouped.join(smallest, "root").select("fp", "root", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
     """The near-duplicate group of each row of ``docs`` (doc_id, text).
 
@@ -120,27 +132,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFra
     zero and are linked like any other.  Repeated rows each get their row; rows
     without a doc_id get one too but never name a group.
     """
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    hashed = text_function("bigint", lambda: lambda text: fingerprint(text, shingle))
-    prints = cut_lineage(docs.select("doc_id", hashed(text).alias("fp")))
-    distinct = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(linked_pairs(distinct.select("fp"), bits)).withColumnRenamed("node", "fp")
-    grouped = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = grouped.join(smallest, "root").select("fp", "component_id")
     digits = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
-    return prints.join(groups, "fp").select("doc_id", digits, "component_id")
+    return grouped_rows(docs, shingle, bits).select("doc_id", digits, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id.
 
-    Rows that repeat that doc_id are reduced to one; rows without a doc_id stay.
+    Documents are told apart by doc_id and text, so a repeated doc_id with another
+    text is another document; exact repeats are reduced to one.  Rows without a doc_id stay.
     """
     named = docs.where(F.col("doc_id").isNotNull())
-    first = near_duplicates(named, shingle, bits).where("doc_id = component_id").select("doc_id").distinct()
-    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = cut_lineage(grouped_rows(named, shingle, bits).groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("n")))
+    kept = rows.groupBy("root").agg(F.min(F.struct("doc_id", "text_key", "n")).alias("row")).select(
+        F.col("row.doc_id").alias("kept_id"), F.col("row.text_key").alias("kept_text"), "row.n"
+    )
+    found = named.join(kept, (named.doc_id == kept.kept_id) & (F.xxhash64(named.text) == kept.kept_text), "left_semi")
+    if not kept.where("n > 1").isEmpty():
+        found = found.dropDuplicates(["doc_id", "text"])
+    return found.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

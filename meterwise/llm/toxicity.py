@@ -139,7 +139,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int, longest: int)
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     picked = [known.where(F.col("toxic") == kind).orderBy(*order).limit(rows) for kind in (0, 1)]
     texts = docs.select("doc_id", "text").where(F.length("text") <= longest)
-    sample = texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id").toPandas()
+    sample = texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    # One text an id, however often it is repeated, keeps the sample bounded.
+    sample = sample.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toPandas()
     sample = sample.sort_values(["doc_id", "text"], ignore_index=True)
     found = sample.toxic.value_counts()
     return sample.assign(weight=[total[kind] / found[kind] for kind in sample.toxic])
