@@ -1,8 +1,8 @@
 """Quality rules whose thresholds follow the data of each language and source.
 
-Per text: the share of symbols, of repeated lines and of words in repeated
-passages, and the mean word length.  Quantile sketches of these measures,
-merged per language and source, say what is usual there; a text far above
+Per text: the share of symbols, of marks (all but letters), of repeated lines and
+of words in repeated passages, and the mean word length.  Quantile sketches of
+these measures, merged per language and source, say what is usual there; a text far above
 that goes.  Junk raises a group's upper values, so the limits are taken from the
 lower half of each group, and a source's limit stays near that of its language:
 a source made up mostly of junk can't set its own standard.  All work is done by Spark's own functions.
@@ -19,17 +19,18 @@ SYMBOLS = "#*$%&|<>"
 PASSAGE = 8  # words in a window that counts as repeated if the text has it twice
 
 #: Measures and how far above its group's median a value is always usual, however uniform the group is.
-MEASURES = {"symbol_share": 0.02, "line_share": 0.05, "repeat_share": 0.05, "word_length": 0.5}
+#: Most groups have no symbols or repeats, so this alone is their limit there; marks and word lengths vary in all.
+MEASURES = {"symbol_share": 0.02, "mark_share": 0.01, "line_share": 0.05, "repeat_share": 0.05, "word_length": 0.5}
 
 #: How far above its group's median a value is still usual, in steps from the lower quartile to the median.
-REACH = 16.0
+REACH = {"symbol_share": 16.0, "mark_share": 28.0, "line_share": 16.0, "repeat_share": 16.0, "word_length": 16.0}
 
 #: How far a source's limit may be above that of its language.
-LEEWAY = {"symbol_share": 0.05, "line_share": 0.1, "repeat_share": 0.1, "word_length": 1.0}
+LEEWAY = {"symbol_share": 0.05, "mark_share": 0.02, "line_share": 0.1, "repeat_share": 0.1, "word_length": 1.0}
 
-#: What repeats are counted in.  In a text of few units one repeat is a large share, so the limit
+#: What marks and repeats are counted in.  In a text of few units one is a large share, so the limit
 #: there is higher by ``CHANCE`` standard errors.
-UNITS = {"line_share": "n_lines", "repeat_share": f"n_words / {PASSAGE}"}
+UNITS = {"mark_share": "word_chars", "line_share": "n_lines", "repeat_share": f"n_words / {PASSAGE}"}
 CHANCE = 4.0
 
 #: Groups with fewer texts take the thresholds of their language.
@@ -65,6 +66,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"),
             F.length(F.translate(text, SPACE, "")).cast("bigint").alias("word_chars"),
             (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+            F.length(F.regexp_replace(text, "[\\p{L}\\x20\\x09-\\x0D]+", "")).alias("n_marks"),
         )
         .withColumn("windows", F.transform(starts, window))
         .withColumn("repeating", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.col("windows")))
@@ -87,6 +89,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             size.cast("bigint").alias("n_words"),
             "word_chars",
             "n_symbols",
+            "n_marks",
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
             F.size("lines").alias("n_lines"),
             F.coalesce(F.aggregate("covered", F.lit(0), lambda total, n: total + n), F.lit(0))
@@ -96,10 +99,10 @@ def count_words(docs: DataFrame) -> DataFrame:
     )
 
 
-def upper_limit(sketch: Column, margin: float) -> Column:
+def upper_limit(sketch: Column, margin: float, reach: float) -> Column:
     """The largest value that is usual among those in a sketch."""
     low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.5))
-    return middle + F.greatest(REACH * (middle - low), F.lit(margin))
+    return middle + F.greatest(reach * (middle - low), F.lit(margin))
 
 
 def usual_limits(measured: DataFrame) -> DataFrame:
@@ -120,7 +123,7 @@ def usual_limits(measured: DataFrame) -> DataFrame:
     joined = sketches.join(by_language, F.col("lang").eqNullSafe(F.col("language")))
     limits = []
     for name, margin in MEASURES.items():
-        own, common = upper_limit(F.col(name), margin), upper_limit(F.col(f"all_{name}"), margin)
+        own, common = (upper_limit(F.col(column), margin, REACH[name]) for column in (name, f"all_{name}"))
         bounded = F.when(F.col("n") >= SMALL_GROUP, F.least(own, common + LEEWAY[name])).otherwise(common)
         limits.append(bounded.alias(f"max_{name}"))
     return joined.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), *limits)
@@ -147,6 +150,7 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     measured = cut_lineage(
         count_words(docs)
         .withColumn("symbol_share", F.col("n_symbols") / F.greatest("word_chars", F.lit(1)))
+        .withColumn("mark_share", F.col("n_marks") / F.greatest("word_chars", F.lit(1)))
         .withColumn("line_share", F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)))
         .withColumn("repeat_share", F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)))
         .withColumn("word_length", F.col("word_chars") / F.greatest("n_words", F.lit(1)))
