@@ -18,6 +18,10 @@ from meterwise.operators.lookup import classify, facts_from_classified, rejects_
 from meterwise.sources.tables import Dimensions
 
 
+#: Attributes that only pricing needs; they are not stored with the classified rows.
+PRICING_COLUMNS = ["city_name", "discount", "price", "service_name", "category"]
+
+
 @dataclass
 class LoadEvaluation:
     """What a load writes: classified rows, per-batch outcome, facts and rejects.
@@ -50,7 +54,7 @@ def evaluate_load(
     and the pricing run a single time however many outputs are derived.
     """
     scratch = ScratchSpace(staged.sparkSession, "load")
-    classified = scratch(classify(staged, dims, discount_divisor), "classified")
+    classified = scratch(classify(staged, dims, discount_divisor).drop(*PRICING_COLUMNS), "classified")
     outcome = batch_outcomes(classified, stored_keys, scratch)
     done = completed_batches(outcome)
     kept = classified.join(done, "batch_id", "left_semi")
