@@ -51,6 +51,22 @@ def test_stream_load_resumes_without_repeats(spark, split_feed):
     assert wh.facts().count() == sum(r[2] for r in expected)
 
 
+def test_batches_split_over_runs_lose_nothing(spark):
+    folder = data_dir("sf0.001")
+    feed = tempfile.mkdtemp(prefix="halves-")
+    raw = read_table(spark, folder, "usage_staged")
+    # Every batch arrives in two files, the second after the first was loaded.
+    for name, part in (("a", 0), ("b", 1)):
+        raw.where(f"transaction_id % 2 = {part}").coalesce(1).write.parquet(f"{feed}/{name}")
+    wh = Warehouse(spark, new_run_folder(spark, "halves-test"))
+    jobs.load_dimensions(wh, read_dimensions(spark, folder))
+    for files in ("a", "[ab]"):
+        got = us.stream_load(us.usage_stream(spark, f"{feed}/{files}"), wh, wh.path("checkpoint"))
+    whole = evaluate_load(read_staged(spark, folder), read_dimensions(spark, folder))
+    assert outcome_rows(got) == outcome_rows(whole.outcome)
+    assert sorted(map(tuple, wh.facts().collect())) == sorted(map(tuple, whole.facts.collect()))
+
+
 def test_stream_summary_equals_batch_summary(spark, split_feed):
     folder, feed = split_feed
     wh = Warehouse(spark, new_run_folder(spark, "stream-summary-test"))
