@@ -92,3 +92,15 @@ def test_second_attempts_and_late_rows(spark):
     held = wh.delivered_rows().select(columns).unionByName(wh.staging().select(columns))
     assert held.exceptAll(raw.select(columns).distinct()).isEmpty() and raw.select(columns).distinct().exceptAll(held).isEmpty()
     assert wh.facts().groupBy("transaction_id", "mo_key").count().where("count > 1").isEmpty()
+
+
+def test_backfill_takes_in_reprocessed_rejects(spark):
+    folder = data_dir("sf0.001")
+    wh = new_warehouse(spark, folder)
+    jobs.stage(wh, read_table(spark, folder, "usage_staged"))
+    jobs.load_batch(wh)
+    jobs.backfill_summary(wh, "2025-03-01", "2025-04-30")
+    before = wh.facts().where("mo_key in (202503, 202504)").count()
+    recovery.reprocess_rejects(wh)
+    counted = jobs.backfill_summary(wh, "2025-03-01", "2025-04-30").agg(F.sum("total_transactions")).first()[0]
+    assert counted == wh.facts().where("mo_key in (202503, 202504)").count() > before
