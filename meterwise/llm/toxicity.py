@@ -1,8 +1,10 @@
 """Toxicity: averaged subword embeddings under a linear softmax, trained jointly.
 
 A word is the average of its character n-grams' vectors, so an unseen spelling
-shares most of them with the words it imitates.  A text takes its most toxic
-word's score: one insult counts as much in a long text as in a short one.
+shares most of them with the words it imitates.  Words are averaged over every
+run of a few neighbours, so that harmless words can make an insult together, and
+a text takes its most toxic run's score: one insult counts as much in a long text
+as in a short one.
 """
 
 from __future__ import annotations
@@ -19,17 +21,36 @@ from pyspark.sql import functions as F
 
 from meterwise.llm.columns import text_function
 
-WORD = re.compile(r"\w+")
+WORD = re.compile(r"\w+(?:[^\w\s]++\w+)*")  # marks inside a word belong to it, as in "st*pid"
 BUCKETS = 1 << 16
-FOCUS = 4.0  # how closely the last training steps look at a text's most toxic word alone
+WINDOW = 3  # neighbouring words averaged at a time; longer windows dilute a single insult
+FOCUS = 4.0  # how closely the last training steps look at a text's most toxic window alone
 CACHED_WORDS = 300_000
 
 
 def subwords(word: str) -> list[int]:
     """Hash buckets of the character 3- to 5-grams of a word with its ends marked."""
     marked = f"<{word}>"
-    grams = {marked[i : i + n] for n in (3, 4, 5) for i in range(max(1, len(marked) - n + 1))}
-    return [crc32(gram.encode("utf-8", "replace")) % BUCKETS for gram in sorted(grams)]
+    grams = (marked[i : i + n] for n in (3, 4, 5) for i in range(max(1, len(marked) - n + 1)))
+    return sorted({crc32(gram.encode("utf-8", "replace")) % BUCKETS for gram in grams})
+
+
+def windows(n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every window over texts of so many words laid end to end, and each text's first window.
+
+    A text of fewer words than a window is one window.
+    """
+    counts = np.maximum(n_words - WINDOW + 1, 1)
+    first = np.cumsum(counts) - counts
+    shift = np.cumsum(n_words) - n_words - first
+    start = np.arange(counts.sum()) + np.repeat(shift, counts)
+    return start, start + np.repeat(np.minimum(n_words, WINDOW), counts), first
+
+
+def window_means(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Mean of the values in each window."""
+    sums = np.concatenate([[0.0], np.cumsum(values)])
+    return (sums[end] - sums[start]) / (end - start)
 
 
 @dataclass
@@ -44,15 +65,15 @@ class SubwordModel:
         weights, bias, seen = self.weights, self.bias, {}
 
         def score(text: str) -> float:
-            best = None
-            for word in set(WORD.findall(text.lower())):
-                logit = seen.get(word)
-                if logit is None:
-                    if len(seen) >= CACHED_WORDS:
-                        seen.clear()
-                    logit = seen[word] = float(weights[subwords(word)].mean())
-                best = logit if best is None else max(best, logit)
-            return float(1 / (1 + np.exp(-np.clip((best or 0.0) + bias, -30, 30))))
+            words, best = WORD.findall(text.lower()), 0.0
+            for word in set(words) - seen.keys():
+                seen[word] = float(weights[subwords(word)].mean())
+            if words:
+                start, end, _ = windows(np.array([len(words)]))
+                best = window_means(np.array([seen[word] for word in words]), start, end).max()
+            if len(seen) > CACHED_WORDS:
+                seen.clear()
+            return float(1 / (1 + np.exp(-np.clip(best + bias, -30, 30))))
 
         return score
 
@@ -63,9 +84,9 @@ def fit(
     """Train on rows of text, toxic (0 or 1) and weight.
 
     Embeddings and softmax learn together by gradient steps with momentum over
-    the whole sample.  A text's words share its error, at first evenly and in the
-    end by how toxic they now look, so that early guesses don't settle which word
-    is to blame.  Steps are scaled by the largest slope, so what few texts
+    the whole sample.  A text's windows share its error, at first evenly and in the
+    end by how toxic they now look, so that early guesses don't settle which words
+    are to blame.  Steps are scaled by the largest slope, so what few texts
     share moves little, and subwords in fewer than ``common`` texts carry
     nothing: both keep the model from learning texts by heart.  Without both
     labels in the sample the model scores every text alike, by the share of
@@ -81,7 +102,8 @@ def fit(
         for text in sample.text
     ]
     word, in_text = np.concatenate(words), np.array([len(found) for found in words])
-    text_of, text_starts = np.repeat(np.arange(len(label)), in_text), np.cumsum(in_text) - in_text
+    start, end, first_window = windows(in_text)
+    text_of = np.repeat(np.arange(len(label)), np.diff([*first_window, len(start)]))
     buckets, ends = array("i"), []
     for known_word in index:
         buckets.extend(subwords(known_word))
@@ -101,12 +123,15 @@ def fit(
     for step in range(1, steps + 1):
         embedding, softmax = values
         direction = softmax[:, 1] - softmax[:, 0]
-        logit = (np.add.reduceat((embedding @ direction)[bucket], first) / size)[word]
-        top = np.maximum.reduceat(logit, text_starts)
+        of_word = np.add.reduceat((embedding @ direction)[bucket], first) / size
+        logit = window_means(of_word[word], start, end)
+        top = np.maximum.reduceat(logit, first_window)
         error = weight * (1 / (1 + np.exp(-np.clip(top + bias, -30, 30))) - label)
         blame = np.exp((logit - top[text_of]) * FOCUS * step / steps)
-        blame *= (error / np.add.reduceat(blame, text_starts))[text_of]
-        by_word = np.bincount(word, weights=blame, minlength=len(size)) / size
+        blame *= (error / np.add.reduceat(blame, first_window))[text_of] / (end - start)
+        # Each word bears the blame of all windows over it.
+        borne = np.bincount(start, blame, len(word) + 1) - np.bincount(end, blame, len(word) + 1)
+        by_word = np.bincount(word, weights=np.cumsum(borne)[:-1], minlength=len(size)) / size
         by_bucket = np.bincount(bucket, weights=np.repeat(by_word, size), minlength=BUCKETS) * known
         toward = by_bucket @ embedding
         slopes = [
