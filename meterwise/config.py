@@ -22,6 +22,9 @@ SESSION_SETTINGS = {
     # Spark may take a union of tables dealt by one key to be dealt by it as a whole, although adaptive
     # execution has since dealt its parts differently; a grouping by that key then splits groups.
     "spark.sql.unionOutputPartitioning": "false",
+    # Streams keep keyed state for all rows ever seen, so it lives on disk, and a commit writes only its changes.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,13 +61,10 @@ STAGING_DEFAULTS = {
 }
 
 
-def stage_transactions(raw: DataFrame) -> DataFrame:
-    """Shape a delivered usage feed into the staging table.
+def stage_columns(raw: DataFrame) -> list[Column]:
+    """The staging table's columns over a delivered usage feed, cast to its schema.
 
-    Columns are cast to the staging schema; ``usage_amount`` and ``currency``
-    take their defaults only when the column is absent.  Rows equal in every
-    column collapse to one; rows differing in any column, ``batch_id``
-    included, stay separate.  Nothing is rejected here.
+    ``usage_amount`` and ``currency`` take their defaults only when the column is absent.
     """
     present = set(raw.columns)
     cols = []
@@ -79,7 +76,16 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
             cols.append(default.alias(field.name))
         else:
             raise ValueError(f"usage feed lacks required column {field.name!r}")
-    return raw.select(*cols).distinct()
+    return cols
+
+
+def stage_transactions(raw: DataFrame) -> DataFrame:
+    """Shape a delivered usage feed into the staging table.
+
+    Rows equal in every column collapse to one; rows differing in any column,
+    ``batch_id`` included, stay separate.  Nothing is rejected here.
+    """
+    return raw.select(*stage_columns(raw)).distinct()
 
 
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:

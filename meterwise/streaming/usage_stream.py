@@ -7,7 +7,9 @@ touched.  A delivery batch may be spread over files and micro-batches in any way
 the load gives the same warehouse as one load of all rows, repeated deliveries
 count once, and staging is emptied of what was loaded.
 
-The monitors only stage their rows and report them once the stream has caught up.
+The monitors keep what they need of earlier rows as keyed state in the stream's
+checkpoint, so a run reads only new files, and store the groups that each
+micro-batch changed.
 
 No watermark is used: late usage is never dropped.
 """
@@ -20,13 +22,14 @@ from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from meterwise import schemas
 from meterwise.config import path_exists
 from meterwise.operators import analytics
-from meterwise.operators.lookup import classify
+from meterwise.operators.lookup import lookup_dimensions, valid_transactions
 from meterwise.plans import jobs
-from meterwise.sources.tables import Dimensions, stage_transactions, stored_fields
+from meterwise.sources.tables import Dimensions, stage_columns, stage_transactions, stored_fields
 from meterwise.sources.warehouse import Warehouse
 
 
@@ -41,11 +44,13 @@ def usage_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(path)
 
 
-def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None]) -> None:
-    """Give everything available now to ``handle``, with a name for each micro-batch that a replay repeats."""
-    source = crc32(checkpoint.encode())
+def run_stream(
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+) -> None:
+    """Give everything available now to ``handle``, with the number of each micro-batch, which a replay repeats."""
     query = (
-        stream.writeStream.foreachBatch(lambda batch, epoch: handle(batch, f"{source}-{epoch}"))
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -53,21 +58,19 @@ def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
     query.awaitTermination()
 
 
+def delivery_name(checkpoint: str, epoch: int) -> str:
+    """Name of the delivery that a stream's micro-batch is staged as."""
+    return f"{crc32(checkpoint.encode())}-{epoch}"
+
+
 def stage_stream(stream: DataFrame, staging: str, checkpoint: str) -> None:
     """Append everything available now to ``staging``, one folder per micro-batch, then stop."""
-    run_stream(
-        stream, checkpoint, lambda batch, name: stage_transactions(batch).write.mode("overwrite").parquet(f"{staging}/delivery={name}")
-    )
 
+    def handle(batch: DataFrame, epoch: int) -> None:
+        path = f"{staging}/delivery={delivery_name(checkpoint, epoch)}"
+        stage_transactions(batch).write.mode("overwrite").parquet(path)
 
-def staged_rows(stream: DataFrame, staging: str, checkpoint: str) -> DataFrame:
-    """Distinct rows of everything the stream has delivered so far."""
-    stage_stream(stream, staging, checkpoint)
-    spark = stream.sparkSession
-    if not path_exists(spark, staging):
-        return spark.createDataFrame([], schemas.USAGE_STAGED)
-    rows = spark.read.schema(schemas.USAGE_STAGED).parquet(staging)
-    return rows.select(*schemas.USAGE_STAGED.fieldNames()).distinct()
+    run_stream(stream, checkpoint, handle)
 
 
 # ---------------------------------------------------------------- loading
@@ -85,7 +88,8 @@ def stream_load(
         jobs.load_batch(wh)
         update()
 
-    def handle(batch: DataFrame, name: str) -> None:
+    def handle(batch: DataFrame, epoch: int) -> None:
+        name = delivery_name(checkpoint, epoch)
         stage_transactions(batch).write.mode("overwrite").parquet(wh.path("staging", f"delivery={name}"))
         wh.staged_deliveries.append(name)
         load()
@@ -122,19 +126,45 @@ def spend_limit_alerts(stream: DataFrame, wh: Warehouse, checkpoint: str, limit:
 # ---------------------------------------------------------------- monitors
 
 
-def stream_dedup(stream: DataFrame, staging: str, checkpoint: str) -> DataFrame:
+def current_groups(groups: DataFrame, keys: list[str], results: str, checkpoint: str) -> DataFrame:
+    """Bring a streaming aggregation up to date with everything available now; return all its groups.
+
+    ``groups`` has the columns ``keys`` and the values computed for them.  The groups
+    that a micro-batch changed go to a folder of its own under ``results``, which a
+    replayed micro-batch overwrites; of each group the newest values count.
+    """
+
+    def handle(changed: DataFrame, epoch: int) -> None:
+        changed.hint("rebalance").write.mode("overwrite").parquet(f"{results}/epoch={epoch}")
+
+    run_stream(groups, checkpoint, handle, mode="update")
+    spark = groups.sparkSession
+    if not path_exists(spark, results):
+        return spark.createDataFrame([], groups.schema)
+    stored = StructType([*groups.schema.fields, StructField("epoch", LongType())])
+    values = [name for name in groups.columns if name not in keys]
+    newest = F.max_by(F.struct(*values), "epoch").alias("newest")
+    return spark.read.schema(stored).parquet(results).groupBy(*keys).agg(newest).select(*keys, "newest.*")
+
+
+def stream_dedup(stream: DataFrame, results: str, checkpoint: str) -> DataFrame:
     """The first delivery of each (transaction_id, transaction_datetime), whatever order files arrive in."""
-    first = Window.partitionBy("transaction_id", "transaction_datetime").orderBy(
-        "loaded_at", "batch_id", "user_id", "service_id", "usage_amount", "currency"
-    )
-    rows = staged_rows(stream, staging, checkpoint)
-    return rows.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
+    keys = ["transaction_id", "transaction_datetime"]
+    order = ["loaded_at", "batch_id", "user_id", "service_id", "usage_amount", "currency"]
+    rows = stream.select(*stage_columns(stream))
+    first = rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("first"))
+    found = current_groups(first, keys, results, checkpoint).select(*keys, "first.*")
+    return found.select(*schemas.USAGE_STAGED.fieldNames())
+
 
+def stream_reject_monitor(stream: DataFrame, dims: Dimensions, results: str, checkpoint: str) -> DataFrame:
+    """Rejects per delivery batch and reason, with their share of the batch's distinct rows.
 
-def stream_reject_monitor(stream: DataFrame, dims: Dimensions, staging: str, checkpoint: str) -> DataFrame:
-    """Rejects per delivery batch and reason, with their share of the batch's distinct rows."""
-    rows = classify(staged_rows(stream, staging, checkpoint), dims)
-    counts = rows.groupBy("batch_id", "reason").agg(F.count("*").alias("n"))
+    Rows are judged by the dimensions of the run that reads them.
+    """
+    keys = ["batch_id", "reason"]
+    rows = lookup_dimensions(stage_transactions(stream), dims)
+    counts = current_groups(rows.groupBy(*keys).agg(F.count("*").alias("n")), keys, results, checkpoint)
     share = F.col("n") / F.sum("n").over(Window.partitionBy("batch_id"))
     return (
         counts.withColumn("share", share.cast("double"))
@@ -143,13 +173,17 @@ def stream_reject_monitor(stream: DataFrame, dims: Dimensions, staging: str, che
     )
 
 
-def hourly_usage_windows(stream: DataFrame, dims: Dimensions, staging: str, checkpoint: str) -> DataFrame:
-    """Valid usage in one-hour event-time windows, late rows included."""
-    rows = classify(staged_rows(stream, staging, checkpoint), dims)
-    valid = rows.where(F.col("reason").isNull() & F.col("transaction_datetime").isNotNull())
+def hourly_usage_windows(stream: DataFrame, dims: Dimensions, results: str, checkpoint: str) -> DataFrame:
+    """Valid usage in one-hour event-time windows, late rows included.
+
+    Rows are judged by the dimensions of the run that reads them.
+    """
+    rows = stage_transactions(stream).where(F.col("transaction_datetime").isNotNull())
+    valid = valid_transactions(lookup_dimensions(rows, dims))
     per_user = valid.groupBy(F.window("transaction_datetime", "1 hour").alias("w"), "user_id").agg(
         F.count("*").alias("rows"), F.sum("usage_amount").alias("usage")
     )
+    per_user = current_groups(per_user, ["w", "user_id"], results, checkpoint)
     return per_user.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
         F.sum("rows").cast("long").alias("rows"),
         F.sum("usage").cast("decimal(20,2)").alias("usage_total"),

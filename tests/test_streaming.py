@@ -1,5 +1,8 @@
 """Streaming loads equal the batch load, whatever the grouping, and survive a restart."""
 
+import glob
+import os
+import shutil
 import tempfile
 
 import pytest
@@ -102,3 +105,50 @@ def test_monitors_count_repeats_split_across_micro_batches_once(spark):
         got = fn(stream, dims, f"{root}/{name}", f"{root}/{name}-checkpoint")
         want = duckdb_rows(folder, sql, got.columns)
         assert multiset_diff(spark_rows(got), want) == ([], [])
+
+
+def test_monitors_resume_from_their_state_without_old_files(spark):
+    folder = data_dir("sf0.001")
+    feed = tempfile.mkdtemp(prefix="growing-feed-")
+    raw = read_table(spark, folder, "usage_staged")
+    dims = read_dimensions(spark, folder)
+    monitors = {
+        "first": us.stream_dedup,
+        "rejects": lambda stream, *where: us.stream_reject_monitor(stream, dims, *where),
+        "hourly": lambda stream, *where: us.hourly_usage_windows(stream, dims, *where),
+    }
+    root = new_run_folder(spark, "resume-test")
+
+    def run(files, label):
+        found = {}
+        for name, monitor in monitors.items():
+            stream = us.usage_stream(spark, f"{feed}/{files}")
+            rows = monitor(stream, f"{root}/{label}-{name}", f"{root}/{label}-{name}-checkpoint").collect()
+            found[name] = sorted(map(str, rows))
+        return found
+
+    raw.coalesce(1).write.parquet(f"{feed}/whole")
+    whole = run("whole", "whole")
+    raw.where("transaction_id % 3 > 0").coalesce(1).write.parquet(f"{feed}/part-a")
+    assert run("part-*", "parts") != whole
+    # The second delivery repeats some rows of the first and completes its batches.
+    raw.where("transaction_id % 3 < 2").coalesce(1).write.parquet(f"{feed}/part-b")
+    # Consumed files are emptied for the test, checksums included: a run that read them again would miss their rows.
+    raw.limit(0).coalesce(1).write.parquet(f"{feed}/none")
+    empty, consumed = (glob.glob(f"{feed}/{name}/part-*.parquet")[0] for name in ("none", "part-a"))
+    for pattern in ("{}", ".{}.crc"):
+        source, target = (os.path.join(os.path.dirname(f), pattern.format(os.path.basename(f))) for f in (empty, consumed))
+        shutil.copyfile(source, target)
+    assert run("part-*", "parts") == whole
+    assert run("part-*", "parts") == whole
+
+
+def test_monitors_of_a_feed_without_rows_are_empty(spark):
+    folder = data_dir("sf0.001")
+    feed = tempfile.mkdtemp(prefix="empty-feed-")
+    read_table(spark, folder, "usage_staged").limit(0).write.parquet(f"{feed}/a")
+    root = new_run_folder(spark, "empty-test")
+    stream = us.usage_stream(spark, f"{feed}/a")
+    assert us.stream_dedup(stream, f"{root}/first", f"{root}/first-checkpoint").count() == 0
+    hourly = us.hourly_usage_windows(stream, read_dimensions(spark, folder), f"{root}/hourly", f"{root}/hourly-checkpoint")
+    assert hourly.count() == 0
