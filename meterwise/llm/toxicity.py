@@ -66,8 +66,9 @@ class SubwordModel:
 
         def score(text: str) -> float:
             words, best = WORD.findall(text.lower()), 0.0
-            for word in set(words) - seen.keys():
-                seen[word] = float(weights[subwords(word)].mean())
+            for word in set(words):
+                if word not in seen:
+                    seen[word] = float(weights[subwords(word)].mean())
             if words:
                 start, end, _ = windows(np.array([len(words)]))
                 best = window_means(np.array([seen[word] for word in words]), start, end).max()
