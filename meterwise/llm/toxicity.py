@@ -62,13 +62,14 @@ class SubwordModel:
 
     def scorer(self):
         """A function from a whole text to the probability that it is toxic."""
-        weights, bias, seen = self.weights, self.bias, {}
+        weight, bias, seen = self.weights.tolist(), self.bias, {}
 
         def score(text: str) -> float:
             words, best = WORD.findall(text.lower()), 0.0
             for word in set(words):
                 if word not in seen:
-                    seen[word] = float(weights[subwords(word)].mean())
+                    buckets = subwords(word)
+                    seen[word] = sum([weight[bucket] for bucket in buckets]) / len(buckets)
             if words:
                 start, end, _ = windows(np.array([len(words)]))
                 best = window_means(np.array([seen[word] for word in words]), start, end).max()
