@@ -27,7 +27,12 @@ def _warehouse(spark, folder):
 
 
 def _stream(spark, folder):
-    return us.usage_stream(spark, f"{folder}/{USAGE_FILES}", files_per_trigger=16)
+    """The usage files as a stream.
+
+    Whatever is there when a run begins is one micro-batch: each of them reads stored
+    months again, so a backlog cut every few files would cost its size squared.
+    """
+    return us.usage_stream(spark, f"{folder}/{USAGE_FILES}")
 
 
 def stream_load(spark, folder):

@@ -8,8 +8,8 @@ import tempfile
 import pytest
 from frames import data_dir
 
-from meterwise.config import new_run_folder
-from meterwise.plans import jobs, queries
+from meterwise.config import list_dir, new_run_folder
+from meterwise.plans import jobs, queries, streaming_queries
 from meterwise.operators import summary
 from meterwise.plans.loading import evaluate_load
 from meterwise.sources.tables import read_dimensions, read_staged, read_table
@@ -82,6 +82,16 @@ def test_stream_summary_equals_batch_summary(spark, split_feed):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_a_backlog_of_many_files_is_one_micro_batch(spark):
+    folder = tempfile.mkdtemp(prefix="backlog-")
+    raw = read_table(spark, data_dir("sf0.001"), "usage_staged")
+    raw.repartition(40).write.parquet(f"{folder}/usage_staged.parquet")
+    seen = []
+    stream = streaming_queries._stream(spark, folder)
+    us.run_stream(stream, f"{new_run_folder(spark, 'backlog-test')}/checkpoint", lambda batch, epoch: seen.append(batch.count()))
+    assert seen == [raw.count()]
+
+
 def test_monitors_count_repeats_split_across_micro_batches_once(spark):
     from frames import duckdb_rows, multiset_diff, spark_rows
     from pyspark.sql import functions as F
