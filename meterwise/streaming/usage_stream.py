@@ -20,7 +20,7 @@ from collections.abc import Callable
 from decimal import Decimal
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -36,7 +36,8 @@ from meterwise.sources.warehouse import Warehouse
 def usage_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the usage files at ``path``, a folder or a pattern of folders and files.
 
-    Columns are those that the files now present hold.
+    Columns are those that the files now present hold.  ``files_per_trigger`` limits a
+    micro-batch; without it each run takes all new files at once.
     """
     reader = spark.readStream.schema(stored_fields(spark, path, schemas.USAGE_STAGED))
     if files_per_trigger:
@@ -147,6 +148,25 @@ def current_groups(groups: DataFrame, keys: list[str], results: str, checkpoint:
     return spark.read.schema(stored).parquet(results).groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
+def added_groups(
+    rows: DataFrame, keys: list[Column | str], counts: list[Column], results: str, checkpoint: str
+) -> DataFrame:
+    """Group each micro-batch of a stream by ``keys`` and store its ``counts``; return those of all micro-batches.
+
+    For counts and sums, which add up: only telling repeated rows apart then needs
+    state.  A replayed micro-batch overwrites its folder under ``results``.
+    """
+    # Of the right columns on a feed that never had a file, too.
+    stored = rows.sparkSession.createDataFrame([], rows.schema).groupBy(*keys).agg(*counts).schema
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch.groupBy(*keys).agg(*counts).hint("rebalance").write.mode("overwrite").parquet(f"{results}/epoch={epoch}")
+
+    run_stream(rows, checkpoint, handle)
+    spark = rows.sparkSession
+    return spark.read.schema(stored).parquet(results) if path_exists(spark, results) else spark.createDataFrame([], stored)
+
+
 def stream_dedup(stream: DataFrame, results: str, checkpoint: str) -> DataFrame:
     """The first delivery of each (transaction_id, transaction_datetime), whatever order files arrive in."""
     keys = ["transaction_id", "transaction_datetime"]
@@ -164,7 +184,7 @@ def stream_reject_monitor(stream: DataFrame, dims: Dimensions, results: str, che
     """
     keys = ["batch_id", "reason"]
     rows = lookup_dimensions(stage_transactions(stream), dims)
-    counts = current_groups(rows.groupBy(*keys).agg(F.count("*").alias("n")), keys, results, checkpoint)
+    counts = added_groups(rows, keys, [F.count("*").alias("n")], results, checkpoint).groupBy(*keys).agg(F.sum("n").alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("batch_id"))
     return (
         counts.withColumn("share", share.cast("double"))
@@ -180,11 +200,12 @@ def hourly_usage_windows(stream: DataFrame, dims: Dimensions, results: str, chec
     """
     rows = stage_transactions(stream).where(F.col("transaction_datetime").isNotNull())
     valid = valid_transactions(lookup_dimensions(rows, dims))
-    per_user = valid.groupBy(F.window("transaction_datetime", "1 hour").alias("w"), "user_id").agg(
-        F.count("*").alias("rows"), F.sum("usage_amount").alias("usage")
-    )
-    per_user = current_groups(per_user, ["w", "user_id"], results, checkpoint)
-    return per_user.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
+    hour = F.date_trunc("hour", "transaction_datetime").cast("timestamp_ntz").alias("window_start")
+    counts = [F.count("*").alias("rows"), F.sum("usage_amount").alias("usage")]
+    per_user = added_groups(valid, [hour, "user_id"], counts, results, checkpoint)
+    # A subscriber may be in an hour of several micro-batches.
+    per_user = per_user.groupBy("window_start", "user_id").agg(F.sum("rows").alias("rows"), F.sum("usage").alias("usage"))
+    return per_user.groupBy("window_start", (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end")).agg(
         F.sum("rows").cast("long").alias("rows"),
         F.sum("usage").cast("decimal(20,2)").alias("usage_total"),
         F.count("*").alias("subscribers"),

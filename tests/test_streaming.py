@@ -92,6 +92,14 @@ def test_a_backlog_of_many_files_is_one_micro_batch(spark):
     assert seen == [raw.count()]
 
 
+def test_counting_monitors_keep_state_for_repeated_rows_only(spark):
+    folder = data_dir("sf0.001")
+    root = new_run_folder(spark, "state-test")
+    stream = us.usage_stream(spark, f"{folder}/usage_staged.parquet*")
+    us.hourly_usage_windows(stream, read_dimensions(spark, folder), f"{root}/results", f"{root}/checkpoint")
+    assert [name for name in list_dir(spark, f"{root}/checkpoint/state") if name.isdigit()] == ["0"]
+
+
 def test_monitors_count_repeats_split_across_micro_batches_once(spark):
     from frames import duckdb_rows, multiset_diff, spark_rows
     from pyspark.sql import functions as F
