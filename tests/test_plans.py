@@ -43,3 +43,11 @@ def test_no_python_and_no_global_single_partition(spark, folder, name):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in text
     assert "SinglePartition" not in text
+
+
+def test_load_stores_no_column_it_can_derive(spark, folder):
+    ev = queries.evaluate_load(queries.read_staged(spark, folder), queries.read_dimensions(spark, folder))
+    stored = spark.read.parquet(f"{ev.scratch.folder}/classified0001")
+    assert {"transaction_date", "transaction_time", "mo_key"}.isdisjoint(stored.columns)
+    assert stored.schema["amount_exact"].dataType.simpleString() == "decimal(10,2)"
+    assert ev.facts.where("transaction_time is null").isEmpty()
