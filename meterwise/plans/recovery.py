@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from meterwise import schemas
 from meterwise.config import ScratchSpace
 from meterwise.operators.batches import COMPLETED, FAILED
-from meterwise.operators.lookup import classify, facts_from_classified, rejects_from_classified
+from meterwise.operators.lookup import classify, rejects_from_classified
 from meterwise.operators.profiles import near_miss_keys
 from meterwise.operators.recovery import STORED, correct_near_misses, storage_outcomes
 from meterwise.plans import jobs
-from meterwise.sources.warehouse import BATCH_RUNS, FACT_SOURCE, Warehouse
+from meterwise.sources.warehouse import BATCH_RUNS, Warehouse
 
 REPROCESS_JOB = "reject_reprocess"
 
@@ -48,7 +48,7 @@ def retry_failed_batches(wh: Warehouse, clock: jobs.Clock = jobs.system_clock) -
     )
 
     def write(load_id: F.Column) -> None:
-        jobs.append_rows(wh, "facts", facts_from_classified(rows.where(stored), *FACT_SOURCE), load_id)
+        jobs.append_facts(wh, rows.where(stored), load_id)
         jobs.append_rows(wh, "rejects", rejects_from_classified(rows.where(rejected)), load_id)
         faulty = rows.where(~stored & ~rejected).select(*schemas.QUARANTINE.fieldNames())
         jobs.append_rows(wh, "quarantine", faulty, load_id)
@@ -87,7 +87,7 @@ def reprocess_rejects(wh: Warehouse, clock: jobs.Clock = jobs.system_clock) -> D
         rows = scratch(storage_outcomes(rows, stored_keys), "judged")
 
         stored, load_id = rows.where(F.col("outcome") == STORED), F.lit(run.first()["job_id"])
-        n_stored = jobs.append_rows(wh, "facts", facts_from_classified(stored, *FACT_SOURCE), load_id)
+        n_stored = jobs.append_facts(wh, stored, load_id)
         resolved = stored.select("batch_id", load_id.alias("load_id"), "reject_load", "error_id")
         resolved.write.mode("append").parquet(wh.path("resolved_rejects"))
         commit = stored.groupBy(load_id.alias("job_id"), "batch_id").agg(

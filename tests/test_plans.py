@@ -45,6 +45,13 @@ def test_no_python_and_no_global_single_partition(spark, folder, name):
     assert "SinglePartition" not in text
 
 
+def test_stored_facts_leave_out_their_time_of_day_and_give_it_on_reading(spark, folder):
+    wh = queries._loaded_warehouse(spark, folder)
+    assert "transaction_time" not in spark.read.parquet(wh.path("facts")).columns
+    ev = queries.evaluate_load(queries.read_staged(spark, folder), queries.read_dimensions(spark, folder))
+    assert sorted(map(tuple, wh.facts().collect())) == sorted(map(tuple, ev.facts.collect()))
+
+
 def test_load_stores_no_column_it_can_derive(spark, folder):
     ev = queries.evaluate_load(queries.read_staged(spark, folder), queries.read_dimensions(spark, folder))
     stored = spark.read.parquet(f"{ev.scratch.folder}/classified0001")
