@@ -116,7 +116,7 @@ def take_late_rows(wh: Warehouse, late: DataFrame, clock: jobs.Clock = jobs.syst
     columns = [name for name in schemas.USAGE_STAGED.fieldNames() if name != "loaded_at"]
     scratch = ScratchSpace(wh.spark, "late-rows")
     rows = scratch(late.select(*columns).distinct())
-    had = wh.delivered_rows(jobs.staged_months(rows)).unionByName(wh.staging().select(*columns))
+    had = jobs.held_like(wh, rows, scratch).unionByName(wh.staging().select(*columns))
     had = had.select([F.col(name).alias(f"had_{name}") for name in columns])
     repeated = scratch(rows.join(had, [rows[name].eqNullSafe(had[f"had_{name}"]) for name in columns], "left_semi"))
 

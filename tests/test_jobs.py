@@ -6,7 +6,7 @@ import pytest
 from frames import data_dir
 from pyspark.sql import functions as F
 
-from meterwise.config import list_dir, new_run_folder, shared_root
+from meterwise.config import ScratchSpace, list_dir, new_run_folder, shared_root
 from meterwise.operators import audit
 from meterwise.plans import jobs
 from meterwise.sources.tables import read_dimensions, read_table
@@ -37,6 +37,12 @@ def test_rerun_adds_nothing_and_staging_is_drained(spark, loaded):
     assert left == failed and left
 
 
+def test_late_rows_are_compared_with_stored_rows_of_their_ids_only(spark, loaded):
+    late = loaded.delivered_rows().where("transaction_id % 50 = 0")
+    with ScratchSpace(spark, "held-test") as scratch:
+        assert rows(jobs.held_like(loaded, late, scratch)) == rows(late)
+
+
 def test_finished_jobs_leave_only_the_batch_outcome_outside_the_warehouse(spark):
     folder, shared = data_dir("sf0.001"), f"{shared_root(spark)}/meterwise"
     wh = Warehouse(spark, new_run_folder(spark, "tidy-test"))
