@@ -45,6 +45,13 @@ def test_no_python_and_no_global_single_partition(spark, folder, name):
     assert "SinglePartition" not in text
 
 
+def test_summary_shuffles_facts_for_one_grouping(spark, folder):
+    wh = queries._loaded_warehouse(spark, folder)
+    text = plan_text(summary.summarize(wh.facts(), wh.dimensions()))
+    groupings = [line for line in text.splitlines() if "Exchange hashpartitioning(transaction_date" in line]
+    assert len(groupings) == 1 and "user_id" not in groupings[0]
+
+
 def test_stored_facts_leave_out_their_time_of_day_and_give_it_on_reading(spark, folder):
     wh = queries._loaded_warehouse(spark, folder)
     assert "transaction_time" not in spark.read.parquet(wh.path("facts")).columns
