@@ -3,7 +3,7 @@
 import pytest
 from frames import data_dir
 
-from meterwise.operators import summary
+from meterwise.operators import profiles, summary
 from meterwise.plans import queries
 
 
@@ -65,3 +65,28 @@ def test_load_stores_no_column_it_can_derive(spark, folder):
     assert {"transaction_date", "transaction_time", "mo_key"}.isdisjoint(stored.columns)
     assert stored.schema["amount_exact"].dataType.simpleString() == "decimal(10,2)"
     assert ev.facts.where("transaction_time is null").isEmpty()
+
+
+def test_a_hot_subscriber_is_split_though_two_joins_follow_each_other(spark):
+    # Made-up usage: half of it belongs to one subscriber. Limits are scaled down to its size.
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    before = {key: spark.conf.get(key) for key in small}
+    usage = spark.range(0, 80_000, 1, 8).selectExpr(
+        "id as transaction_id", "id % 5 as batch_id", "if(id % 2 = 0, 7, id % 2000) as user_id",
+        "timestamp_ntz'2024-05-01 00:00:00' as transaction_datetime",
+    )
+    people = spark.range(2000).selectExpr("id", "date'2024-06-01' as start_date", "cast(null as date) as end_date")
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        known = usage.join(people.select(people.id.alias("user_id")), "user_id")
+        found = profiles.usage_outside_subscription(known, people)
+        assert len(found.collect()) == 80_000
+        assert "skew=true" in plan_text(found)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
