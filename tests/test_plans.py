@@ -90,3 +90,8 @@ def test_a_hot_subscriber_is_split_though_two_joins_follow_each_other(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_anomaly_flags_look_up_usage_once(spark, folder):
+    flags = queries.usage_anomaly_flags(spark, folder)
+    assert not any("usage_staged" in path or "subscribers" in path for path in flags.inputFiles())
